@@ -51,10 +51,16 @@ def prepare_stream(messages: DataFrame) -> DataFrame:
 class BatchWriter:
     """The ``foreachBatch`` function: writes one micro-batch into a :class:`KeyedTable`."""
 
-    def __init__(self, table: KeyedTable, batch_offset: int = 1, refresh_views: bool = True):
+    def __init__(self, table: KeyedTable, batch_offset: int = 1, refresh_views: bool = True, after_step=None):
         self.table = table
         self.batch_offset = batch_offset
         self.refresh_views = refresh_views
+        # Optional callback(step, batch_id) after each write step, for monitoring and fault tests.
+        self.after_step = after_step
+
+    def _step(self, step: str, batch_id: int) -> None:
+        if self.after_step is not None:
+            self.after_step(step, batch_id)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         t = self.table
@@ -103,10 +109,12 @@ class BatchWriter:
         )
         combined = V.latest_per_key(acc, t.identity)
         t.write_changes(combined.select(*TABLE_COLUMNS), batch_id)
+        self._step("changes", batch_id)
         t.write_rejects(
             msgs.where(F.col("reason").isNotNull()).select(*MESSAGE_POSITION, F.col("text").alias("raw"), "reason"),
             batch_id,
         )
+        self._step("rejects", batch_id)
         parts = acc.select(*PARTITION_COLUMNS).distinct().count()
         hw = [
             {"topic": r["topic"], "partition": r["partition"], "offset": r["hw"]}
@@ -124,7 +132,9 @@ class BatchWriter:
             },
             batch_id,
         )
+        self._step("report", batch_id)
         t.maybe_compact()
+        self._step("compaction", batch_id)
         if self.refresh_views:
             t.publish_views()
 
@@ -146,6 +156,7 @@ def stream_ingest(
     available_now: bool = False,
     attach: bool = False,
     refresh_views: bool = True,
+    after_step=None,
 ) -> StreamingQuery:
     """Start the ingest of a message stream into ``table``; returns the running query.
 
@@ -157,11 +168,9 @@ def stream_ingest(
     """
     spark = messages.sparkSession
     marker = _attach_marker(table, checkpoint)
-    offset_txt = storage.read_text(spark, marker)
-    if offset_txt is not None:
-        offset = int(offset_txt.strip())
-    elif _has_progress(spark, checkpoint):
-        offset = 1
+    if _has_progress(spark, checkpoint):
+        offset_txt = storage.read_text(spark, marker)
+        offset = int(offset_txt.strip()) if offset_txt else 1
     else:
         last = table.last_batch()
         if last > 0 and not attach:
@@ -171,7 +180,7 @@ def stream_ingest(
             )
         offset = last + 1
         storage.write_text(spark, marker, str(offset))
-    writer = BatchWriter(table, batch_offset=offset, refresh_views=refresh_views)
+    writer = BatchWriter(table, batch_offset=offset, refresh_views=refresh_views, after_step=after_step)
     q = prepare_stream(messages).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if available_now:
         q = q.trigger(availableNow=True)

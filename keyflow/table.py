@@ -2,7 +2,8 @@
 
 Layout under ``root``::
 
-    base/through=N/country=…/state=…/city=…/   rows compacted up to batch N (touched partitions)
+    base/through=N/rev=R/country=…/state=…/city=…/   rows compacted up to batch N (touched partitions);
+                                                      a file rewrite adds revision R + 1
     changes/batch_id=N/                         accepted rows of batch N, pre-combined, sorted by partition
     rejects/batch_id=N/                         rejected inputs of batch N with raw text and reason
     batches/batch_id=N/                         one report row per batch: the batch's commit record
@@ -58,6 +59,7 @@ REPORT_SCHEMA = T.StructType(
 )
 
 _THROUGH = re.compile(r"through=(\d+)$")
+_REV = re.compile(r"rev=(\d+)$")
 
 
 @dataclass
@@ -104,7 +106,7 @@ class KeyedTable:
 
     def _base_schema(self) -> T.StructType:
         fields = [f for f in TABLE_SCHEMA.fields if f.name not in self.partition_by]
-        fields += [T.StructField("through", T.LongType(), True)]
+        fields += [T.StructField("through", T.LongType(), True), T.StructField("rev", T.LongType(), True)]
         fields += [T.StructField(c, T.StringType(), True) for c in self.partition_by]
         return T.StructType(fields)
 
@@ -114,18 +116,23 @@ class KeyedTable:
 
     # ----- metadata ----------------------------------------------------------------------
 
-    def base_versions(self) -> list[int]:
-        """Complete base versions (``through`` values with a ``_SUCCESS`` marker), ascending."""
+    def base_versions(self) -> list[tuple[int, int]]:
+        """Complete base versions as (through, rev), ascending; complete means the version's
+        folder has its ``_SUCCESS`` marker."""
         out = []
         for name in storage.list_dirs(self.spark, self.base_dir):
             m = _THROUGH.search(name)
-            if m and storage.is_complete(self.spark, f"{self.base_dir}/{name}"):
-                out.append(int(m.group(1)))
+            if not m:
+                continue
+            for rname in storage.list_dirs(self.spark, f"{self.base_dir}/{name}"):
+                r = _REV.search(rname)
+                if r and storage.is_complete(self.spark, f"{self.base_dir}/{name}/{rname}"):
+                    out.append((int(m.group(1)), int(r.group(1))))
         return sorted(out)
 
     def last_compaction(self) -> int | None:
         v = self.base_versions()
-        return v[-1] if v else None
+        return v[-1][0] if v else None
 
     def reports(self) -> DataFrame:
         """One row per committed batch (an empty DataFrame for a new table)."""
@@ -151,22 +158,32 @@ class KeyedTable:
     # ----- writes ------------------------------------------------------------------------
 
     def _writer(self, df: DataFrame):
+        """Parquet writer with a Bloom filter per file on each of ``bloom_columns``.
+
+        The adaptive writer keeps candidate sizes up to 1 MiB and stores the smallest that fits
+        the file's distinct values, so a small file gets a small filter.
+        """
         w = df.write.mode("overwrite")
+        if self.bloom_columns:
+            w = w.option("parquet.bloom.filter.adaptive.enabled", "true").option("parquet.bloom.filter.max.bytes", "1048576")
         for c in self.bloom_columns:
             w = w.option(f"parquet.bloom.filter.enabled#{c}", "true")
         return w
 
-    def write_base(self, rows: DataFrame, through: int) -> None:
+    def write_base(self, rows: DataFrame, through: int, rev: int = 0, max_records_per_file: int | None = None) -> None:
         """Write base version ``through``, one folder per partition, and mark it complete.
 
         ``rebalance`` lets adaptive execution split a hot partition over several tasks and
         coalesce small ones, so one city holding a large share of all rows never lands in one
         task; rows are sorted by partition and key for tight per-file statistics.
         """
-        out = f"{self.base_dir}/through={through}"
+        out = f"{self.base_dir}/through={through}/rev={rev}"
         data = rows.select(*TABLE_COLUMNS).hint("rebalance", *self.partition_by)
         data = data.sortWithinPartitions(*self.partition_by, self.key)
-        self._writer(data).partitionBy(*self.partition_by).parquet(out)
+        w = self._writer(data).partitionBy(*self.partition_by)
+        if max_records_per_file:
+            w = w.option("maxRecordsPerFile", str(max_records_per_file))
+        w.parquet(out)
 
     def write_changes(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's accepted rows, pre-combined, sorted by partition so that filters on
@@ -226,7 +243,7 @@ class KeyedTable:
     # ----- reads -------------------------------------------------------------------------
 
     def _newest_base_paths(self) -> list[str]:
-        """For each partition, the folder of its newest complete base version.
+        """For each partition, the folder of its newest complete base version (through, rev).
 
         With global scope, only the newest version is read: it holds the whole table.
         """
@@ -234,16 +251,32 @@ class KeyedTable:
         if not versions:
             return []
         if self.scope == V.GLOBAL_SCOPE:
-            versions = versions[-1:]
+            top = versions[-1][0]
+            versions = [v for v in versions if v[0] == top]
         depth = "/".join(f"{c}=*" for c in self.partition_by)
-        newest: dict[str, tuple[int, str]] = {}
+        newest: dict[str, tuple[tuple[int, int], str]] = {}
         for v in versions:
-            for path in storage.glob_dirs(self.spark, f"{self.base_dir}/through={v}/{depth}"):
-                part = path.split(f"through={v}/", 1)[1]
+            prefix = f"through={v[0]}/rev={v[1]}/"
+            for path in storage.glob_dirs(self.spark, f"{self.base_dir}/{prefix}{depth}"):
+                part = path.split(prefix, 1)[1]
                 if part not in newest or newest[part][0] < v:
                     newest[part] = (v, path)
         return sorted(p for _, p in newest.values())
 
+    def base_files(self) -> DataFrame:
+        """The files the read-optimised view reads: partition, path and size in bytes.
+
+        Comes from Spark's file metadata columns, so no row data is read.
+        """
+        paths = self._newest_base_paths()
+        if not paths:
+            return self.spark.createDataFrame([], "country string, state string, city string, file string, bytes long")
+        df = self.spark.read.schema(self._base_schema()).option("basePath", self.base_dir).parquet(*paths)
+        return (
+            df.select(*self.partition_by, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
+            .distinct()
+        )
+
     def read_optimized(self) -> DataFrame:
         """State at the last compaction: a plain scan of each partition's newest base files."""
         paths = self._newest_base_paths()
@@ -321,3 +354,109 @@ class KeyedTable:
         snap.createOrReplaceTempView(rt)
         snap.createOrReplaceTempView(alias)
         self.with_path(self.read_optimized()).createOrReplaceTempView(ro)
+
+    # ----- version expiry and file sizing ------------------------------------------------
+
+    def version_status(self, keep: int = 2) -> DataFrame:
+        """Which stored versions are retained and which are obsolete, keeping ``keep`` base
+        versions per partition.
+
+        Rows (kind, country, state, city, version, status): kind ``base`` per (partition, base
+        version), kind ``changes`` per (partition, batch) of the change log. A change row is
+        obsolete when its batch is at most the smallest retained base version of its partition;
+        batches after the last compaction are pending and never obsolete. Removing the obsolete
+        folders leaves both views unchanged, since each reads only retained versions.
+        """
+        from pyspark.sql import Window
+
+        rows = []
+        depth = "/".join(f"{c}=*" for c in self.partition_by)
+        for through, rev in self.base_versions():
+            prefix = f"through={through}/rev={rev}/"
+            for path in storage.glob_dirs(self.spark, f"{self.base_dir}/{prefix}{depth}"):
+                vals = [seg.split("=", 1)[1] for seg in path.split(prefix, 1)[1].split("/")]
+                rows.append((*vals, int(through), int(rev), path))
+        schema = ", ".join(f"{c} string" for c in self.partition_by) + ", version long, rev long, path string"
+        base = self.spark.createDataFrame(rows, schema)
+        w = Window.partitionBy(*self.partition_by).orderBy(F.col("version").desc(), F.col("rev").desc())
+        ranked = base.withColumn("_rank", F.row_number().over(w))
+        base_status = ranked.select(
+            F.lit("base").alias("kind"),
+            *self.partition_by,
+            "version",
+            F.when(F.col("_rank") <= keep, F.lit("retained")).otherwise(F.lit("obsolete")).alias("status"),
+            "path",
+        )
+        min_kept = ranked.where(F.col("_rank") <= keep).groupBy(*self.partition_by).agg(F.min("version").alias("_min"))
+        ch = self.read_changes().select(*self.partition_by, F.col("batch_id").alias("version")).distinct()
+        ch = ch.join(min_kept, self.partition_by, "left")
+        ch_status = ch.select(
+            F.lit("changes").alias("kind"),
+            *self.partition_by,
+            "version",
+            F.when(F.col("version") <= F.col("_min"), F.lit("obsolete")).otherwise(F.lit("retained")).alias("status"),
+            F.concat(F.lit(f"{self.changes_dir}/batch_id="), F.col("version").cast("string")).alias("path"),
+        )
+        return base_status.unionByName(ch_status)
+
+    def obsolete_folders(self, keep: int = 2) -> DataFrame:
+        """Folders that expiry may remove: obsolete base partition folders, and change batch
+        folders whose every row is obsolete. Nothing a retained version needs is listed.
+
+        The library only lists them; removal is left to the store's lifecycle tooling.
+        """
+        st = self.version_status(keep)
+        base = st.where((F.col("kind") == "base") & (F.col("status") == "obsolete")).select("path")
+        ch = (
+            st.where(F.col("kind") == "changes")
+            .groupBy("path")
+            .agg(F.bool_and(F.col("status") == "obsolete").alias("_all"))
+            .where("_all")
+            .select("path")
+        )
+        return base.unionByName(ch)
+
+    def rewrite_small_files(self, target_bytes: int = 134217728) -> DataFrame:
+        """Rewrite the partitions that hold two or more files under ``target_bytes``.
+
+        Each such partition's rows are written together as a new revision of its base version,
+        in about bytes / ``target_bytes`` files, rounded up;
+        readers switch to the revision only once its ``_SUCCESS`` marker exists. Partitions
+        without small files keep their files. Returns files and bytes per partition before and
+        after.
+        """
+        before = self.base_files()
+        per = before.groupBy(*self.partition_by).agg(
+            F.count(F.lit(1)).alias("files_before"),
+            F.sum("bytes").alias("bytes_before"),
+            F.count_if(F.col("bytes") < target_bytes).alias("small"),
+        )
+        todo = per.where(F.col("small") >= 2)
+        rows = self.read_optimized()
+        picked = rows.join(todo.select(*self.partition_by), self.partition_by, "left_semi")
+        # Files per rewritten partition: its bytes over the target, rounded up (one row each).
+        slots = todo.select(
+            *self.partition_by, F.greatest(F.lit(1), F.ceil(F.col("bytes_before") / F.lit(target_bytes))).alias("_files")
+        )
+        total = slots.agg(F.sum("_files")).collect()[0][0]
+        if not total:
+            return per.select(*self.partition_by, "files_before", "bytes_before")
+        # Each row goes to one of its partition's file slots by a hash of its key, so a hot
+        # partition is written by several tasks in parallel, each producing one file of about
+        # the target size.
+        slotted = picked.join(slots, self.partition_by).withColumn(
+            "_slot", F.pmod(F.xxhash64(self.key), F.col("_files"))
+        )
+        data = slotted.repartition(int(total), *self.partition_by, "_slot").sortWithinPartitions(
+            *self.partition_by, self.key
+        )
+        through = self.last_compaction() or 0
+        rev = max([r for t, r in self.base_versions() if t == through], default=-1) + 1
+        out = f"{self.base_dir}/through={through}/rev={rev}"
+        self._writer(data.select(*TABLE_COLUMNS)).partitionBy(*self.partition_by).parquet(out)
+        after = self.base_files().groupBy(*self.partition_by).agg(
+            F.count(F.lit(1)).alias("files_after"), F.sum("bytes").alias("bytes_after")
+        )
+        return per.join(after, self.partition_by, "left").select(
+            *self.partition_by, "files_before", "bytes_before", "files_after", "bytes_after"
+        )
