@@ -8,14 +8,15 @@ has no ``_SUCCESS`` marker and is rebuilt.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow import storage
-from keyflow.functions.text import hive_path, partition_path
 from keyflow.operators import versions as V
-from keyflow.plans.views import COMPACT_EVERY, largest_partition
-from keyflow.schema import PARTITION_COLUMNS, RECORD_FIELDS, TABLE_COLUMNS
+from keyflow.plans.views import COMPACT_EVERY, READ_OPTIMIZED_SQL, SNAPSHOT_SQL, largest_partition
+from keyflow.schema import PARTITION_COLUMNS, TABLE_COLUMNS
 from keyflow.sources import tables
 from keyflow.table import KeyedTable
 
@@ -39,24 +40,22 @@ def load_table(spark: SparkSession, root: str, folder: str, scope: str = V.PARTI
 
 
 def stored_table(spark: SparkSession, folder: str, scope: str = V.PARTITION_SCOPE) -> KeyedTable:
-    """The loaded table for the inputs in ``folder``, built on first use."""
+    """The loaded table for the inputs in ``folder``, built on first use.
+
+    Each build goes to a fresh sub-folder; a marker naming it is written only after the build
+    completes, so an interrupted build is never used and the next call builds again.
+    """
     fp = storage.input_fingerprint(
         spark, [tables.table_path(folder, "user_base"), tables.table_path(folder, "user_changes")]
     )
-    root = f"{storage.work_dir(spark)}/keyflow/tables/users-{scope}-{fp}"
-    if not storage.path_exists(spark, f"{root}/{_BUILT}"):
-        # A half-built table from an interrupted run is rebuilt in a fresh folder.
-        root = f"{root}/v-{_fresh_suffix()}" if storage.path_exists(spark, root) else root
-        load_table(spark, root, folder, scope)
-        storage.write_text(spark, f"{root}/{_BUILT}", "")
-        return KeyedTable(spark, root, scope=scope, compact_every=COMPACT_EVERY)
-    return KeyedTable(spark, root, scope=scope, compact_every=COMPACT_EVERY)
-
-
-def _fresh_suffix() -> str:
-    import uuid
-
-    return uuid.uuid4().hex[:8]
+    home = f"{storage.work_dir(spark)}/keyflow/tables/users-{scope}-{fp}"
+    built = storage.read_text(spark, f"{home}/{_BUILT}")
+    if built:
+        return KeyedTable(spark, f"{home}/{built.strip()}", scope=scope, compact_every=COMPACT_EVERY)
+    name = f"v-{uuid.uuid4().hex[:8]}"
+    table = load_table(spark, f"{home}/{name}", folder, scope)
+    storage.write_text(spark, f"{home}/{_BUILT}", name)
+    return table
 
 
 def _target_filter(target: dict, cols: list[str]):
@@ -158,3 +157,27 @@ def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ----- reference SQL (DuckDB) over the input tables, used by the tests ----------------------
+
+FILTER_SNAPSHOT_BY_PARTITION_SQL = f"""
+WITH s AS ({SNAPSHOT_SQL}),
+target AS (
+  SELECT country, state, city FROM s GROUP BY country, state, city, partition_path
+  ORDER BY count(*) DESC, partition_path ASC LIMIT 1
+)
+SELECT s.id, s.firstname, s.lastname, s.email, s.phone, s.dob, s.address, s.zipcode,
+       s.ingestion_time, s.batch_id, s.seq
+FROM s JOIN target t ON s.country = t.country AND s.state = t.state AND s.city = t.city
+"""
+
+FILTER_BY_PARTITION_PREFIX_SQL = f"""
+WITH ro AS ({READ_OPTIMIZED_SQL}),
+target AS (
+  SELECT country, state FROM ro GROUP BY country, state, city, partition_path
+  ORDER BY count(*) DESC, partition_path ASC LIMIT 1
+)
+SELECT ro.id, ro.firstname, ro.city
+FROM ro JOIN target t ON ro.country = t.country AND ro.state = t.state
+"""

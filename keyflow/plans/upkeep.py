@@ -153,3 +153,41 @@ def generate_users(
     from keyflow.schema import RECORD_SCHEMA
 
     return spark.read.schema(RECORD_SCHEMA).json(out).select(*RECORD_FIELDS)
+
+
+# ----- reference SQL (DuckDB) over the input tables, used by the tests ----------------------
+
+READ_BY_NAME_SQL = """
+SELECT id, firstname, lastname, email, phone, dob, address, city, state, zipcode, country,
+       ingestion_time, batch_id, seq FROM user_base
+UNION ALL
+SELECT id, firstname, lastname, email, phone, dob, address, city, state, zipcode, country,
+       ingestion_time, batch_id, seq FROM user_changes
+"""
+
+EXPIRE_VERSIONS_SQL = """
+WITH changes AS (SELECT DISTINCT * FROM user_changes),
+batches AS (
+  SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS position FROM (SELECT DISTINCT batch_id FROM changes) b
+),
+grouped AS (SELECT batch_id, CAST(ceil(position / 2.0) AS BIGINT) AS grp FROM batches),
+ends AS (SELECT CAST(position / 2 AS BIGINT) AS grp, batch_id AS after_batch FROM batches WHERE position % 2 = 0),
+versions AS (
+  SELECT DISTINCT country, state, city, CAST(0 AS BIGINT) AS version FROM user_base
+  UNION
+  SELECT DISTINCT c.country, c.state, c.city, e.after_batch AS version
+  FROM changes c JOIN grouped g USING (batch_id) JOIN ends e USING (grp)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY country, state, city ORDER BY version DESC) AS rk FROM versions
+),
+min_kept AS (SELECT country, state, city, min(version) AS m FROM ranked WHERE rk <= 2 GROUP BY ALL)
+SELECT 'base' AS kind, country, state, city, version,
+       CASE WHEN rk <= 2 THEN 'retained' ELSE 'obsolete' END AS status
+FROM ranked
+UNION ALL
+SELECT 'changes' AS kind, c.country, c.state, c.city, c.batch_id AS version,
+       CASE WHEN c.batch_id <= k.m THEN 'obsolete' ELSE 'retained' END AS status
+FROM (SELECT DISTINCT country, state, city, batch_id FROM changes) c
+LEFT JOIN min_kept k ON c.country = k.country AND c.state = k.state AND c.city = k.city
+"""

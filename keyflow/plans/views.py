@@ -261,3 +261,198 @@ def encode_user_json(spark: SparkSession, folder: str) -> DataFrame:
 
     base = tables.user_base(spark, folder)
     return base.select("id", "country", "state", "city", encode_record().alias("json"))
+
+
+# ----- reference SQL (DuckDB) over the input tables, used by the tests ----------------------
+
+# Every stored version: the base plus the change rows without whole-row repeats.
+_VERSIONS_SQL = """
+versions AS (
+  SELECT * FROM user_base
+  UNION ALL
+  SELECT DISTINCT * FROM user_changes
+)"""
+
+# Batch numbering and the last scheduled compaction (0 when none has run).
+_SCHEDULE_SQL = """
+batches AS (
+  SELECT batch_id, row_number() OVER (ORDER BY batch_id) AS position
+  FROM (SELECT DISTINCT batch_id FROM user_changes) b
+),
+last_compaction AS (
+  SELECT coalesce(max(batch_id) FILTER (WHERE position % 2 = 0), 0) AS l FROM batches
+)"""
+
+SNAPSHOT_SQL = f"""
+WITH {_VERSIONS_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, country, state, city
+                               ORDER BY ingestion_time DESC, batch_id DESC, seq DESC) AS rn
+  FROM versions
+)
+SELECT id, firstname, lastname, email, phone, dob, address, city, state, zipcode, country,
+       ingestion_time, batch_id, seq, country || '/' || state || '/' || city AS partition_path
+FROM ranked WHERE rn = 1
+"""
+
+UPSERT_PARTITION_SCOPE_SQL = f"""
+SELECT * EXCLUDE (partition_path) FROM ({SNAPSHOT_SQL}) s
+"""
+
+UPSERT_GLOBAL_SCOPE_SQL = f"""
+WITH {_VERSIONS_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingestion_time DESC, batch_id DESC, seq DESC) AS rn
+  FROM versions
+)
+SELECT id, firstname, lastname, email, phone, dob, address, city, state, zipcode, country,
+       ingestion_time, batch_id, seq
+FROM ranked WHERE rn = 1
+"""
+
+READ_OPTIMIZED_SQL = f"""
+WITH {_VERSIONS_SQL}, {_SCHEDULE_SQL},
+ranked AS (
+  SELECT v.*, row_number() OVER (PARTITION BY id, country, state, city
+                                 ORDER BY ingestion_time DESC, batch_id DESC, seq DESC) AS rn
+  FROM versions v, last_compaction c
+  WHERE v.batch_id <= c.l
+)
+SELECT id, firstname, lastname, email, phone, dob, address, city, state, zipcode, country,
+       ingestion_time, batch_id, seq, country || '/' || state || '/' || city AS partition_path
+FROM ranked WHERE rn = 1
+"""
+
+READ_OPTIMIZED_GLOBAL_SQL = f"""
+WITH {_VERSIONS_SQL}, {_SCHEDULE_SQL},
+ranked AS (
+  SELECT v.*, row_number() OVER (PARTITION BY id ORDER BY ingestion_time DESC, batch_id DESC, seq DESC) AS rn
+  FROM versions v, last_compaction c
+  WHERE v.batch_id <= c.l
+)
+SELECT id, firstname, lastname, email, phone, dob, address, city, state, zipcode, country,
+       ingestion_time, batch_id, seq
+FROM ranked WHERE rn = 1
+"""
+
+LATEST_PER_KEY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM user_changes),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, country, state, city
+                               ORDER BY ingestion_time DESC, batch_id DESC, seq DESC) AS rn
+  FROM v
+)
+SELECT id, firstname, lastname, email, phone, dob, address, city, state, zipcode, country,
+       ingestion_time, batch_id, seq
+FROM ranked WHERE rn = 1
+"""
+
+COUNT_VIEWS_SQL = f"""
+SELECT 'users_rt' AS view, CAST(count(*) AS BIGINT) AS rows FROM ({SNAPSHOT_SQL}) rt
+UNION ALL
+SELECT 'users_ro' AS view, CAST(count(*) AS BIGINT) AS rows FROM ({READ_OPTIMIZED_SQL}) ro
+"""
+
+BATCH_INGEST_REPORT_SQL = """
+WITH per AS (
+  SELECT batch_id, CAST(count(*) AS BIGINT) AS rows,
+         CAST(count(DISTINCT (country, state, city)) AS BIGINT) AS partitions
+  FROM (SELECT DISTINCT * FROM user_changes) c
+  GROUP BY batch_id
+)
+SELECT batch_id, rows, partitions, CAST(sum(rows) OVER (ORDER BY batch_id) AS BIGINT) AS total FROM per
+"""
+
+COMPACTION_SCHEDULE_SQL = f"""
+WITH {_SCHEDULE_SQL},
+grouped AS (
+  SELECT batch_id, CAST(ceil(position / 2.0) AS BIGINT) AS grp FROM batches
+),
+ends AS (
+  SELECT CAST(position / 2 AS BIGINT) AS grp, batch_id AS after_batch FROM batches WHERE position % 2 = 0
+),
+rows AS (
+  SELECT DISTINCT c.*, e.after_batch
+  FROM user_changes c JOIN grouped g USING (batch_id) JOIN ends e USING (grp)
+)
+SELECT after_batch,
+       CAST(count(DISTINCT batch_id) AS BIGINT) AS batches,
+       CAST(count(DISTINCT (country, state, city)) AS BIGINT) AS partitions,
+       CAST(count(*) AS BIGINT) AS rows
+FROM rows GROUP BY after_batch
+"""
+
+PARTITION_ROW_COUNTS_SQL = f"""
+WITH s AS ({SNAPSHOT_SQL}),
+per AS (SELECT country, state, city, CAST(count(*) AS BIGINT) AS rows FROM s GROUP BY country, state, city)
+SELECT country, state, city, rows, rows / sum(rows) OVER () AS share FROM per
+"""
+
+PARTITION_COLUMN_STATS_SQL = f"""
+WITH s AS ({SNAPSHOT_SQL})
+SELECT country, state, city, CAST(count(*) AS BIGINT) AS rows,
+       min(firstname) AS firstname_min, max(firstname) AS firstname_max,
+       CAST(count(*) FILTER (WHERE firstname IS NULL) AS BIGINT) AS firstname_nulls,
+       min(email) AS email_min, max(email) AS email_max,
+       CAST(count(*) FILTER (WHERE email IS NULL) AS BIGINT) AS email_nulls
+FROM s GROUP BY country, state, city
+"""
+
+KEYS_IN_SEVERAL_PARTITIONS_SQL = f"""
+WITH s AS ({SNAPSHOT_SQL})
+SELECT id, CAST(count(*) AS BIGINT) AS partitions,
+       arg_max(partition_path, (ingestion_time, batch_id, seq)) AS newest_path
+FROM s GROUP BY id HAVING count(*) >= 2
+"""
+
+PARTITION_MOVES_SQL = f"""
+WITH {_VERSIONS_SQL},
+p AS (
+  SELECT id, seq, batch_id, country || '/' || state || '/' || city AS path,
+         lag(country || '/' || state || '/' || city) OVER (PARTITION BY id ORDER BY ingestion_time, batch_id, seq) AS from_path
+  FROM versions
+)
+SELECT id, seq, batch_id, from_path, path AS to_path FROM p WHERE from_path IS NOT NULL AND from_path <> path
+"""
+
+PENDING_CHANGES_SQL = f"""
+WITH rt AS ({SNAPSHOT_SQL}), ro AS ({READ_OPTIMIZED_SQL})
+SELECT rt.id, rt.country, rt.state, rt.city,
+       CASE WHEN ro.id IS NULL THEN 'insert' ELSE 'update' END AS change
+FROM rt LEFT JOIN ro ON rt.id = ro.id AND rt.country = ro.country AND rt.state = ro.state AND rt.city = ro.city
+WHERE ro.id IS NULL
+   OR rt.ingestion_time IS DISTINCT FROM ro.ingestion_time OR rt.batch_id IS DISTINCT FROM ro.batch_id
+   OR rt.seq IS DISTINCT FROM ro.seq OR rt.firstname IS DISTINCT FROM ro.firstname
+   OR rt.lastname IS DISTINCT FROM ro.lastname OR rt.email IS DISTINCT FROM ro.email
+   OR rt.phone IS DISTINCT FROM ro.phone OR rt.dob IS DISTINCT FROM ro.dob
+   OR rt.address IS DISTINCT FROM ro.address OR rt.zipcode IS DISTINCT FROM ro.zipcode
+"""
+
+LATEST_USERS_IN_CITY_SQL = f"""
+WITH ro AS ({READ_OPTIMIZED_SQL}),
+target AS (
+  SELECT country, state, city FROM ro GROUP BY country, state, city, partition_path
+  ORDER BY count(*) DESC, partition_path ASC LIMIT 1
+)
+SELECT ro.firstname, ro.email, ro.state, ro.city, ro.ingestion_time
+FROM ro JOIN target t ON ro.country = t.country AND ro.state = t.state AND ro.city = t.city
+ORDER BY ro.ingestion_time DESC, ro.id ASC LIMIT 5
+"""
+
+TABLE_STATE_PER_BATCH_SQL = f"""
+WITH {_VERSIONS_SQL}, {_SCHEDULE_SQL},
+firsts AS (SELECT id, country, state, city, min(batch_id) AS first_batch FROM versions GROUP BY ALL),
+base_n AS (SELECT count(*) AS n FROM firsts WHERE first_batch = 0),
+per AS (
+  SELECT b.batch_id, b.position, count(f.id) AS new
+  FROM batches b LEFT JOIN firsts f ON f.first_batch = b.batch_id GROUP BY b.batch_id, b.position
+),
+run AS (
+  SELECT batch_id, position, (SELECT n FROM base_n) + sum(new) OVER (ORDER BY position) AS snapshot_rows FROM per
+)
+SELECT r.batch_id, CAST(r.snapshot_rows AS BIGINT) AS snapshot_rows,
+       CAST(coalesce((SELECT max_by(r2.snapshot_rows, r2.position) FROM run r2
+                      WHERE r2.position <= r.position AND r2.position % 2 = 0), (SELECT n FROM base_n)) AS BIGINT) AS ro_rows,
+       r.position % 2 = 0 AS compacted
+FROM run r
+"""
