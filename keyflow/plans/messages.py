@@ -15,9 +15,9 @@ from keyflow.operators import messages as M
 from keyflow.schema import MESSAGE_POSITION, PARTITION_COLUMNS, RECORD_FIELDS
 from keyflow.sources import tables
 
-# Relative error of the HyperLogLog++ sketch behind the approximate counts: 1%, well inside the
-# 5% that watching skew needs, and small exact counts stay exact.
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches behind approximate counts: 2**14 buckets, about 0.8% relative
+# error; small counts are kept exactly in the sketch's list mode.
+APPROX_LG_K = 14
 
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,10 +204,15 @@ def field_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select(rows.alias("r")).select("r.*")
 
 
-def approx_distinct_users_per_partition(spark: SparkSession, folder: str, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct ids per cleaned partition, from mergeable HyperLogLog++ sketches."""
+def approx_distinct_users_per_partition(spark: SparkSession, folder: str, lg_k: int = APPROX_LG_K) -> DataFrame:
+    """Estimated distinct ids per cleaned partition, from mergeable HyperLogLog sketches.
+
+    Sketches combine partially in every task before the shuffle, so a hot partition costs one
+    small sketch per task instead of its distinct ids.
+    """
     acc = _accepted_clean(spark, folder)
-    return acc.groupBy(*PARTITION_COLUMNS).agg(F.approx_count_distinct("id", rsd).cast("long").alias("approx_ids"))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k))
+    return acc.groupBy(*PARTITION_COLUMNS).agg(est.cast("long").alias("approx_ids"))
 
 
 def hottest_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
