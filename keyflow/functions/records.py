@@ -24,12 +24,14 @@ def parse_record(text: str | Column) -> Column:
 
     ``corrupt`` is true when the text is not one JSON object (bad syntax, truncated, an array,
     ``null`` or junk). NULL, empty or all-white-space text parses to NULL fields and is not corrupt.
+    The fields read the parsed struct directly (``from_json`` gives NULL for blank text), so the
+    parse appears unconditionally and subexpression elimination evaluates it once per row.
     """
     t = F.col(text) if isinstance(text, str) else text
     parsed = F.from_json(t, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    blank = t.isNull() | is_blank(t)
-    fields = [F.when(blank, F.lit(None).cast("string")).otherwise(parsed[f]).alias(f) for f in RECORD_FIELDS]
-    corrupt = F.when(blank, F.lit(False)).otherwise(parsed.isNull() | parsed[_CORRUPT].isNotNull())
+    fields = [parsed[f].alias(f) for f in RECORD_FIELDS]
+    bad = parsed.isNull() | parsed[_CORRUPT].isNotNull()
+    corrupt = bad & t.isNotNull() & ~is_blank(t)
     return F.struct(*fields, corrupt.alias("corrupt"))
 
 

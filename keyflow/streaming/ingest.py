@@ -65,44 +65,52 @@ class BatchWriter:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         t = self.table
         batch_id = int(epoch_id) + self.batch_offset
-        if batch_id in set(t.committed_batches()):
+        committed = t.committed_batches()
+        if batch_id in set(committed):
             return  # replay of a committed batch: its outputs are complete
-        high = self._high_water()
+        prev = self._previous(batch_id)
         msgs = batch.dropDuplicates(MESSAGE_POSITION)
-        if high is not None:
-            msgs = msgs.join(F.broadcast(high), ["topic", "partition"], "left").where(
-                F.col("hw").isNull() | (F.col("offset") > F.col("hw"))
-            ).drop("hw")
+        msgs = msgs.join(F.broadcast(prev["high_water"]), ["topic", "partition"], "left").where(
+            F.col("hw").isNull() | (F.col("offset") > F.col("hw"))
+        ).drop("hw")
         msgs = msgs.persist()
         try:
-            self._write(msgs, batch_id)
+            self._write(msgs, batch_id, prev, len([b for b in committed if b > 0 and b < batch_id]))
         finally:
             msgs.unpersist()
 
-    def _high_water(self) -> DataFrame | None:
-        """Greatest ingested offset per topic partition: one row per topic partition."""
-        rep = self.table.reports()
-        hw = rep.select(F.explode("high_water").alias("h")).select("h.*")
-        return hw.groupBy("topic", "partition").agg(F.max("offset").alias("hw"))
+    def _previous(self, batch_id: int) -> dict:
+        """What earlier batches left: running total, last ingestion time, and the greatest
+        ingested offset per topic partition (a relation of one row per topic partition)."""
+        rep = self.table.reports().where(F.col("batch_id") < batch_id)
+        agg = rep.agg(F.sum("rows").alias("total"), F.max("ingestion_time").alias("last_time")).collect()[0]
+        hw = (
+            rep.select(F.explode("high_water").alias("h"))
+            .select("h.*")
+            .groupBy("topic", "partition")
+            .agg(F.max("offset").alias("hw"))
+        )
+        return {"total": int(agg["total"] or 0), "last_time": agg["last_time"], "high_water": hw}
 
-    def _write(self, msgs: DataFrame, batch_id: int) -> None:
+    def _write(self, msgs: DataFrame, batch_id: int, prev: dict, batches_before: int) -> None:
         t = self.table
+        cleaned = [clean_partition_value(c).alias(c) for c in PARTITION_COLUMNS]
+        place = F.when(F.col("reason").isNull(), F.struct(*cleaned))
         stats = msgs.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("reason").isNotNull()).alias("rejects"),
             F.max("ingestion_time").alias("ingestion_time"),
+            F.countDistinct(place).alias("partitions"),
         ).collect()[0]
         if stats["rows"] == 0:
             return  # an empty batch writes nothing and leaves the totals alone
-        prev = t.reports()
-        last_time = prev.agg(F.max("ingestion_time")).collect()[0][0]
         stamp = F.col("ingestion_time")
-        if last_time is not None:
+        if prev["last_time"] is not None:
             # Versions must sort after everything stored, even if a clock runs behind.
-            stamp = F.greatest(stamp, F.lit(last_time) + F.expr("INTERVAL 1 MICROSECOND"))
+            stamp = F.greatest(stamp, F.lit(prev["last_time"]) + F.expr("INTERVAL 1 MICROSECOND"))
         acc = msgs.where(F.col("reason").isNull()).select(
             *[c for c in RECORD_FIELDS if c not in PARTITION_COLUMNS],
-            *[clean_partition_value(c).alias(c) for c in PARTITION_COLUMNS],
+            *cleaned,
             stamp.alias("ingestion_time"),
             F.lit(batch_id).cast("long").alias("batch_id"),
             F.col("offset").alias("seq"),
@@ -115,25 +123,25 @@ class BatchWriter:
             batch_id,
         )
         self._step("rejects", batch_id)
-        parts = acc.select(*PARTITION_COLUMNS).distinct().count()
+        # One row per topic partition in the batch.
         hw = [
             {"topic": r["topic"], "partition": r["partition"], "offset": r["hw"]}
             for r in msgs.groupBy("topic", "partition").agg(F.max("offset").alias("hw")).collect()
         ]
-        total_before = prev.where(F.col("batch_id") < batch_id).agg(F.sum("rows")).collect()[0][0] or 0
         t.write_report(
             {
                 "rows": int(stats["rows"]),
                 "rejects": int(stats["rejects"]),
-                "partitions": int(parts),
-                "total": int(total_before) + int(stats["rows"]),
+                "partitions": int(stats["partitions"]),
+                "total": prev["total"] + int(stats["rows"]),
                 "ingestion_time": stats["ingestion_time"],
                 "high_water": hw,
             },
             batch_id,
         )
         self._step("report", batch_id)
-        t.maybe_compact()
+        if (batches_before + 1) % t.compact_every == 0:
+            t.compact()
         self._step("compaction", batch_id)
         if self.refresh_views:
             t.publish_views()

@@ -298,13 +298,13 @@ class KeyedTable:
             cond = cond & (F.col("batch_id") > F.lit(after))
         return df.where(cond).select(*TABLE_COLUMNS)
 
-    def read_snapshot(self) -> DataFrame:
+    def read_snapshot(self, read_optimized: DataFrame | None = None) -> DataFrame:
         """Current state: the read-optimised rows merged with the batches after the last compaction.
 
         A filter on partition columns written on top is pushed by Catalyst through the merge
         window (its partition keys include them) into both scans.
         """
-        ro = self.read_optimized()
+        ro = read_optimized if read_optimized is not None else self.read_optimized()
         pending = self.read_changes(after=self.last_compaction() or 0)
         return V.upsert(ro, pending, self.key, self.scope, self.partition_by).select(*TABLE_COLUMNS)
 
@@ -350,10 +350,11 @@ class KeyedTable:
         Views are re-created after each write, so new partitions and batches become visible.
         """
         alias, rt, ro = names
-        snap = self.with_path(self.read_snapshot())
+        base = self.read_optimized()
+        snap = self.with_path(self.read_snapshot(base))
         snap.createOrReplaceTempView(rt)
         snap.createOrReplaceTempView(alias)
-        self.with_path(self.read_optimized()).createOrReplaceTempView(ro)
+        self.with_path(base).createOrReplaceTempView(ro)
 
     # ----- version expiry and file sizing ------------------------------------------------
 
