@@ -52,10 +52,10 @@ def user_changes(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Change rows with whole-row repeats removed.
 
-    ``seq`` identifies a change row and repeats are equal in every column, so de-duplicating on
-    ``seq`` alone is exact and shuffles one narrow key instead of the whole row.
+    Repeats are equal in every column, so ``distinct`` is exact; it plans as a hash aggregate
+    with partial de-duplication in every task before the shuffle.
     """
-    return user_changes(spark, folder).dropDuplicates(["seq"])
+    return user_changes(spark, folder).distinct()
 
 
 def versions(spark: SparkSession, folder: str) -> DataFrame:
