@@ -24,18 +24,17 @@ _BUILT = "_BUILT"
 
 
 def load_table(spark: SparkSession, root: str, folder: str, scope: str = V.PARTITION_SCOPE) -> KeyedTable:
-    """Load the stored history into a table at ``root`` and compact it as scheduled.
+    """Load the stored history into a table at ``root`` as it stands after its last scheduled
+    compaction (after every second non-empty batch).
 
-    Folding every batch up to the last scheduled compaction in one compaction gives the same
-    read-optimised rows as compacting every second batch in turn.
+    Folding every batch up to the last scheduled compaction at once gives the same
+    read-optimised rows as compacting every second batch in turn; later batches stay pending.
     """
     table = KeyedTable(spark, root, scope=scope, compact_every=COMPACT_EVERY)
     base = tables.user_base(spark, folder)
     changes = tables.distinct_changes(spark, folder)
-    table.import_history(base, changes)
     last = V.last_compacted_batch(changes, COMPACT_EVERY)
-    if last > 0:
-        table.compact(upto=last)
+    table.import_history(base, changes, compacted_through=last)
     return table
 
 

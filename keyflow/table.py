@@ -204,16 +204,29 @@ class KeyedTable:
         df = self.spark.createDataFrame([row], T.StructType(fields)).coalesce(1)
         df.write.mode("overwrite").parquet(f"{self.batches_dir}/batch_id={batch_id}")
 
-    def import_history(self, base: DataFrame, changes: DataFrame) -> None:
-        """Load an existing table's history: ``base`` as version 0 and ``changes`` as committed
-        batches, each batch folder and report written by one job per kind (dynamic partition
-        overwrite replaces only the batches present)."""
-        self.write_base(base, 0)
+    def import_history(self, base: DataFrame, changes: DataFrame, compacted_through: int = 0) -> None:
+        """Load an existing table's history: ``base`` is the state through batch 0 and
+        ``changes`` the committed batches after it, of which those up to ``compacted_through``
+        are already compacted.
+
+        The compacted state (base merged with batches up to ``compacted_through``) becomes one
+        base version; only later batches are written to the change log, as pending; every batch
+        keeps its report row, so the compaction schedule continues across old and new batches.
+        Each kind is written by one job (dynamic partition overwrite replaces only the batches
+        present).
+        """
+        rows = changes.select(*TABLE_COLUMNS)
+        if compacted_through > 0:
+            folded = rows.where(F.col("batch_id") <= F.lit(compacted_through))
+            state = V.upsert(base.select(*TABLE_COLUMNS), folded, self.key, self.scope, self.partition_by)
+            self.write_base(state, compacted_through)
+        else:
+            self.write_base(base, 0)
+        pending = rows.where(F.col("batch_id") > F.lit(compacted_through))
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            rows = changes.select(*TABLE_COLUMNS)
             (
-                self._writer(rows.repartition("batch_id").sortWithinPartitions("batch_id", *self.partition_by, self.key))
+                self._writer(pending.repartition("batch_id").sortWithinPartitions("batch_id", *self.partition_by, self.key))
                 .partitionBy("batch_id")
                 .parquet(self.changes_dir)
             )
