@@ -53,19 +53,44 @@ def write_bucketed(
     )
 
 
+# Distinct values a column may have for its ranks to be computed by one window task.
+SINGLE_TASK_RANK_LIMIT = 1_000_000
+
+
+def _ranked_values(df: DataFrame, c: str) -> DataFrame:
+    """(_v, _r_c): each distinct value of ``c`` with its 0-based dense rank, NULL lowest.
+
+    Few distinct values (measured with a sketch) are ranked by one small window. Beyond
+    ``SINGLE_TASK_RANK_LIMIT`` the values are range-partitioned, checkpointed to the shared
+    checkpoint folder (so both passes below see the same partitioning), ranked inside each range
+    in parallel, and offset by the sizes of the earlier ranges (one row per range).
+    """
+    vals = df.select(F.col(c).alias("_v")).distinct()
+    n = vals.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.coalesce(F.col("_v").cast("string"), F.lit("")), 12))).collect()[0][0]
+    order = F.col("_v").asc_nulls_first()
+    if (n or 0) <= SINGLE_TASK_RANK_LIMIT:
+        w = Window.orderBy(order)
+        return vals.withColumn(f"_r_{c}", (F.dense_rank().over(w) - 1).cast("long"))
+    ranges = max(2, int(n // SINGLE_TASK_RANK_LIMIT) + 1)
+    parted = vals.repartitionByRange(ranges, order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    w_in = Window.partitionBy("_pid").orderBy(order)
+    local = parted.withColumn("_lr", F.row_number().over(w_in) - 1)
+    sizes = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    w_off = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
+    return local.join(offsets, "_pid").select("_v", (F.col("_off") + F.col("_lr")).cast("long").alias(f"_r_{c}"))
+
+
 def dense_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
     """Adds ``_r_<col>``: 0-based dense rank of the value among the column's distinct values,
     ascending in UTF-8 byte order with NULL lowest.
 
-    The distinct values of a column are a relation far smaller than the rows; each is ranked
-    by a window over its distinct values and joined back on the value (a shuffle join, or a
-    broadcast when Spark measures it small). NULL joins through ``eqNullSafe``.
+    Ranks are computed over each column's distinct values (see :func:`_ranked_values`) and joined
+    back on the value; NULL joins through ``eqNullSafe``.
     """
     out = df
     for c in cols:
-        vals = df.select(F.col(c).alias("_v")).distinct()
-        w = Window.orderBy(F.col("_v").asc_nulls_first())
-        ranked = vals.withColumn(f"_r_{c}", (F.dense_rank().over(w) - 1).cast("long"))
+        ranked = _ranked_values(df, c)
         out = out.join(ranked, out[c].eqNullSafe(ranked["_v"]), "left").drop("_v")
     return out
 

@@ -180,3 +180,10 @@ target AS (
 SELECT ro.id, ro.firstname, ro.city
 FROM ro JOIN target t ON ro.country = t.country AND ro.state = t.state
 """
+
+
+def table_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file statistics of the read-optimised files: partition, file, rows, and min, max and
+    NULL count of firstname and email — the index a reader uses to skip whole files."""
+    table = stored_table(spark, folder)
+    return table.file_stats(["firstname", "email"])

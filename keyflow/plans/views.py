@@ -456,3 +456,21 @@ SELECT r.batch_id, CAST(r.snapshot_rows AS BIGINT) AS snapshot_rows,
        r.position % 2 = 0 AS compacted
 FROM run r
 """
+
+
+def versions_per_key_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ids have 1, 2, 3, ... stored versions (base plus distinct change rows).
+
+    Exposes update skew before it reaches the merge: a long tail means a few keys dominate the
+    change log. Counting per id is a partial-then-final aggregate, so a hot id combines map-side.
+    """
+    base, changes = _versions(spark, folder)
+    per_id = base.select("id").unionByName(changes.select("id")).groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
+    return per_id.groupBy("versions").agg(F.count(F.lit(1)).alias("ids"))
+
+
+VERSIONS_PER_KEY_HISTOGRAM_SQL = f"""
+WITH {_VERSIONS_SQL},
+per_id AS (SELECT id, count(*) AS versions FROM versions GROUP BY id)
+SELECT CAST(versions AS BIGINT) AS versions, CAST(count(*) AS BIGINT) AS ids FROM per_id GROUP BY versions
+"""

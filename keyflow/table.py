@@ -474,3 +474,19 @@ class KeyedTable:
         return per.join(after, self.partition_by, "left").select(
             *self.partition_by, "files_before", "bytes_before", "files_after", "bytes_after"
         )
+
+    def file_stats(self, cols: list[str] | None = None) -> DataFrame:
+        """Per-file statistics of the read-optimised files: rows, and min, max and NULL count per
+        column (default firstname and email), keyed by file path and partition.
+
+        Parquet footers already hold per-row-group min/max, which readers use to skip row groups;
+        this table-level summary lets a planner skip whole files before opening them.
+        """
+        from keyflow.operators.layout import column_stats
+
+        paths = self._newest_base_paths()
+        if not paths:
+            return self.spark.createDataFrame([], "file string")
+        df = self.spark.read.schema(self._base_schema()).option("basePath", self.base_dir).parquet(*paths)
+        df = df.withColumn("file", F.col("_metadata.file_path"))
+        return column_stats(df, cols or ["firstname", "email"], [*self.partition_by, "file"])

@@ -23,6 +23,7 @@ CASES = [
     (views.latest_users_in_city, views.LATEST_USERS_IN_CITY_SQL),
     (views.table_state_per_batch, views.TABLE_STATE_PER_BATCH_SQL),
     (upkeep.read_by_name, upkeep.READ_BY_NAME_SQL),
+    (views.versions_per_key_histogram, views.VERSIONS_PER_KEY_HISTOGRAM_SQL),
     (upkeep.expire_versions, upkeep.EXPIRE_VERSIONS_SQL),
 ]
 
@@ -83,3 +84,10 @@ def test_publish_views(spark, odd):
     assert got == {"users": counts["users_rt"], "users_rt": counts["users_rt"], "users_ro": counts["users_ro"]}
     names = {r["tableName"] for r in spark.sql("SHOW TABLES").collect()}
     assert {"users", "users_rt", "users_ro"} <= names
+
+
+def test_table_file_stats_cover_the_view(spark, odd):
+    stats = stored.table_file_stats(spark, odd).collect()
+    t = stored.stored_table(spark, odd)
+    assert sum(r["rows"] for r in stats) == t.read_optimized().count()
+    assert all(r["file"].endswith(".parquet") for r in stats)
