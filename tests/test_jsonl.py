@@ -82,3 +82,31 @@ def test_write_users_jsonl(spark, odd, scratch):
             assert set(json.loads(line)) == set(RECORD_FIELDS)
     back = sorted((tuple(r) for r in exports.write_users_jsonl(spark, odd).collect()), key=repr)
     assert back == sorted((tuple(r[f] for f in RECORD_FIELDS) for r in snap.collect()), key=repr)
+
+
+def test_export_jobs_match_python_model(spark, odd):
+    import model
+
+    rej, acc = {}, {}
+    for r in model.load(odd, "user_lines"):
+        t = r["line"]
+        t = t[1:] if t.startswith("﻿") else t
+        t = t[:-1] if t.endswith("\r") else t
+        if t.strip(" \t\r\n") == "":
+            continue
+        fields, corrupt = model.parse(t)
+        why = model.reason(fields, corrupt)
+        if why:
+            rej[(r["file"], r["line_number"])] = (r["line"], why)
+        else:
+            acc[(r["file"], r["line_number"])] = fields
+    got = {(r["file"], r["line_number"]): (r["raw"], r["reason"]) for r in exports.jsonl_rejects(spark, odd).collect()}
+    assert got == rej
+    newest = {}
+    for _, f in sorted(acc.items()):
+        newest[(f["id"], model.clean(f["country"]), model.clean(f["state"]), model.clean(f["city"]))] = f
+    loaded = {(r["id"], r["country"], r["state"], r["city"]): r for r in exports.bulk_load_jsonl(spark, odd).collect()}
+    assert set(loaded) == set(newest)
+    for k, f in newest.items():
+        assert all(loaded[k][c] == f[c] for c in RECORD_FIELDS if c not in ("country", "state", "city"))
+        assert loaded[k]["partition_path"] == "/".join(k[1:])

@@ -91,3 +91,34 @@ def test_table_file_stats_cover_the_view(spark, odd):
     t = stored.stored_table(spark, odd)
     assert sum(r["rows"] for r in stats) == t.read_optimized().count()
     assert all(r["file"].endswith(".parquet") for r in stats)
+
+
+def test_approx_partitions_touched(spark, odd):
+    from collections import defaultdict
+
+    import model
+
+    parts = defaultdict(set)
+    rows = defaultdict(int)
+    for r in model.load(odd, "user_changes"):
+        parts[r["batch_id"]].add((r["country"], r["state"], r["city"]))
+        rows[r["batch_id"]] += 1
+    got = {r["batch_id"]: r["approx_partitions"] for r in views.approx_partitions_touched(spark, odd).collect()}
+    assert set(got) == set(parts)
+    for b, p in parts.items():
+        n = len(p)
+        assert got[b] <= rows[b]
+        assert got[b] == n if n <= 20 else abs(got[b] - n) <= 0.05 * n
+
+
+def test_encode_user_json_round_trip(spark, odd):
+    import json
+
+    import model
+
+    base = {(r["id"], r["country"], r["state"], r["city"]): r for r in model.load(odd, "user_base")}
+    got = views.encode_user_json(spark, odd).collect()
+    assert len(got) == len(base)
+    for r in got:
+        src = base[(r["id"], r["country"], r["state"], r["city"])]
+        assert json.loads(r["json"]) == {f: src[f] for f in model.FIELDS}
