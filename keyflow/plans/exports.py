@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow import storage
-from keyflow.functions.records import encode_record
 from keyflow.functions.text import clean_partition_value, partition_path
 from keyflow.operators import bloom
 from keyflow.operators import versions as V
@@ -107,6 +106,3 @@ def write_users_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     jsonl.write_jsonl(snapshot_view(spark, folder), out)
     return spark.read.schema(RECORD_SCHEMA).json(out)
 
-
-def encode_records(df: DataFrame) -> DataFrame:
-    return df.select(encode_record().alias("json"))

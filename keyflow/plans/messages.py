@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.functions.text import clean_partition_value, fill_unknown, partition_path, hive_path, sanitize, single_line
+from keyflow.functions.text import clean_partition_value, hive_path, partition_path, sanitize, single_line
 from keyflow.operators import messages as M
 from keyflow.schema import MESSAGE_POSITION, PARTITION_COLUMNS, RECORD_FIELDS
 from keyflow.sources import tables

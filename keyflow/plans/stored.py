@@ -8,6 +8,7 @@ has no ``_SUCCESS`` marker and is rebuilt.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from keyflow.sources import tables
 from keyflow.table import KeyedTable
 
 _BUILT = "_BUILT"
+_log = logging.getLogger(__name__)
 
 
 def load_table(spark: SparkSession, root: str, folder: str, scope: str = V.PARTITION_SCOPE) -> KeyedTable:
@@ -92,21 +94,29 @@ def filter_city_contacts(spark: SparkSession, folder: str, n: int = 5) -> DataFr
 
 
 def filter_by_partition_prefix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every user of the largest city's country and state, filtered on two partition levels."""
+    """Every user of the largest city's country and state, filtered on two partition levels.
+
+    The same filter on ``users`` (the snapshot alias) is planned too, and its physical plan,
+    with the filter applied to partitions, is logged at INFO level.
+    """
     table = stored_table(spark, folder)
     target = largest_partition(_ro(table))
+    _log.info("plan of the two-level filter on users:\n%s", _users_prefix_plan(spark, table, target))
     return _ro(table).where(_target_filter(target, ["country", "state"])).select("id", "firstname", "city")
 
 
-def explain_partition_prefix(spark: SparkSession, folder: str) -> str:
-    """The formatted plan of the two-level filter on ``users`` (the snapshot alias)."""
-    table = stored_table(spark, folder)
+def _users_prefix_plan(spark: SparkSession, table: KeyedTable, target: dict) -> str:
     table.publish_views()
-    target = largest_partition(_ro(table))
     q = spark.table("users").where(_target_filter(target, ["country", "state"]))
     return q._jdf.queryExecution().executedPlan().toString()
 
 
+def explain_partition_prefix(spark: SparkSession, folder: str) -> str:
+    """The formatted plan of the two-level filter on ``users`` (the snapshot alias)."""
+    table = stored_table(spark, folder)
+    return _users_prefix_plan(spark, table, largest_partition(_ro(table)))
+
+
 def filter_by_partition_path(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The largest city filtered on ``partition_path``, once bare and once folder-style.
 

@@ -12,7 +12,7 @@ from keyflow import storage
 from keyflow.operators import generate as G
 from keyflow.operators import layout
 from keyflow.operators import versions as V
-from keyflow.plans.stored import load_table, stored_table
+from keyflow.plans.stored import load_table
 from keyflow.plans.views import COMPACT_EVERY, snapshot_view
 from keyflow.schema import PARTITION_COLUMNS, RECORD_FIELDS, TABLE_COLUMNS, TABLE_SCHEMA
 from keyflow.sources import jsonl, tables

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.records import parse_record, reject_reason, strip_line
 from keyflow.functions.text import is_blank
-from keyflow.schema import LINE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
+from keyflow.schema import RECORD_FIELDS, RECORD_SCHEMA
 
 # An export file holds at most this many records.
 ROWS_PER_FILE = 10_000
@@ -93,6 +93,3 @@ def write_jsonl(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
         .json(path)
     )
 
-
-def lines_schema():
-    return LINE_SCHEMA

@@ -7,7 +7,6 @@ written on top push down to the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyflow.schema import TABLE_COLUMNS
 
@@ -57,12 +56,3 @@ def distinct_changes(spark: SparkSession, folder: str) -> DataFrame:
     """
     return user_changes(spark, folder).distinct()
 
-
-def versions(spark: SparkSession, folder: str) -> DataFrame:
-    """All stored versions: the base plus the distinct change rows."""
-    return user_base(spark, folder).unionByName(distinct_changes(spark, folder))
-
-
-def non_empty_batches(changes: DataFrame) -> DataFrame:
-    """Distinct batch ids that have rows; a small relation (one row per micro-batch)."""
-    return changes.select(F.col("batch_id")).distinct()

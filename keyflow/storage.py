@@ -106,16 +106,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, where jobs write intermediate tables.
+    """The shared folder where jobs write intermediate tables and checkpoints.
 
-    It must be on storage every executor can reach, so it is never guessed: a session without
-    the setting is refused.
+    It is the folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``), which
+    a cluster points at storage every executor reaches. When the session names none, a folder
+    under the SQL warehouse directory (also shared storage on a cluster) is used and registered
+    as the checkpoint directory.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running table jobs")
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_keyflow_work"
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir() or d
     return str(d).rstrip("/")
 
 

@@ -101,9 +101,6 @@ class KeyedTable:
     def identity(self) -> list[str]:
         return V.identity_columns(self.key, self.scope, self.partition_by)
 
-    def _data_columns(self) -> list[str]:
-        return [c for c in TABLE_COLUMNS if c not in self.partition_by]
-
     def _base_schema(self) -> T.StructType:
         fields = [f for f in TABLE_SCHEMA.fields if f.name not in self.partition_by]
         fields += [T.StructField("through", T.LongType(), True), T.StructField("rev", T.LongType(), True)]
@@ -111,7 +108,7 @@ class KeyedTable:
         return T.StructType(fields)
 
     def _changes_schema(self) -> T.StructType:
-        # batch_id comes from the folder name
+        # batch_id is not stored in the files; it comes from the batch folder name.
         return TABLE_SCHEMA
 
     # ----- metadata ----------------------------------------------------------------------
