@@ -36,9 +36,18 @@ def parse_user_messages(spark: SparkSession, folder: str) -> DataFrame:
     return M.parse_messages(M.decode_values(msgs)).select(*MESSAGE_POSITION, *RECORD_FIELDS, "corrupt")
 
 
-def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct message as ``accepted`` or ``rejected`` with reason ``malformed``/``missing_key``."""
-    return _classified(spark, folder).select(*MESSAGE_POSITION, "outcome", "reason")
+def split_rejects(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Each distinct message as ``accepted`` or ``rejected`` with reason ``malformed``/``missing_key``.
+
+    The rejected messages, with their raw text and reason, are written to their own table at
+    ``rejects_path`` (default: a fresh folder in the session's work folder).
+    """
+    from keyflow import storage
+
+    cls = _classified(spark, folder)
+    out = rejects_path or storage.new_run_dir(spark, "rejects")
+    M.rejected(cls).select(*MESSAGE_POSITION, F.col("text").alias("raw"), "reason").write.mode("overwrite").parquet(out)
+    return cls.select(*MESSAGE_POSITION, "outcome", "reason")
 
 
 def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:

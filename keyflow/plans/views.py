@@ -57,13 +57,26 @@ def read_optimized_view_of(spark: SparkSession, folder: str, scope: str = V.PART
 
 
 def read_snapshot_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Current state: base merged with every change batch, one row per identity."""
-    return snapshot_view(spark, folder)
+    """Current state: base merged with every change batch, one row per identity.
+
+    Registered for SQL as ``users_rt`` and its alias ``users``; a partition filter written on
+    the view is pushed through the merge into both scans.
+    """
+    view = snapshot_view(spark, folder)
+    view.createOrReplaceTempView("users_rt")
+    view.createOrReplaceTempView("users")
+    return view
 
 
 def read_optimized_view(spark: SparkSession, folder: str) -> DataFrame:
-    """State at the last compaction; batches after it are pending and invisible."""
-    return V.with_partition_path(read_optimized_view_of(spark, folder)).select(*TABLE_COLUMNS, "partition_path")
+    """State at the last compaction; batches after it are pending and invisible.
+
+    Registered for SQL as ``users_ro``. (The stored table's own read-optimised view is a plain
+    scan of base files, see :meth:`keyflow.table.KeyedTable.read_optimized`.)
+    """
+    view = V.with_partition_path(read_optimized_view_of(spark, folder)).select(*TABLE_COLUMNS, "partition_path")
+    view.createOrReplaceTempView("users_ro")
+    return view
 
 
 def read_optimized_global_scope(spark: SparkSession, folder: str) -> DataFrame:
