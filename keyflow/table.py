@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -252,36 +253,49 @@ class KeyedTable:
 
     # ----- reads -------------------------------------------------------------------------
 
-    def _newest_base_paths(self) -> list[str]:
-        """For each partition, the folder of its newest complete base version (through, rev).
+    def _base_scan(self) -> DataFrame | None:
+        """Each partition's newest complete base version as one DataFrame, with ``through``,
+        ``rev`` and the partition columns from the folder names.
 
-        With global scope, only the newest version is read: it holds the whole table.
+        The base folder is read once as a partitioned dataset. Spark's file index (listed once,
+        in parallel when large) tells which (version, partition) folders exist; for each
+        partition the newest complete version is kept with a literal predicate on the partition
+        columns, which prunes every other folder at planning time. With global scope only the
+        newest ``through`` counts: it holds the whole table.
         """
-        versions = self.base_versions()
-        if not versions:
-            return []
+        complete = set(self.base_versions())
+        if not complete:
+            return None
         if self.scope == V.GLOBAL_SCOPE:
-            top = versions[-1][0]
-            versions = [v for v in versions if v[0] == top]
-        depth = "/".join(f"{c}=*" for c in self.partition_by)
-        newest: dict[str, tuple[tuple[int, int], str]] = {}
-        for v in versions:
-            prefix = f"through={v[0]}/rev={v[1]}/"
-            for path in storage.glob_dirs(self.spark, f"{self.base_dir}/{prefix}{depth}"):
-                part = path.split(prefix, 1)[1]
-                if part not in newest or newest[part][0] < v:
-                    newest[part] = (v, path)
-        return sorted(p for _, p in newest.values())
+            top = max(t for t, _ in complete)
+            complete = {v for v in complete if v[0] == top}
+        df = self.spark.read.schema(self._base_schema()).parquet(self.base_dir)
+        prefix = self.base_dir.rstrip("/").split(":", 1)[-1].lstrip("/")
+        newest: dict[tuple[str, ...], tuple[int, int]] = {}
+        for f in df.inputFiles():
+            rel = unquote(f.split(":", 1)[-1].lstrip("/"))[len(prefix):].strip("/").split("/")
+            kv = dict(seg.split("=", 1) for seg in rel[:-1] if "=" in seg)
+            try:
+                v = (int(kv["through"]), int(kv["rev"]))
+                part = tuple(kv[c] for c in self.partition_by)
+            except (KeyError, ValueError):
+                continue
+            if v in complete and (part not in newest or newest[part] < v):
+                newest[part] = v
+        if not newest:
+            return None
+        key = F.concat_ws("/", F.col("through").cast("string"), F.col("rev").cast("string"), *self.partition_by)
+        keep = sorted("/".join([str(t), str(r), *part]) for part, (t, r) in newest.items())
+        return df.where(key.isin(keep))
 
     def base_files(self) -> DataFrame:
         """The files the read-optimised view reads: partition, path and size in bytes.
 
         Comes from Spark's file metadata columns, so no row data is read.
         """
-        paths = self._newest_base_paths()
-        if not paths:
+        df = self._base_scan()
+        if df is None:
             return self.spark.createDataFrame([], "country string, state string, city string, file string, bytes long")
-        df = self.spark.read.schema(self._base_schema()).option("basePath", self.base_dir).parquet(*paths)
         return (
             df.select(*self.partition_by, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
             .distinct()
@@ -289,11 +303,9 @@ class KeyedTable:
 
     def read_optimized(self) -> DataFrame:
         """State at the last compaction: a plain scan of each partition's newest base files."""
-        paths = self._newest_base_paths()
-        schema = self._base_schema()
-        if not paths:
+        df = self._base_scan()
+        if df is None:
             return self.spark.createDataFrame([], TABLE_SCHEMA)
-        df = self.spark.read.schema(schema).option("basePath", self.base_dir).parquet(*paths)
         return df.select(*TABLE_COLUMNS)
 
     def read_changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
@@ -481,9 +493,8 @@ class KeyedTable:
         """
         from keyflow.operators.layout import column_stats
 
-        paths = self._newest_base_paths()
-        if not paths:
+        df = self._base_scan()
+        if df is None:
             return self.spark.createDataFrame([], "file string")
-        df = self.spark.read.schema(self._base_schema()).option("basePath", self.base_dir).parquet(*paths)
         df = df.withColumn("file", F.col("_metadata.file_path"))
         return column_stats(df, cols or ["firstname", "email"], [*self.partition_by, "file"])
