@@ -80,17 +80,18 @@ class BatchWriter:
             msgs.unpersist()
 
     def _previous(self, batch_id: int) -> dict:
-        """What earlier batches left: running total, last ingestion time, and the greatest
-        ingested offset per topic partition (a relation of one row per topic partition)."""
-        rep = self.table.reports().where(F.col("batch_id") < batch_id)
-        agg = rep.agg(F.sum("rows").alias("total"), F.max("ingestion_time").alias("last_time")).collect()[0]
-        hw = (
-            rep.select(F.explode("high_water").alias("h"))
-            .select("h.*")
-            .groupBy("topic", "partition")
-            .agg(F.max("offset").alias("hw"))
-        )
-        return {"total": int(agg["total"] or 0), "last_time": agg["last_time"], "high_water": hw}
+        """What earlier batches left, from the newest committed report alone: the running
+        total, the last ingestion time, and the cumulative greatest ingested offset per topic
+        partition (one entry per topic partition)."""
+        rep = self.table.latest_report(before=batch_id) or {}
+        marks = [(h["topic"], h["partition"], h["offset"]) for h in rep.get("high_water") or []]
+        hw = self.table.spark.createDataFrame(marks, "topic string, partition int, hw long")
+        return {
+            "total": int(rep.get("total") or 0),
+            "last_time": rep.get("ingestion_time"),
+            "high_water": hw,
+            "marks": {(t, p): o for t, p, o in marks},
+        }
 
     def _write(self, msgs: DataFrame, batch_id: int, prev: dict, batches_before: int) -> None:
         t = self.table
@@ -123,11 +124,12 @@ class BatchWriter:
             batch_id,
         )
         self._step("rejects", batch_id)
-        # One row per topic partition in the batch.
-        hw = [
-            {"topic": r["topic"], "partition": r["partition"], "offset": r["hw"]}
-            for r in msgs.groupBy("topic", "partition").agg(F.max("offset").alias("hw")).collect()
-        ]
+        # Cumulative high-water marks: one entry per topic partition seen so far.
+        marks = dict(prev["marks"])
+        for r in msgs.groupBy("topic", "partition").agg(F.max("offset").alias("hw")).collect():
+            key = (r["topic"], r["partition"])
+            marks[key] = max(marks.get(key, r["hw"]), r["hw"])
+        hw = [{"topic": t, "partition": p, "offset": o} for (t, p), o in sorted(marks.items())]
         t.write_report(
             {
                 "rows": int(stats["rows"]),

@@ -141,13 +141,30 @@ class KeyedTable:
     def committed_batches(self) -> list[int]:
         """Ids of committed batches: report folders with a ``_SUCCESS`` marker.
 
-        One value per micro-batch, so this small list is read on the driver, like a file listing.
+        Batches commit in order and a batch starts only after the previous one committed, so only
+        the newest report folders can be incomplete: one folder listing plus a marker check on
+        the last two keeps this cheap however long the stream has run.
         """
-        out = []
-        for name in storage.list_dirs(self.spark, self.batches_dir):
-            if name.startswith("batch_id=") and storage.is_complete(self.spark, f"{self.batches_dir}/{name}"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        ids = sorted(
+            int(name.split("=", 1)[1])
+            for name in storage.list_dirs(self.spark, self.batches_dir)
+            if name.startswith("batch_id=")
+        )
+        head, tail = ids[:-2], ids[-2:]
+        return head + [b for b in tail if storage.is_complete(self.spark, f"{self.batches_dir}/batch_id={b}")]
+
+    def latest_report(self, before: int | None = None) -> dict | None:
+        """The newest committed report row (with ``batch_id`` below ``before``), read from its
+        own folder only."""
+        ids = [b for b in self.committed_batches() if before is None or b < before]
+        if not ids:
+            return None
+        rows = self.spark.read.schema(REPORT_SCHEMA).parquet(f"{self.batches_dir}/batch_id={ids[-1]}").collect()
+        if not rows:
+            return None
+        row = rows[0].asDict(recursive=True)
+        row["batch_id"] = ids[-1]
+        return row
 
     def last_batch(self) -> int:
         b = self.committed_batches()
