@@ -134,3 +134,36 @@ def test_read_message_stream_passes_rows_through(spark, scratch):
     got = sorted((r["offset"], r["value"]) for r in spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").collect())
     exp = sorted((off, None if v is None else bytearray(v)) for seg in SEGMENTS for off, v in seg)
     assert got == exp
+
+
+def _batch_df(spark, rows):
+    from keyflow.streaming.ingest import prepare_stream
+
+    df = spark.createDataFrame([(None, v, "t", 0, off, T0, 0) for off, v in rows], MESSAGE_SCHEMA)
+    return prepare_stream(df)
+
+
+def test_batch_writer_replay_is_harmless(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/table")
+    writer = ingest.BatchWriter(table, batch_offset=1, refresh_views=False)
+    first = [(0, _rec("a", "X", "a1")), (1, b"junk"), (0, _rec("a", "X", "a1"))]
+    writer(_batch_df(spark, first), 0)
+    writer(_batch_df(spark, first), 0)  # replay of a committed batch: skipped
+    assert table.committed_batches() == [1]
+    rep = table.latest_report()
+    assert (rep["rows"], rep["rejects"], rep["total"]) == (2, 1, 2)
+
+    def crash(step, batch_id):
+        if step == "rejects":
+            raise RuntimeError("simulated crash")
+
+    second = [(2, _rec("b", "Y", "b1")), (1, b"junk")]  # offset 1 is below the high-water mark
+    with pytest.raises(RuntimeError):
+        ingest.BatchWriter(table, batch_offset=1, refresh_views=False, after_step=crash)(_batch_df(spark, second), 1)
+    assert table.committed_batches() == [1]
+    assert _snapshot(table) == [("a", "X", "a1")]  # the half-written batch is invisible
+    writer(_batch_df(spark, second), 1)
+    rep = table.latest_report()
+    assert (rep["batch_id"], rep["rows"], rep["rejects"], rep["total"]) == (2, 1, 0, 3)
+    assert _snapshot(table) == [("a", "X", "a1"), ("b", "Y", "b1")]
+    assert table.last_compaction() == 2
