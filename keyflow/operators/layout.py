@@ -38,14 +38,16 @@ def write_bucketed(
 ) -> None:
     """Store each partition's rows grouped into files by bucket.
 
-    Rows are shuffled on (partition, bucket) so each task writes whole buckets, and sorted by
-    key inside, which also gives tight min/max statistics on the key. The bucket is kept as a
+    Rows are redistributed on (partition, bucket) with ``rebalance``, so every file holds one
+    bucket of one partition; adaptive execution splits an oversized bucket of a hot partition
+    over several tasks (several files of the same bucket) instead of one task. Rows are sorted
+    by key inside, which gives tight min/max statistics on the key. The bucket is kept as a
     column so readers can prune to one bucket with a filter on it.
     """
     parts = partition_by or PARTITION_COLUMNS
     b = bucket_by_key(df, key, buckets)
     (
-        b.repartition(*[F.col(c) for c in parts], F.col("bucket"))
+        b.hint("rebalance", *parts, "bucket")
         .sortWithinPartitions(*parts, "bucket", key)
         .write.mode("overwrite")
         .partitionBy(*parts)
@@ -122,14 +124,21 @@ def zorder_values(df: DataFrame, cols: list[str] | None = None, bits: int = ZORD
     return ranked.withColumn("z", z).drop(*[f"_r_{c}" for c in cols])
 
 
-def write_zordered(df: DataFrame, path: str, files: int | None = None) -> None:
+def write_zordered(df: DataFrame, path: str, files: int | None = None, tie_breaker: str = "id") -> None:
     """Write rows range-partitioned and sorted by ``z``, so each file covers a narrow Z-range.
 
-    ``repartitionByRange`` samples the Z-values to pick balanced boundaries; ``files`` defaults to
-    the session's shuffle partitions.
+    ``repartitionByRange`` samples (z, ``tie_breaker``) to pick balanced boundaries: rows of one
+    hot Z-value (a city holding a large share of all rows has a single Z-value) are split by the
+    tie-breaker across tasks instead of landing in one. ``files`` defaults to the session's
+    shuffle partitions.
     """
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, "z").sortWithinPartitions("z").write.mode("overwrite").parquet(path)
+    (
+        df.repartitionByRange(n, "z", tie_breaker)
+        .sortWithinPartitions("z", tie_breaker)
+        .write.mode("overwrite")
+        .parquet(path)
+    )
 
 
 def column_stats(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:

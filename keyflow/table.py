@@ -241,7 +241,7 @@ class KeyedTable:
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             (
-                self._writer(pending.repartition("batch_id").sortWithinPartitions("batch_id", *self.partition_by, self.key))
+                self._writer(pending.hint("rebalance", "batch_id").sortWithinPartitions("batch_id", *self.partition_by, self.key))
                 .partitionBy("batch_id")
                 .parquet(self.changes_dir)
             )
