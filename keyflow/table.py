@@ -79,6 +79,9 @@ class KeyedTable:
     scope: str = V.PARTITION_SCOPE
     compact_every: int = 2
     bloom_columns: list[str] = field(default_factory=lambda: ["id"])
+    # Base scans by the set of complete versions they were built from: a complete version's
+    # files never change, so a scan stays valid until a version is added.
+    _scans: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     # ----- paths and schemas -------------------------------------------------------------
 
@@ -283,6 +286,14 @@ class KeyedTable:
         complete = set(self.base_versions())
         if not complete:
             return None
+        cache_key = tuple(sorted(complete))
+        if cache_key in self._scans:
+            return self._scans[cache_key]
+        scan = self._scan_versions(complete)
+        self._scans = {cache_key: scan}
+        return scan
+
+    def _scan_versions(self, complete: set) -> DataFrame | None:
         if self.scope == V.GLOBAL_SCOPE:
             top = max(t for t, _ in complete)
             complete = {v for v in complete if v[0] == top}
