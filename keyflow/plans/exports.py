@@ -1,6 +1,6 @@
 """Jobs over the JSON Lines exports (``user_lines``) and record exports and lookups.
 
-Input lines arrive as rows (file, line_number, line); :mod:`keyflow.sources.jsonl` judges them.
+Input lines arrive as rows (file, line_number, line); :mod:`keyflow.sources.jsonl` classifies them.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from keyflow.table import KeyedTable
 
 
 def load_lines(lines: DataFrame, table: KeyedTable, at=None) -> DataFrame:
-    """Load judged lines into ``table`` in one batch: accepted rows as a new base version,
+    """Load classified lines into ``table`` in one batch: accepted rows as a new base version,
     rejects (file, line_number, raw, reason) to the rejects folder. Returns the loaded rows.
 
     Versions of one identity are ordered by file, then line number, and the last one wins.
     """
-    judged = jsonl.judge_lines(lines)
-    acc = judged.where(~F.col("skipped") & F.col("reason").isNull())
+    classified = jsonl.classify_lines(lines)
+    acc = classified.where(~F.col("skipped") & F.col("reason").isNull())
     rows = acc.select(
         *[c for c in RECORD_FIELDS if c not in PARTITION_COLUMNS],
         *[clean_partition_value(c).alias(c) for c in PARTITION_COLUMNS],
@@ -36,7 +36,7 @@ def load_lines(lines: DataFrame, table: KeyedTable, at=None) -> DataFrame:
     )
     newest = V.latest_per_key(rows, V.identity_columns(), order_by=["file", "line_number"])
     table.write_base(newest.withColumnRenamed("line_number", "seq").select(*TABLE_COLUMNS), 0)
-    rej = judged.where(~F.col("skipped") & F.col("reason").isNotNull()).select(
+    rej = classified.where(~F.col("skipped") & F.col("reason").isNotNull()).select(
         "file", "line_number", F.col("line").alias("raw"), "reason"
     )
     table.write_rejects(rej, 0)

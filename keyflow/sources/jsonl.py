@@ -1,7 +1,7 @@
 """JSON Lines exports: read lines into records, quarantine bad lines, write exports.
 
 Lines are read as text (one row per line, with file and line number) so every line can be
-judged and a rejected line keeps its exact raw text; parsing then uses the declared record
+classified and a rejected line keeps its exact raw text; parsing then uses the declared record
 schema. Writing uses Spark's JSON writer, chunked by ``maxRecordsPerFile``.
 """
 
@@ -42,7 +42,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return out.select("file", (F.col("_off") + F.col("_ln")).cast("long").alias("line_number"), "line")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines with their parsed record fields and ``reason`` (NULL when accepted).
 
     One leading U+FEFF and one trailing carriage return are ignored; a line that is then empty
@@ -59,13 +59,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
-    j = judge_lines(lines)
+    j = classify_lines(lines)
     return j.where(~F.col("skipped") & F.col("reason").isNull())
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines: file, line_number, the raw line exactly as stored, and the reason."""
-    j = judge_lines(lines)
+    j = classify_lines(lines)
     return j.where(~F.col("skipped") & F.col("reason").isNotNull()).select(
         "file", "line_number", F.col("line").alias("raw"), "reason"
     )

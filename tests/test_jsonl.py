@@ -24,7 +24,7 @@ LINES = [
 ]
 
 
-def test_judge_and_reject_lines(spark):
+def test_classify_and_reject_lines(spark):
     lines = spark.createDataFrame(LINES, LINE_SCHEMA)
     rej = sorted((r["file"], r["line_number"], r["reason"], r["raw"]) for r in jsonl.rejected_lines(lines).collect())
     assert rej == [("f1", 5, "malformed", LINES[4][2]), ("f1", 6, "missing_key", LINES[5][2]),
@@ -63,7 +63,7 @@ def test_jobs_over_exports(spark, odd):
     parsed = sorted((tuple(json.loads(bytes(m["value"]).decode())[f] for f in RECORD_FIELDS) for m in msgs), key=repr)
     assert parsed == sorted((tuple(r[f] for f in RECORD_FIELDS) for r in acc.collect()), key=repr)
     rej = exports.jsonl_rejects(spark, odd).count()
-    skipped = jsonl.judge_lines(lines).where("skipped").count()
+    skipped = jsonl.classify_lines(lines).where("skipped").count()
     assert n_acc + rej + skipped == lines.count()
     loaded = exports.bulk_load_jsonl(spark, odd).collect()
     assert len({(r["id"], r["country"], r["state"], r["city"]) for r in loaded}) == len(loaded)
