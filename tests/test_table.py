@@ -130,3 +130,39 @@ def test_latest_matches_dictionary_model(spark, versions):
             model[ident] = r
     got = V.latest_per_key(_df(spark, rows), V.identity_columns()).select(*TABLE_COLUMNS).collect()
     assert sorted(tuple(g) for g in got) == sorted(model.values())
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.sampled_from(["X", "Y", "Z"])),
+                         min_size=1, max_size=4), min_size=1, max_size=5))
+def test_table_laws_over_random_batches(spark, batches):
+    import tempfile
+
+    t = KeyedTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/users")
+    t.write_base(_df(spark, []), 0)
+    model, seq, total = {}, 0, 0
+    for b, rows in enumerate(batches, start=1):
+        data = []
+        for key, city in rows:
+            seq += 1
+            r = _row(b, seq, key, city, f"v{seq}")
+            data.append(r)
+            model[(key, city)] = r  # later rows of a batch have greater seq and win
+        df = _df(spark, data).withColumn("batch_id", F.lit(b).cast("long"))
+        t.write_changes(V.latest_per_key(df, t.identity), b)
+        total += len(data)
+        t.write_report({"rows": len(data), "rejects": 0, "partitions": 1, "total": total, "ingestion_time": T0}, b)
+        t.maybe_compact()
+        snap = sorted(tuple(r) for r in t.read_snapshot().select(*TABLE_COLUMNS).collect())
+        assert snap == sorted(model.values())
+        if b % 2 == 0:
+            assert sorted(tuple(r) for r in t.read_optimized().select(*TABLE_COLUMNS).collect()) == snap
+    def norm(path):
+        return "/" + path.split(":", 1)[-1].lstrip("/")
+
+    files = [r[0] for r in t.read_optimized().select(F.input_file_name()).distinct().collect()]
+    read_dirs = {norm(f.rsplit("/", 1)[0]) for f in files}
+    obsolete = {norm(r["path"]) for r in t.obsolete_folders(keep=1).collect()}
+    assert not (read_dirs & obsolete)
+    last = t.last_compaction() or 0
+    assert not any(o.endswith(f"batch_id={b}") for o in obsolete for b in range(last + 1, len(batches) + 1))
