@@ -102,10 +102,14 @@ def sanitize_partition_values(df: DataFrame, cols: list[str] | None = None) -> D
     return _msgs.sanitize_partition_values(df, cols)
 
 
-def with_key_and_path(df: DataFrame, partition_by: list[str] | None = None, hive_style: bool = False) -> DataFrame:
-    """Adds ``partition_path``: bare ``a/b/c``, or ``country=a/state=b/city=c`` with ``hive_style``."""
+def with_key_and_path(df: DataFrame, key: str | list[str] = "id", partition_by: list[str] | None = None,
+                      hive_style: bool = False) -> DataFrame:
+    """Adds ``record_key`` (the key fields joined by ``,``; the fields themselves stay separate
+    for grouping) and ``partition_path``: bare ``a/b/c``, or ``country=a/state=b/city=c`` with
+    ``hive_style``."""
+    keys = [key] if isinstance(key, str) else list(key)
     path = _text.hive_path(partition_by) if hive_style else _text.partition_path(partition_by)
-    return df.withColumn("partition_path", path)
+    return df.withColumn("record_key", F.concat_ws(",", *[F.col(k) for k in keys])).withColumn("partition_path", path)
 
 
 def encode_json(df: DataFrame, fields: list[str] | None = None) -> DataFrame:
@@ -268,6 +272,11 @@ def resume_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, **kw):
     return _ingest.stream_ingest(stream, table, checkpoint, **kw)
 
 
+def skip_empty_batch(df: DataFrame) -> bool:
+    """True when a micro-batch has no rows: the ingest then writes nothing and totals stay."""
+    return df.limit(1).count() == 0
+
+
 def split_rejects(messages: DataFrame) -> DataFrame:
     """Distinct messages with ``outcome`` and ``reason`` (NULL when accepted)."""
     return _msgs.classify_messages(messages)

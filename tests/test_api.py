@@ -45,8 +45,10 @@ def test_upsert_with_move_and_round_trip(spark, scratch):
 def test_running_total_and_paths(spark):
     b = spark.createDataFrame([(1, 5), (3, 2), (2, 1)], "batch_id long, rows long")
     assert [r["total"] for r in api.running_total(b).orderBy("batch_id").collect()] == [5, 6, 8]
-    df = spark.createDataFrame([("a", "b", "c")], "country string, state string, city string")
-    assert api.with_key_and_path(df, hive_style=True).collect()[0]["partition_path"] == "country=a/state=b/city=c"
+    df = spark.createDataFrame([("k", "a", "b", "c")], "id string, country string, state string, city string")
+    row = api.with_key_and_path(df, hive_style=True).collect()[0]
+    assert row["partition_path"] == "country=a/state=b/city=c" and row["record_key"] == "k"
+    assert api.skip_empty_batch(df.limit(0)) and not api.skip_empty_batch(df)
 
 
 def test_distributed_dense_ranks(spark):
