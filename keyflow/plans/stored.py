@@ -19,7 +19,7 @@ from keyflow.operators import versions as V
 from keyflow.plans.views import COMPACT_EVERY, READ_OPTIMIZED_SQL, SNAPSHOT_SQL, largest_partition
 from keyflow.schema import PARTITION_COLUMNS, TABLE_COLUMNS
 from keyflow.sources import tables
-from keyflow.table import KeyedTable
+from keyflow.table import LAYOUT_VERSION, KeyedTable
 
 _BUILT = "_BUILT"
 _log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def stored_table(spark: SparkSession, folder: str, scope: str = V.PARTITION_SCOP
     fp = storage.input_fingerprint(
         spark, [tables.table_path(folder, "user_base"), tables.table_path(folder, "user_changes")]
     )
-    home = f"{storage.work_dir(spark)}/keyflow/tables/users-{scope}-{fp}"
+    home = f"{storage.work_dir(spark)}/keyflow/tables/users-v{LAYOUT_VERSION}-{scope}-{fp}"
     built = storage.read_text(spark, f"{home}/{_BUILT}")
     if built:
         return KeyedTable(spark, f"{home}/{built.strip()}", scope=scope, compact_every=COMPACT_EVERY)

@@ -59,6 +59,9 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
+# Version of the on-disk layout below; tables cached by input fingerprint are keyed on it too.
+LAYOUT_VERSION = 2
+
 _THROUGH = re.compile(r"through=(\d+)$")
 _REV = re.compile(r"rev=(\d+)$")
 

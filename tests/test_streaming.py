@@ -167,3 +167,23 @@ def test_batch_writer_replay_is_harmless(spark, scratch):
     assert (rep["batch_id"], rep["rows"], rep["rejects"], rep["total"]) == (2, 1, 0, 3)
     assert _snapshot(table) == [("a", "X", "a1"), ("b", "Y", "b1")]
     assert table.last_compaction() == 2
+
+
+def test_latest_start_skips_existing_files(spark, scratch):
+    import datetime as _dt
+
+    folder = _stage(spark, scratch, SEGMENTS[:2])  # files stamped in the past
+    since = _dt.datetime.now(_dt.timezone.utc)
+    stream = topic.read_message_stream(spark, folder, starting="latest", since=since)
+    q = stream.writeStream.format("parquet").option("path", f"{scratch}/out").option(
+        "checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    ingest.run_until_drained(q)
+    assert spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").count() == 0
+    new = [(None, _rec("z", "X", "z1"), "t", 0, 99, T0, 0)]
+    spark.createDataFrame(new, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    stream = topic.read_message_stream(spark, folder, starting="latest", since=since)
+    q = stream.writeStream.format("parquet").option("path", f"{scratch}/out").option(
+        "checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    ingest.run_until_drained(q)
+    got = [r["offset"] for r in spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").collect()]
+    assert got == [99]
