@@ -4,6 +4,8 @@ write and read-back, and the synthetic-data generator.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,8 @@ from keyflow.schema import PARTITION_COLUMNS, RECORD_FIELDS, TABLE_COLUMNS, TABL
 from keyflow.sources import jsonl, tables
 from keyflow.table import KeyedTable
 
+_log = logging.getLogger(__name__)
+
 # Defaults of the generator jobs.
 GENERATE_SEED = 42
 AS_OF = "2026-03-01"
@@ -101,7 +105,12 @@ def rewrite_small_files(spark: SparkSession, folder: str, target_bytes: int = 13
     """Rewrite partitions with undersized files into files near ``target_bytes``; read back."""
     table = load_table(spark, storage.new_run_dir(spark, "rewrite"), folder)
     table.compact()
-    table.rewrite_small_files(target_bytes)
+    report = table.rewrite_small_files(target_bytes)
+    totals = report.agg(
+        F.sum("files_before").alias("files_before"), F.sum("bytes_before").alias("bytes_before"),
+        F.sum("files_after").alias("files_after"), F.sum("bytes_after").alias("bytes_after"),
+    ).collect()[0]
+    _log.info("small-file rewrite: %s", totals.asDict())
     return table.read_optimized().select(*TABLE_COLUMNS)
 
 

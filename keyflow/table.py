@@ -82,6 +82,8 @@ class KeyedTable:
     scope: str = V.PARTITION_SCOPE
     compact_every: int = 2
     bloom_columns: list[str] = field(default_factory=lambda: ["id"])
+    # Columns whose per-file statistics are stored with the table after each base write.
+    stats_columns: list[str] = field(default_factory=lambda: ["firstname", "email"])
     # Base scans by the set of complete versions they were built from: a complete version's
     # files never change, so a scan stays valid until a version is added.
     _scans: dict = field(default_factory=dict, init=False, repr=False, compare=False)
@@ -104,6 +106,10 @@ class KeyedTable:
     def batches_dir(self) -> str:
         return f"{self.root}/batches"
 
+    @property
+    def stats_dir(self) -> str:
+        return f"{self.root}/stats"
+
     @property
     def identity(self) -> list[str]:
         return V.identity_columns(self.key, self.scope, self.partition_by)
@@ -243,6 +249,7 @@ class KeyedTable:
             self.write_base(state, compacted_through)
         else:
             self.write_base(base, 0)
+        self.write_stats()
         pending = rows.where(F.col("batch_id") > F.lit(compacted_through))
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
@@ -388,6 +395,7 @@ class KeyedTable:
             base_touched = current.join(touched, self.partition_by, "left_semi")
             merged = V.upsert(base_touched, pending, self.key, self.scope, self.partition_by)
         self.write_base(merged, upto)
+        self.write_stats()
         return upto
 
     def maybe_compact(self) -> int | None:
@@ -515,6 +523,15 @@ class KeyedTable:
             *self.partition_by, "files_before", "bytes_before", "files_after", "bytes_after"
         )
 
+    def write_stats(self) -> None:
+        """Store the per-file statistics of the read-optimised files under ``stats/``.
+
+        Readers (and planners outside Spark) use them to skip whole files; they are refreshed
+        after every base write, so they always describe the current files.
+        """
+        if self.stats_columns:
+            self.file_stats(self.stats_columns).coalesce(1).write.mode("overwrite").parquet(self.stats_dir)
+
     def file_stats(self, cols: list[str] | None = None) -> DataFrame:
         """Per-file statistics of the read-optimised files: rows, and min, max and NULL count per
         column (default firstname and email), keyed by file path and partition.

@@ -166,3 +166,16 @@ def test_table_laws_over_random_batches(spark, batches):
     assert not (read_dirs & obsolete)
     last = t.last_compaction() or 0
     assert not any(o.endswith(f"batch_id={b}") for o in obsolete for b in range(last + 1, len(batches) + 1))
+
+
+def test_stats_are_stored_with_the_table(spark, scratch):
+    t = KeyedTable(spark, f"{scratch}/users")
+    t.write_base(_df(spark, []), 0)
+    df = _df(spark, SCENARIO[:3]).withColumn("batch_id", F.lit(1).cast("long"))
+    t.write_changes(V.latest_per_key(df, t.identity), 1)
+    t.write_report({"rows": 3, "rejects": 0, "partitions": 1, "total": 3, "ingestion_time": T0}, 1)
+    t.compact()
+    stats = spark.read.parquet(t.stats_dir).collect()
+    assert sum(r["rows"] for r in stats) == t.read_optimized().count() == 2
+    # Both rows (a: a2, b: b1) live in partition X, one file: its minimum firstname is a2.
+    assert [(r["city"], r["firstname_min"], r["firstname_max"]) for r in stats] == [("X", "a2", "b1")]
