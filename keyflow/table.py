@@ -502,7 +502,10 @@ class KeyedTable:
         )
         total = slots.agg(F.sum("_files")).collect()[0][0]
         if not total:
-            return per.select(*self.partition_by, "files_before", "bytes_before")
+            return per.select(
+                *self.partition_by, "files_before", "bytes_before",
+                F.col("files_before").alias("files_after"), F.col("bytes_before").alias("bytes_after"),
+            )
         # Each row goes to one of its partition's file slots by a hash of its key, so a hot
         # partition is written by several tasks in parallel, each producing one file of about
         # the target size.
