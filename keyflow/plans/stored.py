@@ -25,14 +25,16 @@ _BUILT = "_BUILT"
 _log = logging.getLogger(__name__)
 
 
-def load_table(spark: SparkSession, root: str, folder: str, scope: str = V.PARTITION_SCOPE) -> KeyedTable:
+def load_table(
+    spark: SparkSession, root: str, folder: str, scope: str = V.PARTITION_SCOPE, stats_columns: list[str] | None = None
+) -> KeyedTable:
     """Load the stored history into a table at ``root`` as it stands after its last scheduled
     compaction (after every second non-empty batch).
 
     Folding every batch up to the last scheduled compaction at once gives the same
     read-optimised rows as compacting every second batch in turn; later batches stay pending.
     """
-    table = KeyedTable(spark, root, scope=scope, compact_every=COMPACT_EVERY)
+    table = KeyedTable(spark, root, scope=scope, compact_every=COMPACT_EVERY, stats_columns=list(stats_columns or []))
     base = tables.user_base(spark, folder)
     changes = tables.distinct_changes(spark, folder)
     last = V.last_compacted_batch(changes, COMPACT_EVERY)
@@ -54,7 +56,7 @@ def stored_table(spark: SparkSession, folder: str, scope: str = V.PARTITION_SCOP
     if built:
         return KeyedTable(spark, f"{home}/{built.strip()}", scope=scope, compact_every=COMPACT_EVERY)
     name = f"v-{uuid.uuid4().hex[:8]}"
-    table = load_table(spark, f"{home}/{name}", folder, scope)
+    table = load_table(spark, f"{home}/{name}", folder, scope, stats_columns=["firstname", "email"])
     storage.write_text(spark, f"{home}/{_BUILT}", name)
     return table
 

@@ -82,8 +82,9 @@ class KeyedTable:
     scope: str = V.PARTITION_SCOPE
     compact_every: int = 2
     bloom_columns: list[str] = field(default_factory=lambda: ["id"])
-    # Columns whose per-file statistics are stored with the table after each base write.
-    stats_columns: list[str] = field(default_factory=lambda: ["firstname", "email"])
+    # Columns whose per-file statistics are stored with the table after each base write
+    # (none by default: the Parquet footers already hold per-row-group statistics).
+    stats_columns: list[str] = field(default_factory=list)
     # Base scans by the set of complete versions they were built from: a complete version's
     # files never change, so a scan stays valid until a version is added.
     _scans: dict = field(default_factory=dict, init=False, repr=False, compare=False)

@@ -169,7 +169,7 @@ def test_table_laws_over_random_batches(spark, batches):
 
 
 def test_stats_are_stored_with_the_table(spark, scratch):
-    t = KeyedTable(spark, f"{scratch}/users")
+    t = KeyedTable(spark, f"{scratch}/users", stats_columns=["firstname", "email"])
     t.write_base(_df(spark, []), 0)
     df = _df(spark, SCENARIO[:3]).withColumn("batch_id", F.lit(1).cast("long"))
     t.write_changes(V.latest_per_key(df, t.identity), 1)
