@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from keyflow.storage import work_dir
 
@@ -21,6 +22,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def extended(schema: StructType, **fields: str) -> StructType:
+    """A copy of schema with more fields, given as name and type."""
+    longer = StructType(list(schema.fields))
+    for name, kind in fields.items():
+        longer.add(name, kind)
+    return longer
+
+
 def row_numbers() -> Iterator[int]:
     """Endless numbers that no other task of the same stage hands out."""
     number = TaskContext.get().partitionId() << 40

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from keyflow.llm import textscan
+from keyflow.llm import tables, textscan
 from keyflow.sources.tables import read_table
 
 SAMPLE = 4000
@@ -149,7 +149,7 @@ def score_severity(documents: DataFrame, model: Severity) -> DataFrame:
 
     kept = documents.drop("severity", "toxicity")
     names = [*kept.columns, "severity", "toxicity"]
-    schema = kept.schema.add("severity", "double").add("toxicity", "double")
+    schema = tables.extended(kept.schema, severity="double", toxicity="double")
     return kept.withColumn("_text", F.col("text").cast("string")).mapInArrow(run, schema)
 
 
