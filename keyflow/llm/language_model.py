@@ -3,9 +3,9 @@
 A word's probability is that of its class, given the hidden state, times that of the word within
 its class. Frequent words are classes of their own; the others are classed by their endings, so the
 model stays small however large the vocabulary grows. Words are counted over all training
-documents. Hidden states are trained by Baum-Welch: every task adds up expected counts over its
-documents, Spark sums them, and the next round starts from the new model. The forward recursion
-then gives the exact likelihood of every whole text.
+documents. Hidden states are trained by Baum-Welch on all of them, in stretches of some hundred
+words: every task adds up expected counts, Spark sums them, and the next round starts from the new
+model. The forward recursion then gives the exact likelihood of every whole text.
 
 Words without a count, and the end of a text, are classes too. An unknown word has the same small
 probability in every state, that of a word counted zero times.
@@ -31,6 +31,7 @@ _UNKNOWN, _END = 0, 1
 _FIRST_ENDING = 2
 _CHUNK_CHARACTERS = 12_000_000
 _TOKENS_AT_ONCE = 400_000
+_STRETCH = 256
 
 
 def _spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,9 +158,12 @@ def _groups(batches):
 
 
 def _count(shared):
+    """Expected counts over stretches of all sequences; equal lengths let many be read side by side."""
+
     def run(batches):
         total = None
         for _, sequences in _groups(batches):
+            sequences = [s[i : i + _STRETCH] for s in sequences for i in range(0, len(s), _STRETCH)]
             counts = _Together(sequences).expected_counts(shared.value)
             total = counts if total is None else total + counts
         if total is not None:
