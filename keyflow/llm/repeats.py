@@ -22,7 +22,7 @@ from keyflow.llm.suffixes import suffix_order
 from keyflow.sources.tables import read_table
 
 LENGTH = 200
-_AT_ONCE = 30_000
+_AT_ONCE = 12_000
 
 
 def _anchors(length: int):
