@@ -3,7 +3,8 @@
 Parsing uses ``from_json`` with the declared record schema, which gives exactly the wanted
 semantics: names match exactly, single quotes are allowed, a number, boolean or nested value
 becomes its compact JSON text, a repeated field keeps its last value and extra fields are
-dropped. A corrupt-record column flags text that is not one JSON object.
+dropped. The parser ignores what follows a complete value, so the text is parsed as the first of two
+array elements: only if the second is the marker put there was the text exactly one object.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import types as T
 from keyflow.functions.text import is_blank
 from keyflow.schema import MALFORMED, MISSING_KEY, RECORD_FIELDS, RECORD_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+_END = "_end"
+_PARSE_SCHEMA = T.ArrayType(T.StructType(RECORD_SCHEMA.fields + [T.StructField(_END, T.StringType(), True)]))
 
 
 def parse_record(text: str | Column) -> Column:
@@ -28,10 +29,12 @@ def parse_record(text: str | Column) -> Column:
     parse appears unconditionally and subexpression elimination evaluates it once per row.
     """
     t = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(t, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    fields = [parsed[f].alias(f) for f in RECORD_FIELDS]
-    bad = parsed.isNull() | parsed[_CORRUPT].isNotNull()
-    corrupt = bad & t.isNotNull() & ~is_blank(t)
+    mark = F.xxhash64(t).cast("string")  # which the text itself can't contain
+    marked = F.from_json(F.concat(F.lit("["), t, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]')), _PARSE_SCHEMA)
+    record = F.get(marked, F.lit(0))
+    fields = [record[f].alias(f) for f in RECORD_FIELDS]
+    one_object = record.isNotNull() & (F.size(marked) == 2) & F.get(marked, F.lit(1))[_END].eqNullSafe(mark)
+    corrupt = ~F.coalesce(one_object, F.lit(False)) & t.isNotNull() & ~is_blank(t)
     return F.struct(*fields, corrupt.alias("corrupt"))
 
 

@@ -4,11 +4,12 @@ The stream itself is stateless: decode, parse and stamp the ingestion time (fixe
 micro-batch by Structured Streaming, and the same again if the batch is replayed). Each
 micro-batch then goes through :class:`BatchWriter` inside ``foreachBatch``:
 
-1. de-duplicate re-copied messages (same topic, partition and offset) and drop positions at or
-   below the topic partition's high-water mark, which earlier batches already ingested;
+1. de-duplicate re-copied messages (same topic, partition and offset). Messages may arrive out of
+   order, so those at or below the topic partition's high-water mark are looked up among the stored
+   positions: only what an earlier batch really ingested is dropped;
 2. split accepted rows from rejects (``malformed``, ``missing_key``);
-3. pre-combine accepted rows per identity (the greater offset wins) and write them as the
-   batch's change folder; write the rejects; write the report row, which commits the batch;
+3. pre-combine accepted rows per identity (the greater offset wins, also over rows that earlier
+   batches stored) and write them as the batch's change folder; write the rejects; write the report row, which commits the batch;
 4. compact after every second committed batch and refresh the SQL views.
 
 Every write replaces only the batch's own folders, and a batch whose report already exists is
@@ -19,6 +20,7 @@ Write errors propagate, so a failed batch is retried on restart instead of being
 from __future__ import annotations
 
 import hashlib
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,17 +68,25 @@ class BatchWriter:
         t = self.table
         batch_id = int(epoch_id) + self.batch_offset
         committed = t.committed_batches()
+        batches_before = len([b for b in committed if 0 < b < batch_id])
         if batch_id in set(committed):
-            return  # replay of a committed batch: its outputs are complete
+            # Replay of a committed batch: its rows are complete, but a stop may have come before
+            # the compaction that was due.
+            if (t.last_compaction() or 0) < batch_id:
+                self._finish(batch_id, batches_before)
+            return
         prev = self._previous(batch_id)
-        msgs = batch.dropDuplicates(MESSAGE_POSITION)
-        msgs = msgs.join(F.broadcast(prev["high_water"]), ["topic", "partition"], "left").where(
-            F.col("hw").isNull() | (F.col("offset") > F.col("hw"))
-        ).drop("hw")
-        msgs = msgs.persist()
+        late = F.coalesce(F.col("offset") <= F.col("hw"), F.lit(False))
+        msgs = batch.dropDuplicates(MESSAGE_POSITION).join(F.broadcast(prev["high_water"]), ["topic", "partition"], "left")
+        msgs = msgs.withColumn("late", late).drop("hw").persist()
+        fresh = msgs
         try:
-            self._write(msgs, batch_id, prev, len([b for b in committed if b > 0 and b < batch_id]))
+            if not msgs.where("late").isEmpty():
+                known = t.read_positions(batch_id)
+                fresh = msgs.where("not late").unionByName(msgs.where("late").join(known, MESSAGE_POSITION, "left_anti")).persist()
+            self._write(fresh, batch_id, prev, batches_before)
         finally:
+            fresh.unpersist()
             msgs.unpersist()
 
     def _previous(self, batch_id: int) -> dict:
@@ -117,6 +127,11 @@ class BatchWriter:
             F.col("offset").alias("seq"),
         )
         combined = V.latest_per_key(acc, t.identity)
+        if not msgs.where("late").isEmpty():
+            stored = t.read_snapshot().where(F.col("batch_id") >= self.batch_offset)
+            stored = stored.select(*t.identity, F.col("seq").alias("stored_seq"))
+            newer = F.coalesce(F.col("stored_seq") > F.col("seq"), F.lit(False))
+            combined = combined.join(stored, t.identity, "left").where(~newer)
         t.write_changes(combined.select(*TABLE_COLUMNS), batch_id)
         self._step("changes", batch_id)
         t.write_rejects(
@@ -124,24 +139,33 @@ class BatchWriter:
             batch_id,
         )
         self._step("rejects", batch_id)
+        t.write_positions(msgs.select(*MESSAGE_POSITION), batch_id)
         # Cumulative high-water marks: one entry per topic partition seen so far.
         marks = dict(prev["marks"])
         for r in msgs.groupBy("topic", "partition").agg(F.max("offset").alias("hw")).collect():
             key = (r["topic"], r["partition"])
             marks[key] = max(marks.get(key, r["hw"]), r["hw"])
         hw = [{"topic": t, "partition": p, "offset": o} for (t, p), o in sorted(marks.items())]
+        last_stamp = stats["ingestion_time"]
+        if prev["last_time"] is not None:
+            last_stamp = max(last_stamp, prev["last_time"] + timedelta(microseconds=1))
         t.write_report(
             {
                 "rows": int(stats["rows"]),
                 "rejects": int(stats["rejects"]),
                 "partitions": int(stats["partitions"]),
                 "total": prev["total"] + int(stats["rows"]),
-                "ingestion_time": stats["ingestion_time"],
+                "ingestion_time": last_stamp,
                 "high_water": hw,
             },
             batch_id,
         )
         self._step("report", batch_id)
+        self._finish(batch_id, batches_before)
+
+    def _finish(self, batch_id: int, batches_before: int) -> None:
+        """Compact if due, and refresh the views."""
+        t = self.table
         if (batches_before + 1) % t.compact_every == 0:
             t.compact()
         self._step("compaction", batch_id)

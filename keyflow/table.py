@@ -224,6 +224,19 @@ class KeyedTable:
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
         rejects.write.mode("overwrite").parquet(f"{self.rejects_dir}/batch_id={batch_id}")
 
+    @property
+    def positions_dir(self) -> str:
+        """Topic positions of every batch's messages."""
+        return f"{self.root}/positions"
+
+    def write_positions(self, positions: DataFrame, batch_id: int) -> None:
+        positions.write.mode("overwrite").parquet(f"{self.positions_dir}/batch_id={batch_id}")
+
+    def read_positions(self, before: int) -> DataFrame:
+        """Positions that batches before ``before`` ingested."""
+        stored = self.spark.read.schema("topic string, partition int, offset long, batch_id long").parquet(self.positions_dir)
+        return stored.where(F.col("batch_id") < before).drop("batch_id")
+
     def write_report(self, report: dict, batch_id: int) -> None:
         """Write the batch's report row; its ``_SUCCESS`` marker commits the batch."""
         fields = [f for f in REPORT_SCHEMA.fields if f.name != "batch_id"]

@@ -101,3 +101,12 @@ def test_encode_record_round_trip(spark):
     assert json.loads(text) == rec
     back = df.select(encode_record().alias("j")).select(parse_record("j").alias("p")).select("p.*").collect()[0]
     assert {f: back[f] for f in RECORD_FIELDS} == rec
+
+
+def test_text_after_the_object_is_malformed(spark):
+    from keyflow.functions.records import parse_record
+
+    good = ['{"id":"a"}', ' {"id":"a"}\n', "{'id':'a'}", "", "  "]
+    bad = ['{"id":"a"} junk', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '[{"id":"a"}]', '{"id":"a"}]', "null", "5", '"x"', '{"id":"a"', '{"id":"a"},{"_end":"1"}]']
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string").select("text", parse_record("text").alias("p")).collect()
+    assert {r.text for r in rows if r.p.corrupt} == set(bad)

@@ -187,3 +187,25 @@ def test_latest_start_skips_existing_files(spark, scratch):
     ingest.run_until_drained(q)
     got = [r["offset"] for r in spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").collect()]
     assert got == [99]
+
+
+def test_messages_out_of_order_are_kept(spark, scratch):
+    folder = _stage(spark, scratch, [SEGMENTS[4], SEGMENTS[3], SEGMENTS[0], SEGMENTS[1], SEGMENTS[0]])
+    table = KeyedTable(spark, f"{scratch}/table")
+    _ingest(spark, folder, table, f"{scratch}/ckpt")
+    assert _snapshot(table) == [("a", "X", "a2"), ("a", "Y", "a3"), ("b", "X", "b2")]
+    assert table.reports().orderBy("batch_id").collect()[-1]["total"] == 8
+
+
+def test_compaction_due_at_a_crash_runs_on_replay(spark, scratch):
+    def stop(step, batch_id):
+        if (step, batch_id) == ("report", 2):
+            raise RuntimeError("stopped for the test")
+
+    folder, table = _stage(spark, scratch), KeyedTable(spark, f"{scratch}/table")
+    with pytest.raises(Exception, match="stopped for the test"):
+        _ingest(spark, folder, table, f"{scratch}/ckpt", after_step=stop)
+    assert table.last_compaction() is None
+    writer = ingest.BatchWriter(table)
+    writer(ingest.prepare_stream(spark.read.schema(MESSAGE_SCHEMA).parquet(folder)), 1)
+    assert table.last_compaction() == 2
