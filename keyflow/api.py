@@ -42,12 +42,17 @@ def publish_messages(df: DataFrame, target: str, topic: str = "user-records", pa
 
 
 def read_message_stream(spark: SparkSession, source: str, starting: str = "latest", fail_on_data_loss: bool = False,
-                        files_per_trigger: int | None = None, bootstrap_servers: str | None = None) -> DataFrame:
-    """Unbounded scan of a topic: Kafka when ``bootstrap_servers`` is given, else an offline folder."""
+                        files_per_trigger: int | None = None, bootstrap_servers: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Unbounded scan of a topic: Kafka when ``bootstrap_servers`` is given, else an offline folder.
+
+    An offline folder read from ``latest`` needs the query's ``checkpoint`` to remember where it began.
+    """
     if bootstrap_servers:
         return _topic.read_kafka_stream(spark, bootstrap_servers, source, starting=starting,
                                         fail_on_data_loss=fail_on_data_loss)
-    return _topic.read_message_stream(spark, source, starting=starting, files_per_trigger=files_per_trigger)
+    return _topic.read_message_stream(spark, source, starting=starting, files_per_trigger=files_per_trigger,
+                                      checkpoint=checkpoint)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -41,8 +41,8 @@ def write_bucketed(
     Rows are redistributed on (partition, bucket) with ``rebalance``, so every file holds one
     bucket of one partition; adaptive execution splits an oversized bucket of a hot partition
     over several tasks (several files of the same bucket) instead of one task. Rows are sorted
-    by key inside, which gives tight min/max statistics on the key. The bucket is kept as a
-    column so readers can prune to one bucket with a filter on it.
+    by key inside, which gives tight min/max statistics on the key. The bucket is the innermost
+    folder level, so no file mixes buckets and a filter on it prunes folders.
     """
     parts = partition_by or PARTITION_COLUMNS
     b = bucket_by_key(df, key, buckets)
@@ -50,50 +50,27 @@ def write_bucketed(
         b.hint("rebalance", *parts, "bucket")
         .sortWithinPartitions(*parts, "bucket", key)
         .write.mode("overwrite")
-        .partitionBy(*parts)
+        .partitionBy(*parts, "bucket")
         .parquet(path)
     )
 
 
-# Distinct values a column may have for its ranks to be computed by one window task.
-SINGLE_TASK_RANK_LIMIT = 1_000_000
-
-
-def _ranked_values(df: DataFrame, c: str) -> DataFrame:
-    """(_v, _r_c): each distinct value of ``c`` with its 0-based dense rank, NULL lowest.
-
-    Few distinct values (measured with a sketch) are ranked by one small window. Beyond
-    ``SINGLE_TASK_RANK_LIMIT`` the values are range-partitioned, checkpointed to the shared
-    checkpoint folder (so both passes below see the same partitioning), ranked inside each range
-    in parallel, and offset by the sizes of the earlier ranges (one row per range).
-    """
-    vals = df.select(F.col(c).alias("_v")).distinct()
-    n = vals.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.coalesce(F.col("_v").cast("string"), F.lit("")), 12))).collect()[0][0]
-    order = F.col("_v").asc_nulls_first()
-    if (n or 0) <= SINGLE_TASK_RANK_LIMIT:
-        w = Window.orderBy(order)
-        return vals.withColumn(f"_r_{c}", (F.dense_rank().over(w) - 1).cast("long"))
-    ranges = max(2, int(n // SINGLE_TASK_RANK_LIMIT) + 1)
-    parted = vals.repartitionByRange(ranges, order).withColumn("_pid", F.spark_partition_id()).checkpoint()
-    w_in = Window.partitionBy("_pid").orderBy(order)
-    local = parted.withColumn("_lr", F.row_number().over(w_in) - 1)
-    sizes = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
-    return local.join(offsets, "_pid").select("_v", (F.col("_off") + F.col("_lr")).cast("long").alias(f"_r_{c}"))
-
-
-def dense_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
+def capped_ranks(df: DataFrame, cols: list[str], bits: int = ZORDER_BITS) -> DataFrame:
     """Adds ``_r_<col>``: 0-based dense rank of the value among the column's distinct values,
-    ascending in UTF-8 byte order with NULL lowest.
+    ascending in UTF-8 byte order with NULL lowest; ranks above 2**bits - 1 are that number.
 
-    Ranks are computed over each column's distinct values (see :func:`_ranked_values`) and joined
-    back on the value; NULL joins through ``eqNullSafe``.
+    Only the lowest values have ranks of their own, so they alone are ranked: at most 2**bits - 1
+    rows, found by a top-k over the distinct values whatever their number. They join back on the
+    value, and every other value gets the cap.
     """
+    cap = (1 << bits) - 1
     out = df
     for c in cols:
-        ranked = _ranked_values(df, c)
-        out = out.join(ranked, out[c].eqNullSafe(ranked["_v"]), "left").drop("_v")
+        order = F.col("_v").asc_nulls_first()
+        lowest = df.select(F.col(c).alias("_v")).distinct().orderBy(order).limit(cap)
+        ranked = lowest.withColumn("_rank", (F.row_number().over(Window.orderBy(order)) - 1).cast("long"))
+        out = out.join(ranked, out[c].eqNullSafe(ranked["_v"]), "left")
+        out = out.withColumn(f"_r_{c}", F.coalesce("_rank", F.lit(cap).cast("long"))).drop("_v", "_rank")
     return out
 
 
@@ -119,7 +96,7 @@ def zorder_values(df: DataFrame, cols: list[str] | None = None, bits: int = ZORD
     cols = cols or PARTITION_COLUMNS
     if not 1 <= len(cols) <= 3:
         raise ValueError("Z-order takes one to three columns")
-    ranked = dense_ranks(df, cols)
+    ranked = capped_ranks(df, cols, bits)
     z = morton([F.col(f"_r_{c}") for c in cols], bits)
     return ranked.withColumn("z", z).drop(*[f"_r_{c}" for c in cols])
 

@@ -55,22 +55,11 @@ def upsert(
     Replaying the same changes, or applying them in several steps in batch order, gives the
     same result, because every row keeps its ordering columns.
 
-    Only identities that the changes touch are merged: current rows of other identities pass
-    through a ``left_anti`` join untouched, and the window runs over the touched rows plus the
-    changes. The changes are usually far smaller than the table, so adaptive execution can
-    broadcast their distinct identities (it measures them at run time) and the table is never
-    shuffled; when they are large it falls back to a shuffle join on the identity.
+    Both inputs are scanned once and meet in one shuffle on the identity, after each map task has
+    kept only its newest version per identity. A filter on the identity's columns written on top
+    reaches both scans.
     """
-    ident = identity_columns(key, scope, partition_by)
-    keys = changes.select(*[F.col(c).alias(f"_k_{c}") for c in ident]).distinct()
-    cond = None
-    for c in ident:
-        e = current[c].eqNullSafe(keys[f"_k_{c}"])
-        cond = e if cond is None else cond & e
-    untouched = current.join(keys, cond, "left_anti")
-    touched = current.join(keys, cond, "left_semi")
-    merged = latest_per_key(touched.unionByName(changes), ident)
-    return untouched.unionByName(merged)
+    return latest_per_key(current.unionByName(changes), identity_columns(key, scope, partition_by))
 
 
 def with_partition_path(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -149,6 +149,21 @@ def filter_snapshot_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_optimized_view(spark: SparkSession, folder: str) -> DataFrame:
+    """State at the last compaction: a scan of base files with no merge, registered as ``users_ro``.
+
+    Batches after the last compaction are pending and invisible.
+    """
+    view = _ro(stored_table(spark, folder)).select(*TABLE_COLUMNS, "partition_path")
+    view.createOrReplaceTempView("users_ro")
+    return view
+
+
+def read_optimized_global_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete base version of a table whose key is unique across partitions."""
+    return stored_table(spark, folder, V.GLOBAL_SCOPE).read_optimized()
+
+
 def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Any ``n`` rows of the read-optimised view."""
     table = stored_table(spark, folder)

@@ -48,6 +48,26 @@ def compact_table(spark: SparkSession, folder: str) -> DataFrame:
     return table.read_optimized().select(*TABLE_COLUMNS)
 
 
+def _upserted(spark: SparkSession, folder: str, scope: str) -> DataFrame:
+    table = KeyedTable(spark, storage.new_run_dir(spark, "upsert"), scope=scope, compact_every=COMPACT_EVERY)
+    table.import_history(tables.user_base(spark, folder), tables.distinct_changes(spark, folder))
+    table.compact()
+    return table.read_optimized()
+
+
+def upsert_partition_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert all change batches into the stored table, rewriting only partitions with changes.
+
+    A key seen in a second partition gets a second row there, and its old row stays.
+    """
+    return _upserted(spark, folder, V.PARTITION_SCOPE)
+
+
+def upsert_global_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert all change batches into the stored table; a moved record leaves its old partition."""
+    return _upserted(spark, folder, V.GLOBAL_SCOPE)
+
+
 def expire_versions(spark: SparkSession, folder: str, keep: int = 2) -> DataFrame:
     """Retained and obsolete stored versions under the full compaction history, keeping
     ``keep`` base versions per partition.

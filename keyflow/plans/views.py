@@ -33,27 +33,16 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return V.latest_per_key(tables.distinct_changes(spark, folder), V.identity_columns()).select(*TABLE_COLUMNS)
 
 
-def upsert_partition_scope(spark: SparkSession, folder: str) -> DataFrame:
-    """All change batches upserted into the base, identity (id, country, state, city)."""
-    base, changes = _versions(spark, folder)
-    return V.upsert(base, changes).select(*TABLE_COLUMNS)
-
-
-def upsert_global_scope(spark: SparkSession, folder: str) -> DataFrame:
-    """All change batches upserted into the base with the id alone as identity."""
-    base, changes = _versions(spark, folder)
-    return V.upsert(base, changes, scope=V.GLOBAL_SCOPE).select(*TABLE_COLUMNS)
-
-
 def snapshot_view(spark: SparkSession, folder: str) -> DataFrame:
     base, changes = _versions(spark, folder)
     return V.with_partition_path(V.snapshot(base, changes)).select(*TABLE_COLUMNS, "partition_path")
 
 
-def read_optimized_view_of(spark: SparkSession, folder: str, scope: str = V.PARTITION_SCOPE) -> DataFrame:
+def read_optimized_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The state at the last compaction, computed from the versions; later batches are left out."""
     base, changes = _versions(spark, folder)
-    last = V.last_compacted_batch(changes, COMPACT_EVERY)
-    return V.read_optimized(base, changes, last, scope=scope)
+    state = V.read_optimized(base, changes, V.last_compacted_batch(changes, COMPACT_EVERY))
+    return V.with_partition_path(state).select(*TABLE_COLUMNS, "partition_path")
 
 
 def read_snapshot_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,26 +57,10 @@ def read_snapshot_view(spark: SparkSession, folder: str) -> DataFrame:
     return view
 
 
-def read_optimized_view(spark: SparkSession, folder: str) -> DataFrame:
-    """State at the last compaction; batches after it are pending and invisible.
-
-    Registered for SQL as ``users_ro``. (The stored table's own read-optimised view is a plain
-    scan of base files, see :meth:`keyflow.table.KeyedTable.read_optimized`.)
-    """
-    view = V.with_partition_path(read_optimized_view_of(spark, folder)).select(*TABLE_COLUMNS, "partition_path")
-    view.createOrReplaceTempView("users_ro")
-    return view
-
-
-def read_optimized_global_scope(spark: SparkSession, folder: str) -> DataFrame:
-    """Read-optimised state of a table whose key is unique across partitions."""
-    return read_optimized_view_of(spark, folder, V.GLOBAL_SCOPE).select(*TABLE_COLUMNS)
-
-
 def count_views(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the snapshot (``users_rt``) and read-optimised (``users_ro``) views."""
     rt = snapshot_view(spark, folder).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("users_rt").alias("view"), "rows")
-    ro = read_optimized_view(spark, folder).agg(F.count(F.lit(1)).alias("rows")).select(
+    ro = read_optimized_state(spark, folder).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("users_ro").alias("view"), "rows"
     )
     return rt.unionByName(ro)
@@ -97,7 +70,7 @@ def pending_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Identities whose snapshot row is not yet in the read-optimised view: insert or update."""
     ident = V.identity_columns()
     rt = snapshot_view(spark, folder).drop("partition_path")
-    ro = read_optimized_view(spark, folder).drop("partition_path")
+    ro = read_optimized_state(spark, folder).drop("partition_path")
     differs = rt.join(ro.select(*ident, F.lit(True).alias("in_ro"), F.struct(*TABLE_COLUMNS).alias("ro_row")), ident, "left")
     changed = differs.where(
         F.col("in_ro").isNull() | ~F.struct(*[F.col(c) for c in TABLE_COLUMNS]).eqNullSafe(F.col("ro_row"))
@@ -265,7 +238,7 @@ def _eq_partition(target: dict, cols: list[str] | None = None):
 
 def latest_users_in_city(spark: SparkSession, folder: str) -> DataFrame:
     """Five most recently ingested users of the largest city of the read-optimised view."""
-    return latest_in_largest_partition(read_optimized_view(spark, folder))
+    return latest_in_largest_partition(read_optimized_state(spark, folder))
 
 
 def encode_user_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,14 @@ path is a thin options function; the offline folder is what tests and backfills
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.records import encode_record
 from keyflow.schema import MESSAGE_SCHEMA
+from keyflow.storage import path_exists, read_text, write_text
 
 
 def kafka_options(
@@ -40,12 +43,14 @@ def read_message_stream(
     starting: str = "earliest",
     files_per_trigger: int | None = None,
     since=None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Unbounded scan of an offline topic folder of Parquet message files.
 
     ``starting="earliest"`` reads everything; ``"latest"`` skips the files already present,
-    as a Kafka consumer starting at the end does: only files modified after ``since`` (default:
-    now) are read, so a restarted query should pass the ``since`` of its first start. Files that
+    as a Kafka consumer starting at the end does: only files modified after ``since`` are read.
+    Without ``since``, the time of the first start counts: it is stored beside ``checkpoint``, so
+    that a restarted query also reads what arrived while it was stopped. Files that
     vanish before they are read are skipped (``ignoreMissingFiles``), the offline counterpart of
     tolerating lost offsets. Read progress is recorded in the streaming query's checkpoint.
     """
@@ -54,9 +59,7 @@ def read_message_stream(
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     stream = reader.parquet(folder)
     if starting == "latest":
-        import datetime as _dt
-
-        since = since or _dt.datetime.now(_dt.timezone.utc)
+        since = since or _first_start(spark, checkpoint)
         stream = stream.where(F.col("_metadata.file_modification_time") > F.lit(since)).select(
             *MESSAGE_SCHEMA.fieldNames()
         )
@@ -65,6 +68,19 @@ def read_message_stream(
     return stream
 
 
+def _first_start(spark: SparkSession, checkpoint: str | None) -> datetime:
+    """When the query with this checkpoint first started; now, if it never did."""
+    if not checkpoint:
+        raise ValueError("starting='latest' needs the query's checkpoint, or since")
+    path = f"{checkpoint.rstrip('/')}.started"
+    stored = read_text(spark, path)
+    if stored:
+        return datetime.fromisoformat(stored.strip())
+    now = datetime.now(timezone.utc)
+    write_text(spark, path, now.isoformat())
+    return now
+
+
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Batch scan of an offline topic folder."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
@@ -115,8 +131,6 @@ def publish_messages(records: DataFrame, folder: str, topic: str, partitions: in
 
 
 def _next_offsets(spark: SparkSession, folder: str, topic: str) -> DataFrame | None:
-    from keyflow.storage import path_exists
-
     if not path_exists(spark, folder):
         return None
     return (

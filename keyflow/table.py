@@ -4,6 +4,7 @@ Layout under ``root``::
 
     base/through=N/rev=R/country=…/state=…/city=…/   rows compacted up to batch N (touched partitions);
                                                       a file rewrite adds revision R + 1
+    placed/through=N/rev=R/                     the partitions that this base version holds
     changes/batch_id=N/                         accepted rows of batch N, pre-combined, sorted by partition
     rejects/batch_id=N/                         rejected inputs of batch N with raw text and reason
     batches/batch_id=N/                         one report row per batch: the batch's commit record
@@ -11,7 +12,7 @@ Layout under ``root``::
 * Every folder is written with ``overwrite`` of its own path only, so replaying a batch replaces
   its own output and nothing else.
 * A batch is committed when its report row exists; readers ignore change rows of uncommitted
-  batches. A base version is complete when its ``_SUCCESS`` marker exists.
+  batches. A base version is complete when its partitions are recorded under ``placed/``.
 * The read-optimised view reads, for each partition, its newest complete base version, with no
   merge. The snapshot merges it with the committed batches after the last compaction.
 * Compaction writes a new base version holding only the partitions touched since the last one
@@ -24,16 +25,15 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow import storage
 from keyflow.functions.text import partition_path
 from keyflow.operators import versions as V
-from keyflow.schema import PARTITION_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA
+from keyflow.schema import PARTITION_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA, UNKNOWN
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -60,7 +60,7 @@ REPORT_SCHEMA = T.StructType(
 )
 
 # Version of the on-disk layout below; tables cached by input fingerprint are keyed on it too.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 _THROUGH = re.compile(r"through=(\d+)$")
 _REV = re.compile(r"rev=(\d+)$")
@@ -95,6 +95,11 @@ class KeyedTable:
     def base_dir(self) -> str:
         return f"{self.root}/base"
 
+    @property
+    def placed_dir(self) -> str:
+        """Which partitions each base version holds, one row each."""
+        return f"{self.root}/placed"
+
     @property
     def changes_dir(self) -> str:
         return f"{self.root}/changes"
@@ -121,6 +126,10 @@ class KeyedTable:
         fields += [T.StructField(c, T.StringType(), True) for c in self.partition_by]
         return T.StructType(fields)
 
+    def _placed_schema(self) -> T.StructType:
+        fields = [T.StructField(c, T.StringType(), True) for c in self.partition_by]
+        return T.StructType(fields + [T.StructField("through", T.LongType(), True), T.StructField("rev", T.LongType(), True)])
+
     def _changes_schema(self) -> T.StructType:
         # batch_id is not stored in the files; it comes from the batch folder name.
         return TABLE_SCHEMA
@@ -128,16 +137,16 @@ class KeyedTable:
     # ----- metadata ----------------------------------------------------------------------
 
     def base_versions(self) -> list[tuple[int, int]]:
-        """Complete base versions as (through, rev), ascending; complete means the version's
-        folder has its ``_SUCCESS`` marker."""
+        """Complete base versions as (through, rev), ascending; complete means that its
+        partitions are recorded, which happens after all its files are written."""
         out = []
-        for name in storage.list_dirs(self.spark, self.base_dir):
+        for name in storage.list_dirs(self.spark, self.placed_dir):
             m = _THROUGH.search(name)
             if not m:
                 continue
-            for rname in storage.list_dirs(self.spark, f"{self.base_dir}/{name}"):
+            for rname in storage.list_dirs(self.spark, f"{self.placed_dir}/{name}"):
                 r = _REV.search(rname)
-                if r and storage.is_complete(self.spark, f"{self.base_dir}/{name}/{rname}"):
+                if r and storage.is_complete(self.spark, f"{self.placed_dir}/{name}/{rname}"):
                     out.append((int(m.group(1)), int(r.group(1))))
         return sorted(out)
 
@@ -198,6 +207,12 @@ class KeyedTable:
             w = w.option(f"parquet.bloom.filter.enabled#{c}", "true")
         return w
 
+    def _named_partitions(self, rows: DataFrame) -> DataFrame:
+        """The table's columns, with ``unknown`` for an empty partition value: an empty folder name
+        would read back as NULL."""
+        filled = {c: F.when(F.col(c) == "", F.lit(UNKNOWN)).otherwise(F.col(c)) for c in self.partition_by}
+        return rows.select(*TABLE_COLUMNS).withColumns(filled)
+
     def write_base(self, rows: DataFrame, through: int, rev: int = 0, max_records_per_file: int | None = None) -> None:
         """Write base version ``through``, one folder per partition, and mark it complete.
 
@@ -206,18 +221,28 @@ class KeyedTable:
         task; rows are sorted by partition and key for tight per-file statistics.
         """
         out = f"{self.base_dir}/through={through}/rev={rev}"
-        data = rows.select(*TABLE_COLUMNS).hint("rebalance", *self.partition_by)
+        data = self._named_partitions(rows).hint("rebalance", *self.partition_by)
         data = data.sortWithinPartitions(*self.partition_by, self.key)
         w = self._writer(data).partitionBy(*self.partition_by)
         if max_records_per_file:
             w = w.option("maxRecordsPerFile", str(max_records_per_file))
         w.parquet(out)
+        self.record_partitions(through, rev)
+
+    def record_partitions(self, through: int, rev: int) -> None:
+        """Record which partitions a written base version holds; from then on readers use it.
+
+        Reads only the folder names and row counts of the version's files.
+        """
+        version = f"through={through}/rev={rev}"
+        rows = self.spark.read.schema(self._base_schema()).option("basePath", self.base_dir).parquet(f"{self.base_dir}/{version}")
+        rows.select(*self.partition_by).distinct().write.mode("overwrite").parquet(f"{self.placed_dir}/{version}")
 
     def write_changes(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's accepted rows, pre-combined, sorted by partition so that filters on
         partition columns skip row groups."""
         out = f"{self.changes_dir}/batch_id={batch_id}"
-        data = rows.select(*[c for c in TABLE_COLUMNS if c != "batch_id"])
+        data = self._named_partitions(rows).drop("batch_id")
         data = data.sortWithinPartitions(*self.partition_by, self.key)
         self._writer(data).parquet(out)
 
@@ -256,40 +281,33 @@ class KeyedTable:
         Each kind is written by one job (dynamic partition overwrite replaces only the batches
         present).
         """
-        rows = changes.select(*TABLE_COLUMNS)
-        if compacted_through > 0:
-            folded = rows.where(F.col("batch_id") <= F.lit(compacted_through))
-            state = V.upsert(base.select(*TABLE_COLUMNS), folded, self.key, self.scope, self.partition_by)
-            self.write_base(state, compacted_through)
-        else:
-            self.write_base(base, 0)
+        rows = self._named_partitions(changes)
+        folded = rows.where(F.col("batch_id") <= F.lit(compacted_through))
+        state = V.upsert(self._named_partitions(base), folded, self.key, self.scope, self.partition_by)
+        self.write_base(state, compacted_through)
         self.write_stats()
         pending = rows.where(F.col("batch_id") > F.lit(compacted_through))
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (
-                self._writer(pending.hint("rebalance", "batch_id").sortWithinPartitions("batch_id", *self.partition_by, self.key))
-                .partitionBy("batch_id")
-                .parquet(self.changes_dir)
-            )
-            per = changes.groupBy("batch_id").agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.lit(0).cast("long").alias("rejects"),
-                F.countDistinct(*self.partition_by).alias("partitions"),
-                F.max("ingestion_time").alias("ingestion_time"),
-            )
-            from pyspark.sql import Window
-
-            # One row per batch: the running total is a small un-partitioned window.
-            w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-            rep = per.withColumn("total", F.sum("rows").over(w).cast("long")).withColumn(
-                "high_water", F.lit(None).cast(REPORT_SCHEMA["high_water"].dataType)
-            )
-            rep.select(*REPORT_SCHEMA.fieldNames()).repartition("batch_id").write.mode("overwrite").partitionBy(
-                "batch_id"
-            ).parquet(self.batches_dir)
-        finally:
-            self.spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        (
+            self._writer(pending.hint("rebalance", "batch_id").sortWithinPartitions("batch_id", *self.partition_by, self.key))
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.changes_dir)
+        )
+        per = changes.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.lit(0).cast("long").alias("rejects"),
+            F.countDistinct(*self.partition_by).alias("partitions"),
+            F.max("ingestion_time").alias("ingestion_time"),
+        )
+        # One row per batch: the running total is a small un-partitioned window.
+        w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+        rep = per.withColumn("total", F.sum("rows").over(w).cast("long")).withColumn(
+            "high_water", F.lit(None).cast(REPORT_SCHEMA["high_water"].dataType)
+        )
+        (
+            rep.select(*REPORT_SCHEMA.fieldNames()).repartition("batch_id").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.batches_dir)
+        )
         # A dynamic-overwrite job commits all batch folders at once; mark each one committed.
         for name in storage.list_dirs(self.spark, self.batches_dir):
             if name.startswith("batch_id="):
@@ -301,11 +319,10 @@ class KeyedTable:
         """Each partition's newest complete base version as one DataFrame, with ``through``,
         ``rev`` and the partition columns from the folder names.
 
-        The base folder is read once as a partitioned dataset. Spark's file index (listed once,
-        in parallel when large) tells which (version, partition) folders exist; for each
-        partition the newest complete version is kept with a literal predicate on the partition
-        columns, which prunes every other folder at planning time. With global scope only the
-        newest ``through`` counts: it holds the whole table.
+        The base folder is read once as a partitioned dataset and joined to the versions recorded
+        for each partition, so partitions are matched by value, whatever characters they hold. When
+        that record is small enough to broadcast, Spark prunes the folders of older versions at run
+        time. With global scope only the newest ``through`` counts: it holds the whole table.
         """
         complete = set(self.base_versions())
         if not complete:
@@ -317,28 +334,23 @@ class KeyedTable:
         self._scans = {cache_key: scan}
         return scan
 
-    def _scan_versions(self, complete: set) -> DataFrame | None:
+    def _scan_versions(self, complete: set) -> DataFrame:
         if self.scope == V.GLOBAL_SCOPE:
             top = max(t for t, _ in complete)
             complete = {v for v in complete if v[0] == top}
-        df = self.spark.read.schema(self._base_schema()).parquet(self.base_dir)
-        prefix = self.base_dir.rstrip("/").split(":", 1)[-1].lstrip("/")
-        newest: dict[tuple[str, ...], tuple[int, int]] = {}
-        for f in df.inputFiles():
-            rel = unquote(f.split(":", 1)[-1].lstrip("/"))[len(prefix):].strip("/").split("/")
-            kv = dict(seg.split("=", 1) for seg in rel[:-1] if "=" in seg)
-            try:
-                v = (int(kv["through"]), int(kv["rev"]))
-                part = tuple(kv[c] for c in self.partition_by)
-            except (KeyError, ValueError):
-                continue
-            if v in complete and (part not in newest or newest[part] < v):
-                newest[part] = v
-        if not newest:
-            return None
-        key = F.concat_ws("/", F.col("through").cast("string"), F.col("rev").cast("string"), *self.partition_by)
-        keep = sorted("/".join([str(t), str(r), *part]) for part, (t, r) in newest.items())
-        return df.where(key.isin(keep))
+        placed = self.spark.read.schema(self._placed_schema()).parquet(self.placed_dir)
+        version = F.struct("through", "rev")
+        newest = (
+            placed.where(version.isin([F.struct(F.lit(t).cast("long"), F.lit(r).cast("long")) for t, r in sorted(complete)]))
+            .groupBy(*self.partition_by)
+            .agg(F.max(version).alias("_v"))
+            .select(*[F.col(c).alias(f"_{c}") for c in self.partition_by], "_v.through", "_v.rev")
+            .withColumnsRenamed({"through": "_through", "rev": "_rev"})
+        )
+        same = (F.col("through") == F.col("_through")) & (F.col("rev") == F.col("_rev"))
+        for c in self.partition_by:
+            same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+        return self.spark.read.schema(self._base_schema()).parquet(self.base_dir).join(newest, same, "left_semi")
 
     def base_files(self) -> DataFrame:
         """The files the read-optimised view reads: partition, path and size in bytes.
@@ -393,7 +405,7 @@ class KeyedTable:
         With partition scope only the touched partitions are rewritten: the current base rows of
         those partitions (a ``left_semi`` join to the touched set, pruned per partition) are
         merged with the pending rows. The new version is marked complete only after all its
-        files are written (``_SUCCESS``), so readers never see half of it. Running it again with
+        files are written, so readers never see half of it. Running it again with
         nothing pending changes nothing.
         """
         last = self.last_compaction()
@@ -405,8 +417,11 @@ class KeyedTable:
         if self.scope == V.GLOBAL_SCOPE:
             merged = V.upsert(current, pending, self.key, self.scope, self.partition_by)
         else:
-            touched = pending.select(*self.partition_by).distinct()
-            base_touched = current.join(touched, self.partition_by, "left_semi")
+            touched = pending.select(*[F.col(c).alias(f"_{c}") for c in self.partition_by]).distinct()
+            same = F.lit(True)
+            for c in self.partition_by:
+                same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+            base_touched = current.join(touched, same, "left_semi")
             merged = V.upsert(base_touched, pending, self.key, self.scope, self.partition_by)
         self.write_base(merged, upto)
         self.write_stats()
@@ -443,8 +458,6 @@ class KeyedTable:
         batches after the last compaction are pending and never obsolete. Removing the obsolete
         folders leaves both views unchanged, since each reads only retained versions.
         """
-        from pyspark.sql import Window
-
         rows = []
         depth = "/".join(f"{c}=*" for c in self.partition_by)
         for through, rev in self.base_versions():
@@ -497,7 +510,7 @@ class KeyedTable:
 
         Each such partition's rows are written together as a new revision of its base version,
         in about bytes / ``target_bytes`` files, rounded up;
-        readers switch to the revision only once its ``_SUCCESS`` marker exists. Partitions
+        readers switch to the revision only once it is complete. Partitions
         without small files keep their files. Returns files and bytes per partition before and
         after.
         """
@@ -510,10 +523,12 @@ class KeyedTable:
         todo = per.where(F.col("small") >= 2)
         rows = self.read_optimized()
         picked = rows.join(todo.select(*self.partition_by), self.partition_by, "left_semi")
-        # Files per rewritten partition: its bytes over the target, rounded up (one row each).
+        # Files per rewritten partition: its bytes over the target, rounded up, numbered through
+        # over all partitions (one row each).
+        earlier = Window.orderBy(*self.partition_by).rowsBetween(Window.unboundedPreceding, -1)
         slots = todo.select(
             *self.partition_by, F.greatest(F.lit(1), F.ceil(F.col("bytes_before") / F.lit(target_bytes))).alias("_files")
-        )
+        ).withColumn("_first", F.coalesce(F.sum("_files").over(earlier), F.lit(0)))
         total = slots.agg(F.sum("_files")).collect()[0][0]
         if not total:
             return per.select(
@@ -523,16 +538,14 @@ class KeyedTable:
         # Each row goes to one of its partition's file slots by a hash of its key, so a hot
         # partition is written by several tasks in parallel, each producing one file of about
         # the target size.
-        slotted = picked.join(slots, self.partition_by).withColumn(
-            "_slot", F.pmod(F.xxhash64(self.key), F.col("_files"))
-        )
-        data = slotted.repartition(int(total), *self.partition_by, "_slot").sortWithinPartitions(
-            *self.partition_by, self.key
-        )
+        slot = (F.col("_first") + F.pmod(F.xxhash64(self.key), F.col("_files"))).cast("int")
+        slotted = picked.join(slots, self.partition_by).withColumn("_slot", slot)
+        data = slotted.repartitionById(int(total), "_slot").sortWithinPartitions(*self.partition_by, self.key)
         through = self.last_compaction() or 0
         rev = max([r for t, r in self.base_versions() if t == through], default=-1) + 1
         out = f"{self.base_dir}/through={through}/rev={rev}"
         self._writer(data.select(*TABLE_COLUMNS)).partitionBy(*self.partition_by).parquet(out)
+        self.record_partitions(through, rev)
         after = self.base_files().groupBy(*self.partition_by).agg(
             F.count(F.lit(1)).alias("files_after"), F.sum("bytes").alias("bytes_after")
         )

@@ -51,13 +51,9 @@ def test_running_total_and_paths(spark):
     assert api.skip_empty_batch(df.limit(0)) and not api.skip_empty_batch(df)
 
 
-def test_distributed_dense_ranks(spark):
-    old = layout.SINGLE_TASK_RANK_LIMIT
-    layout.SINGLE_TASK_RANK_LIMIT = 100
-    try:
-        df = spark.range(1000).select((F.col("id") % 350).cast("string").alias("v"))
-        got = {r["v"]: r["_r_v"] for r in layout.dense_ranks(df, ["v"]).collect()}
-    finally:
-        layout.SINGLE_TASK_RANK_LIMIT = old
-    exp = {v: i for i, v in enumerate(sorted({str(i % 350) for i in range(1000)}))}
-    assert got == exp
+def test_ranks_are_capped(spark):
+    df = spark.range(1000).select(F.when(F.col("id") > 0, (F.col("id") % 350).cast("string")).alias("v"))
+    values = sorted({str(i % 350) for i in range(1, 1000)})
+    for bits in (5, 16):
+        got = {r["v"]: r["_r_v"] for r in layout.capped_ranks(df, ["v"], bits).collect()}
+        assert got == {None: 0} | {v: min(i, 2**bits - 1) for i, v in enumerate(values, start=1)}

@@ -19,6 +19,12 @@ def test_bucket_by_key(spark, odd):
         assert by_id.setdefault(r["id"], r["bucket"]) == r["bucket"]
 
 
+def test_no_file_mixes_buckets(spark, odd, scratch):
+    layout.write_bucketed(views.snapshot_view(spark, odd).drop("partition_path"), f"{scratch}/buckets")
+    files = spark.read.parquet(f"{scratch}/buckets").select(layout.bucket_of("id").alias("b"), F.col("_metadata.file_path").alias("file"))
+    assert files.groupBy("file").agg(F.count_distinct("b").alias("n")).where("n > 1").isEmpty()
+
+
 def test_bucket_spread(spark):
     ids = spark.range(20000).select(F.concat(F.lit("user-"), F.col("id").cast("string")).alias("id"))
     counts = Counter(r["bucket"] for r in layout.bucket_by_key(ids).collect())

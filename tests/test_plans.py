@@ -38,7 +38,7 @@ def test_read_optimized_filter_prunes_to_one_partition(spark, odd):
         (F.col("country") == target["country"]) & (F.col("state") == target["state"]) & (F.col("city") == target["city"])
     )
     df.collect()
-    files = {r[0] for r in df.select(F.input_file_name()).collect()}
+    files = {r[0] for r in df.select(F.col("_metadata.file_path")).collect()}
     assert all(f"city={target['city']}/" in f for f in files)
 
 

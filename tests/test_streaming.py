@@ -170,18 +170,16 @@ def test_batch_writer_replay_is_harmless(spark, scratch):
 
 
 def test_latest_start_skips_existing_files(spark, scratch):
-    import datetime as _dt
-
     folder = _stage(spark, scratch, SEGMENTS[:2])  # files stamped in the past
-    since = _dt.datetime.now(_dt.timezone.utc)
-    stream = topic.read_message_stream(spark, folder, starting="latest", since=since)
+    stream = topic.read_message_stream(spark, folder, starting="latest", checkpoint=f"{scratch}/ck")
     q = stream.writeStream.format("parquet").option("path", f"{scratch}/out").option(
         "checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
     ingest.run_until_drained(q)
     assert spark.read.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/out").count() == 0
+    # This message arrives while the query is stopped.
     new = [(None, _rec("z", "X", "z1"), "t", 0, 99, T0, 0)]
     spark.createDataFrame(new, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-    stream = topic.read_message_stream(spark, folder, starting="latest", since=since)
+    stream = topic.read_message_stream(spark, folder, starting="latest", checkpoint=f"{scratch}/ck")
     q = stream.writeStream.format("parquet").option("path", f"{scratch}/out").option(
         "checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
     ingest.run_until_drained(q)

@@ -111,6 +111,7 @@ def test_rewrite_small_files_keeps_rows(spark, scratch):
     rows = [_row(0, i, f"k{i}", "X" if i % 2 else "Y", f"n{i}") for i in range(40)]
     # Four tasks without the writer's rebalancing: each partition gets several small files.
     t._writer(_df(spark, rows).repartition(4)).partitionBy("country", "state", "city").parquet(f"{t.base_dir}/through=0/rev=0")
+    t.record_partitions(0, 0)
     before = sorted(map(tuple, t.read_optimized().collect()))
     files_before = t.base_files().groupBy("city").count().collect()
     assert all(r["count"] > 1 for r in files_before)
@@ -160,7 +161,7 @@ def test_table_laws_over_random_batches(spark, batches):
     def norm(path):
         return "/" + path.split(":", 1)[-1].lstrip("/")
 
-    files = [r[0] for r in t.read_optimized().select(F.input_file_name()).distinct().collect()]
+    files = [r[0] for r in t.read_optimized().select(F.col("_metadata.file_path")).distinct().collect()]
     read_dirs = {norm(f.rsplit("/", 1)[0]) for f in files}
     obsolete = {norm(r["path"]) for r in t.obsolete_folders(keep=1).collect()}
     assert not (read_dirs & obsolete)
@@ -168,6 +169,35 @@ def test_table_laws_over_random_batches(spark, batches):
     assert not any(o.endswith(f"batch_id={b}") for o in obsolete for b in range(last + 1, len(batches) + 1))
 
 
+def test_unusual_partition_values_survive(spark, scratch):
+    t = KeyedTable(spark, f"{scratch}/users")
+    cities = ["", "G:J", "50%", "a/b c=d", None]
+    t.write_base(_df(spark, [_row(0, i, f"k{i}", city, "n") for i, city in enumerate(cities)]), 0)
+    stored = {r["id"]: r["city"] for r in t.read_optimized().collect()}
+    assert stored == {"k0": "unknown", "k1": "G:J", "k2": "50%", "k3": "a/b c=d", "k4": None}
+    change = _df(spark, [_row(1, 9, "new", None, "n")])
+    t.write_changes(change, 1)
+    t.write_report({"rows": 1, "rejects": 0, "partitions": 1, "total": 1, "ingestion_time": T0}, 1)
+    t.compact()
+    assert {r["id"] for r in t.read_optimized().collect()} == {"k0", "k1", "k2", "k3", "k4", "new"}
+
+
+def test_rewritten_files_stay_near_the_target(spark, scratch):
+    t = KeyedTable(spark, f"{scratch}/users")
+    rows = spark.range(60_000).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("id"), *[F.sha2(F.concat(F.lit(c), F.col("id")), 256).alias(c) for c in ("firstname", "email")],
+        F.when(F.col("id") % 3 == 0, "X").otherwise("Y").alias("city"), F.lit("S").alias("state"), F.lit("C").alias("country"),
+        *[F.lit(None).cast(TABLE_SCHEMA[c].dataType).alias(c) for c in ("lastname", "phone", "dob", "address", "zipcode", "ingestion_time", "batch_id", "seq")],
+    )
+    t._writer(rows.select(*TABLE_COLUMNS).repartition(12)).partitionBy("country", "state", "city").parquet(f"{t.base_dir}/through=0/rev=0")
+    t.record_partitions(0, 0)
+    target = 2_000_000
+    t.rewrite_small_files(target)
+    sizes = [r["bytes"] for r in t.base_files().collect()]
+    assert len(sizes) > 3 and max(sizes) < 1.3 * target
+    assert t.read_optimized().count() == 60_000
+
+
 def test_stats_are_stored_with_the_table(spark, scratch):
     t = KeyedTable(spark, f"{scratch}/users", stats_columns=["firstname", "email"])
     t.write_base(_df(spark, []), 0)

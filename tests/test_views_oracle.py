@@ -7,10 +7,10 @@ from keyflow.plans import stored, upkeep, views
 
 CASES = [
     (views.read_snapshot_view, views.SNAPSHOT_SQL),
-    (views.upsert_partition_scope, views.UPSERT_PARTITION_SCOPE_SQL),
-    (views.upsert_global_scope, views.UPSERT_GLOBAL_SCOPE_SQL),
-    (views.read_optimized_view, views.READ_OPTIMIZED_SQL),
-    (views.read_optimized_global_scope, views.READ_OPTIMIZED_GLOBAL_SQL),
+    (upkeep.upsert_partition_scope, views.UPSERT_PARTITION_SCOPE_SQL),
+    (upkeep.upsert_global_scope, views.UPSERT_GLOBAL_SCOPE_SQL),
+    (stored.read_optimized_view, views.READ_OPTIMIZED_SQL),
+    (stored.read_optimized_global_scope, views.READ_OPTIMIZED_GLOBAL_SQL),
     (views.latest_per_key, views.LATEST_PER_KEY_SQL),
     (views.count_views, views.COUNT_VIEWS_SQL),
     (views.batch_ingest_report, views.BATCH_INGEST_REPORT_SQL),
