@@ -107,6 +107,17 @@ def sanitize_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.where(F.col("n") >= 2)
 
 
+def reject_samples_per_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected text per reason and topic partition: how many messages hold it, and where.
+
+    Sorting by ``first_offset`` shows the texts in order of arrival.
+    """
+    rejects = M.rejected(_classified(spark, folder))
+    return rejects.groupBy("topic", "partition", "reason", F.col("text").alias("raw")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+    )
+
+
 def _accepted_clean(spark: SparkSession, folder: str) -> DataFrame:
     return M.clean_partitions(M.accepted(_classified(spark, folder)))
 

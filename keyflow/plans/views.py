@@ -460,3 +460,40 @@ WITH {_VERSIONS_SQL},
 per_id AS (SELECT id, count(*) AS versions FROM versions GROUP BY id)
 SELECT CAST(versions AS BIGINT) AS versions, CAST(count(*) AS BIGINT) AS ids FROM per_id GROUP BY versions
 """
+
+
+def table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row version that was current after its own batch, and the batch that replaced it.
+
+    Rows with ``batch_id`` up to b whose ``to_batch`` is NULL or above b are the snapshot after batch
+    b; those with ``batch_id`` above b are all that changed since. Each batch's versions of an identity
+    are reduced to the newest before the shuffle, so the windows see one row per identity and batch.
+    """
+    base, changes = _versions(spark, folder)
+    identity = V.identity_columns()
+    newest = V.latest_per_key(base.unionByName(changes), [*identity, "batch_id"])
+    in_order = Window.partitionBy(*identity).orderBy("batch_id")
+    version = F.struct(*VERSION_ORDER)
+    current = newest.withColumn("_newest", F.max(version).over(in_order)).where(version == F.col("_newest"))
+    return current.select(
+        *TABLE_COLUMNS,
+        F.lead("batch_id").over(in_order).alias("to_batch"),
+        F.when(F.row_number().over(in_order) == 1, "insert").otherwise("update").alias("change"),
+    )
+
+
+TABLE_HISTORY_SQL = f"""
+WITH {_VERSIONS_SQL},
+current_once AS (
+  SELECT * FROM versions v WHERE NOT EXISTS (
+    SELECT 1 FROM versions o
+    WHERE o.id = v.id AND o.country = v.country AND o.state = v.state AND o.city = v.city AND o.batch_id <= v.batch_id
+      AND (o.ingestion_time, o.batch_id, o.seq) > (v.ingestion_time, v.batch_id, v.seq))
+)
+SELECT id, firstname, lastname, email, phone, dob, address, city, state, zipcode, country, ingestion_time, batch_id, seq,
+       (SELECT min(n.batch_id) FROM current_once n WHERE n.id = c.id AND n.country = c.country AND n.state = c.state
+        AND n.city = c.city AND n.batch_id > c.batch_id) AS to_batch,
+       CASE WHEN EXISTS (SELECT 1 FROM current_once p WHERE p.id = c.id AND p.country = c.country AND p.state = c.state
+        AND p.city = c.city AND p.batch_id < c.batch_id) THEN 'update' ELSE 'insert' END AS change
+FROM current_once c
+"""

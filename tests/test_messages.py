@@ -36,6 +36,15 @@ def test_decode_message_values(spark, case):
     assert got == {p: m["text"] for p, m in msgs.items()}
 
 
+def test_reject_samples(spark, case):
+    folder, msgs = case
+    places = defaultdict(list)
+    for r in P.split_rejects(spark, folder).where("reason IS NOT NULL").collect():
+        places[r["topic"], r["partition"], r["reason"], msgs[_pos(r)]["text"]].append(r["offset"])
+    got = {(r["topic"], r["partition"], r["reason"], r["raw"]): tuple(r)[4:] for r in P.reject_samples_per_reason(spark, folder).collect()}
+    assert got == {k: (len(v), min(v), max(v)) for k, v in places.items()}
+
+
 def test_split_rejects_and_summary(spark, case):
     folder, msgs = case
     got = {_pos(r): (r["outcome"], r["reason"]) for r in P.split_rejects(spark, folder).collect()}

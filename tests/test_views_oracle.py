@@ -24,6 +24,7 @@ CASES = [
     (views.table_state_per_batch, views.TABLE_STATE_PER_BATCH_SQL),
     (upkeep.read_by_name, upkeep.READ_BY_NAME_SQL),
     (views.versions_per_key_histogram, views.VERSIONS_PER_KEY_HISTOGRAM_SQL),
+    (views.table_history, views.TABLE_HISTORY_SQL),
     (upkeep.expire_versions, upkeep.EXPIRE_VERSIONS_SQL),
 ]
 
