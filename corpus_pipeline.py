@@ -17,6 +17,8 @@ from keyflow.sources.tables import read_table
 from keyflow.storage import new_run_dir
 
 TOO_TOXIC = 0.5
+SIMILAR_PERCENT = 80
+SHINGLE_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = link_near_duplicates(docs)
+    """Keep the document with the smallest id of each group that shares most five-word sequences."""
+    groups = link_near_duplicates(docs, SIMILAR_PERCENT, SHINGLE_WORDS)
     first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
     return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi").dropDuplicates(["doc_id", "text"])
 
