@@ -42,6 +42,7 @@ NOT_TEXT_NAMES = frozenset(
     "toolbar widget".split()
 )
 TEXT_NAMES = frozenset("article content entry post story".split())
+_TEXT_TAGS = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -49,6 +50,11 @@ def _names(attributes: str) -> str:
     return " ".join(n.strip("\"'").lower() for n in _NAMES.findall(attributes)) if "=" in attributes else ""
 
 
+def _is_boilerplate(names: str) -> bool:
+    """Whether a whole name says so: a layout "with-sidebar" is no sidebar, nor is any element named as an article's."""
+    return not NOT_TEXT_NAMES.isdisjoint(names.split()) and TEXT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+
+
 def _walk(html: str) -> Iterator[tuple[str, str, str]]:
     """(what, tag or text, container) for all that isn't boilerplate; what is text, open or close."""
     skipped, depth, in_article = "", 0, 0
@@ -72,8 +78,7 @@ def _walk(html: str) -> Iterator[tuple[str, str, str]]:
             yield "close", tag, ""
             continue
         names = _names(attributes)
-        words = re.split(r"[^a-z]+", names) if names else ()
-        if tag in NOT_TEXT and not (tag == "header" and in_article > 0) or tag not in ("body", "html", "article", "main") and not NOT_TEXT_NAMES.isdisjoint(words):
+        if tag in NOT_TEXT and not (tag == "header" and in_article > 0) or tag not in _TEXT_TAGS and _is_boilerplate(names):
             if tag not in _EMPTY:
                 yield "open", tag, ""
                 skipped, depth = tag, 1

@@ -26,3 +26,9 @@ def test_articles(spark):
 @pytest.mark.parametrize("html", ["<p", "<article", "</div></div>x", "<div class=\"a>x", "<!-- x", "<script>x", "&#x110000;&", "<" * 2000, "<div>" * 5000 + "x"])
 def test_broken_markup_does_no_harm(html):
     assert isinstance(main_text(html, "article "), str)
+
+
+def test_layout_names_keep_their_text():
+    html = """<body><div class="content with-sidebar"><div class="entry-header"><h1>Title</h1></div><p>Text</p>
+    <section id="related-work"><h2 id="social-impact">Impact</h2>More</section></div><div class="sidebar">no</div></body>"""
+    assert main_text(html, None) == "Title\n\nText\n\nImpact\n\nMore"
