@@ -10,6 +10,7 @@ by name are menus, notices, adverts, comments and the like.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -44,12 +45,70 @@ NOT_TEXT_NAMES = frozenset(
 TEXT_NAMES = frozenset("article content entry post story".split())
 _TEXT_TAGS = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_CELLS = frozenset("table td th caption".split())
+_ROWS = frozenset("thead tbody tfoot".split())
+_HOLDERS = BLOCKS - frozenset("address div p li dd dt".split()) | _CELLS | {"button"}
+# Elements whose end tag may be left out: what a start tag ends, and where the search for it stops.
+_ENDS = {
+    "li": (frozenset(["li"]), _HOLDERS),
+    "dt": (frozenset(["dt", "dd"]), _HOLDERS),
+    "dd": (frozenset(["dt", "dd"]), _HOLDERS),
+    "td": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
+    "th": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    **dict.fromkeys(_ROWS, (_ROWS, frozenset(["table"]))),
+    "option": (frozenset(["option"]), frozenset(["select"])),
+}
+_PARAGRAPH = frozenset(["p"]), _CELLS | {"button"}
 
 
 def _names(attributes: str) -> str:
     return " ".join(n.strip("\"'").lower() for n in _NAMES.findall(attributes)) if "=" in attributes else ""
 
 
+def _innermost(open_: list[str], counts: Counter, tags: frozenset[str], bounds: frozenset[str]) -> int:
+    """Place of the innermost open element with one of the tags, or the number of open elements."""
+    if any(counts[t] for t in tags):
+        for at in range(len(open_) - 1, -1, -1):
+            if open_[at] in tags:
+                return at
+            if open_[at] in bounds:
+                break
+    return len(open_)
+
+
+def _elements(html: str) -> Iterator[tuple[str, str, str]]:
+    """(what, tag or text, attributes); what is text, open or close. Every opened element is closed where HTML ends it."""
+    open_, counts = [], Counter()
+    for _, slash, tag, attributes, text in _TOKEN.findall(html):
+        if text:
+            yield "text", text, ""
+            continue
+        tag = tag.lower()
+        if not tag or slash and tag in _EMPTY:
+            continue
+        if slash:
+            own = frozenset([tag])
+            bounds = frozenset(["table"]) if tag in _CELLS or tag in _ROWS or tag == "tr" else _CELLS if tag in BLOCKS else _HOLDERS
+            ends = [_innermost(open_, counts, own, bounds - own)]
+        else:
+            ends = [_innermost(open_, counts, *_ENDS[tag])] if tag in _ENDS else []
+            if tag in BLOCKS:
+                ends.append(_innermost(open_, counts, *_PARAGRAPH))
+        for _ in range(len(open_) - min(ends, default=len(open_))):
+            counts[open_[-1]] -= 1
+            yield "close", open_.pop(), ""
+        if not slash:
+            yield "open", tag, attributes
+            if tag in _EMPTY:
+                yield "close", tag, ""
+            else:
+                open_.append(tag)
+                counts[tag] += 1
+    while open_:
+        yield "close", open_.pop(), ""
+
+
 def _is_boilerplate(names: str) -> bool:
     """Whether a whole name says so: a layout "with-sidebar" is no sidebar, nor is any element named as an article's."""
     return not NOT_TEXT_NAMES.isdisjoint(names.split()) and TEXT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
@@ -57,33 +116,26 @@ def _is_boilerplate(names: str) -> bool:
 
 def _walk(html: str) -> Iterator[tuple[str, str, str]]:
     """(what, tag or text, container) for all that isn't boilerplate; what is text, open or close."""
-    skipped, depth, in_article = "", 0, 0
-    for _, slash, tag, attributes, text in _TOKEN.findall(html):
-        if text:
+    skipped, in_article = 0, 0
+    for what, value, attributes in _elements(html):
+        if what == "text":
             if not skipped:
-                yield "text", text, ""
-            continue
-        tag = tag.lower()
-        if not tag:
+                yield what, value, ""
             continue
         if skipped:
-            if tag == skipped and not attributes.endswith("/"):
-                depth += -1 if slash else 1
-                if not depth:
-                    skipped = ""
+            skipped += 1 if what == "open" else -1
+            if not skipped:
+                yield "close", value, ""
             continue
-        if tag == "article":
-            in_article += -1 if slash else 1
-        if slash:
-            yield "close", tag, ""
+        if value == "article":
+            in_article += 1 if what == "open" else -1
+        if what == "close":
+            yield what, value, ""
             continue
         names = _names(attributes)
-        if tag in NOT_TEXT and not (tag == "header" and in_article > 0) or tag not in _TEXT_TAGS and _is_boilerplate(names):
-            if tag not in _EMPTY:
-                yield "open", tag, ""
-                skipped, depth = tag, 1
-            continue
-        yield "open", tag, re.sub(r"\d+", "0", f"{tag} {names}") if tag in CONTAINERS else ""
+        yield what, value, re.sub(r"\d+", "0", f"{value} {names}") if value in CONTAINERS else ""
+        if value in NOT_TEXT and not (value == "header" and in_article > 0) or value not in _TEXT_TAGS and _is_boilerplate(names):
+            skipped = 1
 
 
 def containers(html: str) -> dict[str, tuple[int, int]]:

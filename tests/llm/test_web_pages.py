@@ -32,3 +32,18 @@ def test_layout_names_keep_their_text():
     html = """<body><div class="content with-sidebar"><div class="entry-header"><h1>Title</h1></div><p>Text</p>
     <section id="related-work"><h2 id="social-impact">Impact</h2>More</section></div><div class="sidebar">no</div></body>"""
     assert main_text(html, None) == "Title\n\nText\n\nImpact\n\nMore"
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<article><p class="notice">no<p>One.</p><p>Two.</p></article>', "One.\n\nTwo."),
+        ('<ul><li class="ad">no<li>One</ul>Two', "One\n\nTwo"),
+        ('<ul><li>One<li class="ad">no<ul><li>no</ul></ul>Two', "One\n\nTwo"),
+        ('<dl><dt class="ad">no<dd>One</dl>Two', "One\n\nTwo"),
+        ('<table><tr class="ad"><td>no<tr><td class="ad">no<td>One</table>Two', "One\n\nTwo"),
+        ('<div><p class="ad">no</div>One', "One"),
+    ],
+)
+def test_skipped_elements_end_without_end_tags(html, text):
+    assert main_text(html, None) == text
