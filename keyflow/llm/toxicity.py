@@ -2,8 +2,10 @@
 
 Severity has ordered grades. A cumulative-link model gives P(grade > k) = sigmoid(score - cut[k]),
 with one set of word weights for all grades and ascending cuts. Features are words and the
-beginnings of words, which also recognise inflected forms. The model is fitted on a bounded sample
-of labelled documents and applied to every whole text.
+beginnings of words, which also recognise inflected forms. Long texts hold more different words, so
+a text is read in overlapping windows of equal size and is as toxic as its worst one; chance finds
+don't add up over its length. The model is fitted on the worst windows of a bounded sample of
+labelled documents and applied to all windows of every text.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ GRADES = 3
 _BUCKETS = 1 << 20
 _FEATURES = 1500
 _PREFIXES = (4, 5)
+_STEP = 128
+"""Words from one window to the next; a window has twice as many."""
 
 
 @dataclass
@@ -38,29 +42,37 @@ class Severity:
         return 1 / (1 + np.exp(np.clip(self.cuts - score[:, None], -50, 50)))
 
 
-def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and bucket of every word and word beginning."""
+def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Window and bucket of every word and word beginning, and the number of windows before each text (one more entry than texts)."""
     data, offsets = textscan.flat(batch.column("text"))
     data = textscan.lower(data)
     starts, ends, offsets = textscan.word_spans(data, offsets, textscan.PLAIN_WORD)
-    text = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-    hashes, owners = [textscan.span_hashes(data, starts, ends)], [text]
+    counts = np.diff(offsets)
+    windows = np.maximum(1, -(-counts // _STEP) - 1)
+    first = np.append(0, np.cumsum(windows))
+    step = (np.arange(len(starts)) - np.repeat(offsets[:-1], counts)) // _STEP
+    begin, last = np.repeat(first[:-1], counts), np.repeat(windows - 1, counts)
+    # Each step lies in the window that begins with it and in the one before.
+    later, earlier = begin + np.minimum(step, last), begin + np.maximum(step - 1, 0)
+    hashes, owners, others = [textscan.span_hashes(data, starts, ends)], [later], [earlier]
     for n in _PREFIXES:
         long = ends - starts > n
         hashes.append(textscan.span_hashes(data, starts[long], starts[long] + n) ^ np.uint64(n))
-        owners.append(text[long])
-    return np.concatenate(owners), (np.concatenate(hashes) % np.uint64(_BUCKETS)).astype(np.int64)
+        owners.append(later[long])
+        others.append(earlier[long])
+    bucket = (np.concatenate(hashes) % np.uint64(_BUCKETS)).astype(np.int64)
+    later, earlier = np.concatenate(owners), np.concatenate(others)
+    twice = later != earlier
+    return np.concatenate([later, earlier[twice]]), np.concatenate([bucket, bucket[twice]]), first
 
 
 def _sample_features(batches):
     for batch in textscan.pieces(batches, "text"):
-        text, bucket = _features(batch)
-        pairs = np.unique(text * _BUCKETS + bucket)
-        text = pairs // _BUCKETS
-        data = (pairs % _BUCKETS).astype(np.int32).tobytes()
-        ends = np.searchsorted(text, np.arange(batch.num_rows + 1)) * 4
-        found = [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary())], names=["toxic", "buckets"])
+        window, bucket, first = _features(batch)
+        pairs = np.unique(window * _BUCKETS + bucket)
+        ends = np.searchsorted(pairs, first * _BUCKETS)
+        found = [(pairs[a:b] - w * _BUCKETS).tobytes() for a, b, w in zip(ends[:-1], ends[1:], first[:-1], strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary())], names=["toxic", "features"])
 
 
 def fit_cumulative_link(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
@@ -102,15 +114,15 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
         documents.select("doc_id", F.col("text").cast("string").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .select("toxic", "text")
-        .mapInArrow(_sample_features, "toxic int, buckets binary")
+        .mapInArrow(_sample_features, "toxic int, features binary")
         .toArrow()
     )
     toxic = np.asarray(rows.column("toxic")).astype(bool)
-    found = [np.frombuffer(b, np.int32) for b in rows.column("buckets").to_pylist()]
+    found = [np.frombuffer(b, np.int64) for b in rows.column("features").to_pylist()]  # window times _BUCKETS plus bucket
     slots, nothing = np.full(_BUCKETS, -1, np.int32), np.zeros(0, np.float32)
     counts = np.zeros((2, _BUCKETS))
-    for is_toxic, buckets in zip(toxic, found, strict=True):
-        counts[int(is_toxic), buckets] += 1
+    for is_toxic, features in zip(toxic, found, strict=True):
+        counts[int(is_toxic), np.unique(features % _BUCKETS)] += 1
     if not toxic.any():
         return Severity(slots, nothing, np.full(GRADES - 1, 50.0))
     share = (counts + 0.1) / np.array([[max(1, (~toxic).sum())], [toxic.sum()]])
@@ -119,8 +131,11 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     telling = telling[np.argsort(-counts[1, telling] * lift[telling], kind="stable")[:_FEATURES]]
     slots[telling] = np.arange(len(telling))
     x = np.zeros((len(found), len(telling)), np.float32)
-    for row, buckets in zip(x, found, strict=True):
-        row[slots[buckets][slots[buckets] >= 0]] = 1
+    for row, features in zip(x, found, strict=True):
+        slot, window = slots[features % _BUCKETS], features // _BUCKETS
+        window, slot = window[slot >= 0], slot[slot >= 0]
+        if len(slot):
+            row[slot[window == np.bincount(window, lift[telling[slot]]).argmax()]] = 1
     many = x.sum(axis=1)
     grade = np.where(toxic, 1 + (many > np.median(many[toxic])), 0)
     weights, cuts = fit_cumulative_link(x, grade, GRADES)
@@ -137,13 +152,13 @@ def score_severity(documents: DataFrame, model: Severity) -> DataFrame:
     def run(batches):
         m = shared.value
         for batch in textscan.pieces(batches, "_text"):
-            text, bucket = _features(pa.RecordBatch.from_arrays([batch.column("_text")], names=["text"]))
+            window, bucket, first = _features(pa.RecordBatch.from_arrays([batch.column("_text")], names=["text"]))
             slot = m.slots[bucket]
-            pairs = np.unique(text[slot >= 0] * max(1, len(m.weights)) + slot[slot >= 0])
-            score = np.zeros(batch.num_rows)
+            pairs = np.unique(window[slot >= 0] * max(1, len(m.weights)) + slot[slot >= 0])
+            score = np.zeros(first[-1])
             if len(pairs):
-                score += np.bincount(pairs // len(m.weights), m.weights[pairs % len(m.weights)], minlength=batch.num_rows)
-            above = m.above(score)
+                score += np.bincount(pairs // len(m.weights), m.weights[pairs % len(m.weights)], minlength=first[-1])
+            above = m.above(np.maximum.reduceat(score, first[:-1]))
             columns = [batch.column(i) for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(above.sum(axis=1)), pa.array(above[:, 0])], names=names)
 

@@ -49,3 +49,23 @@ def test_fit_recovers_ordered_grades():
     grade = (score > 0).astype(int) + (score > 1.5)
     weights, cuts = toxicity.fit_cumulative_link(x, grade, 3)
     assert np.allclose(weights, [2, -1, 0], atol=0.25) and np.allclose(cuts, [0, 1.5], atol=0.25)
+
+
+def test_long_clean_texts_stay_clean(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(7)) for _ in range(40000)]
+
+    def text(toxic):
+        found = rng.choices(words, k=rng.choice([60, 150, 600]))
+        for _ in range(toxic * len(found) // 30):
+            found.insert(rng.randrange(len(found)), rng.choice(BAD))
+        return " ".join(found)
+
+    rows = [(i, text(i % 4 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_severity(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int"))
+    clean = [text(False) for _ in range(400)]
+    long = [" ".join(clean[i : i + n]) for n in (20, 100, 400) for i in range(0, 400, n)]
+    insulted = [f"{t} {text(True)} {t}" for t in long[-3:]]
+    scored = toxicity.score_severity(spark.createDataFrame(list(enumerate(long + insulted)), "doc_id long, text string"), model).collect()
+    assert [r.toxicity >= 0.5 for r in sorted(scored, key=lambda r: r.doc_id)] == [False] * len(long) + [True] * len(insulted)
