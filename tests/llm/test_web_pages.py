@@ -47,3 +47,18 @@ def test_layout_names_keep_their_text():
 )
 def test_skipped_elements_end_without_end_tags(html, text):
     assert main_text(html, None) == text
+
+
+def test_template_of_a_site_with_neutral_names(spark):
+    # Invented pages whose class names tell nothing.
+    page = """<body><div class="c1"><ul><li>Home<li>News</ul></div><div class="css-x9"><h1>Title {0}</h1><p>Text {0}</p>
+    <div class="c7">Sign up today</div><p>End {0}</p></div><div class="c2">All rights reserved</div></body>"""
+    marked = page.replace('<div class="css-x9">', "<article><h2>Summary</h2>").replace("<div class=\"c2\">", "</article><div>")
+    rows = [(i, f"https://{s}.example/{i}", h.format(i)) for s, h in (("plain", page), ("marked", marked)) for i in range(6)]
+    got = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 12
+    for r in got:
+        own = f"Title {r.page_id}\n\nText {r.page_id}\n\nEnd {r.page_id}"
+        assert r.text == ("Summary\n\n" if "marked" in r.url else "") + own
+        assert "\n\n".join(r.text[s.start - 1 : s.start - 1 + s.length] for s in r.slots) == r.text
+        assert {s.place for s in r.slots} <= {"div css-x0", "article", "h1", "h2", "p"}
