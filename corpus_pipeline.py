@@ -45,8 +45,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
-    found = find_benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Ids may be missing or shared, but equal texts contain the same passages.
+    key = F.sha2(F.col("text").cast("string").cast("binary"), 256)
+    found = find_benchmark_overlap(docs.select(key.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    hits = found.filter("n_hit > 0").select(F.col("doc_id").alias("hit"))
+    return docs.join(hits, key == hits["hit"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

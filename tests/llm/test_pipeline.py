@@ -41,3 +41,13 @@ def test_stages_keep_clean_documents_and_act_on_the_others(spark, scratch):
     assert all(passage not in repeats[i] and texts[i][:500] in repeats[i] for i in (52, 53))
     assert 51 not in leaks and set(leaks) >= clean
     assert corpus_pipeline.STAGES[-1][1](spark, docs, scratch).select("doc_id").distinct().count() == len(leaks)
+
+
+def test_contaminated_rows_go_whatever_their_id(spark, scratch):
+    rng = random.Random(4)
+    question = sentence(rng, 20)
+    spark.createDataFrame([("q", question)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    leaked, clean = f"{sentence(rng, 9)} {question}", sentence(rng, 30)
+    docs = spark.createDataFrame([(None, leaked), (1, leaked), (1, clean), (None, clean), (2, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(1, clean), (None, clean), (2, None)]))
