@@ -12,6 +12,7 @@ import base64
 import os
 
 import numpy as np
+import sentencepiece
 import tiktoken
 
 from keyflow.llm import textscan
@@ -54,9 +55,11 @@ class TokenIds:
     def __init__(self, name: str = "byte_bpe_50k", folder: str | None = None):
         self.tokens = vocabulary(name, folder)
         self._encode = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=self.tokens, special_tokens={}).encode_ordinary
-        self._sizes = np.zeros(max(self.tokens.values()) + 1, np.int64)
+        self._cut = _chunk_starts
+        self.sizes = np.zeros(max(self.tokens.values()) + 1, np.int64)
+        """Bytes of every token, by id."""
         for token, number in self.tokens.items():
-            self._sizes[number] = len(token)
+            self.sizes[number] = len(token)
         self._forget()
 
     def _forget(self) -> None:
@@ -74,7 +77,7 @@ class TokenIds:
         joined = int(spaced.sum())
         ids = np.array(self._encode(b"".join(raw[:joined]).decode()), np.uint32)
         sizes = np.cumsum([len(r) for r in raw[:joined]], dtype=np.int64)
-        stops = np.searchsorted(np.cumsum(self._sizes[ids]), sizes) + 1 if joined else np.zeros(0, np.int64)
+        stops = np.searchsorted(np.cumsum(self.sizes[ids]), sizes) + 1 if joined else np.zeros(0, np.int64)
         single = [np.array(self._encode(r.decode()), np.uint32) for r in raw[joined:]]
         ids = np.concatenate([ids, *single])
         stops = np.concatenate([stops, (stops[-1] if joined else 0) + np.cumsum([len(x) for x in single], dtype=np.int64)])
@@ -91,7 +94,7 @@ class TokenIds:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         if len(self._codes) > _REMEMBERED:
             self._forget()
-        starts = _chunk_starts(data, offsets)
+        starts = self._cut(data, offsets)
         ends = np.append(starts[1:], len(data))
         codes, first, which = np.unique(textscan.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         place = np.searchsorted(self._codes, codes)
@@ -106,3 +109,28 @@ class TokenIds:
         ahead = np.cumsum(sizes)
         ids = self._ids[np.arange(ahead[-1]) + np.repeat(begin[which] - ahead + sizes, sizes)]
         return ids, np.append(0, ahead)[np.searchsorted(starts, offsets)]
+
+
+def _gap_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    start = np.zeros(len(data), bool)
+    start[1:] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
+    start[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(start)
+
+
+class PieceIds(TokenIds):
+    """Encodes many texts at once with a sentencepiece model whose pieces have spaces only in front.
+
+    Texts must begin with the space that the model itself would add, and must not hold the character
+    U+2581, which such models take for a space.
+    """
+
+    def __init__(self, name: str = "piece_bpe_32k", folder: str | None = None):
+        model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.model"))
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self.sizes = np.array([1 if model.is_byte(i) else len(p.replace("\u2581", " ").encode()) for i, p in enumerate(pieces)], np.int64)
+        # A word in front keeps leading spaces whole, as no piece reaches from a letter over a space.
+        lead = len(model.encode("a"))
+        self._encode = lambda text: model.encode("a" + text)[lead:]
+        self._cut = _gap_starts
+        self._forget()
