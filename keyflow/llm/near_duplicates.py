@@ -1,13 +1,13 @@
 """Group documents whose sets of word n-grams are nearly equal, without losing a link.
 
-1. Candidates. Two sets within the threshold differ in at most D elements, where D follows from
+1. Meetings. Two sets within the threshold differ in at most D elements, where D follows from
    their size band. The hash range is cut into more than D parts, so both sets agree on a whole
-   part. Only sets that share such a part are compared, which keeps common passages from
-   bringing unrelated documents together.
-2. Tiles. The candidates of one group are cut into blocks, and pairs of blocks are compared: sizes
-   first, then bitmaps whose differing bits bound the overlap from above, then the sorted hash
-   arrays themselves.
-3. Links that join groups are kept, at most one per document and tile, and components follow.
+   part. Sets that share such a part meet; meetings of the same sets are held once.
+2. Bitmaps. In tiles of a meeting only sizes and bitmaps are compared, whose differing bits bound
+   the overlap from above. A bitmap grows with its set, so a common passage doesn't bring unrelated
+   documents together, whatever their length.
+3. Arrays. The sorted hash arrays of sets that may be similar are intersected exactly, again in tiles.
+4. Links that join groups are kept, at most one per document and tile, and components follow.
 """
 
 from __future__ import annotations
@@ -103,6 +103,12 @@ def _signatures(words: int, percent: int):
     return run
 
 
+def _bitmap(grams: np.ndarray) -> bytes:
+    """Whether an odd number of n-grams falls on each bit; there are two to four bits per n-gram."""
+    bits = max(_BITMAP_WORDS * 64, 2 << int(len(grams) - 1).bit_length())
+    return np.packbits(np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
 def _sets(words: int, candidates):
     def run(batches):
         for batch in textscan.pieces(batches, "text"):
@@ -110,16 +116,45 @@ def _sets(words: int, candidates):
             wanted = tables.may_hold(candidates.value, codes)
             first = np.zeros(len(codes), bool)
             first[np.unique(codes, return_index=True)[1]] = True
-            data = grams.tobytes()
-            sets = [data[8 * a : 8 * b] if w else None for a, b, w in zip(offsets[:-1], offsets[1:], wanted & first, strict=True)]
+            sets = [grams[a:b] if w else None for a, b, w in zip(offsets[:-1], offsets[1:], wanted & first, strict=True)]
+            columns = [pa.array([None if s is None else make(s) for s in sets], pa.binary()) for make in (_bitmap, np.ndarray.tobytes)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(tables.signed(codes)), pa.array(sets, pa.binary())],
-                names=["doc_id", "n_shingles", "code", "hashes"],
+                [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(tables.signed(codes)), *columns],
+                names=["doc_id", "n_shingles", "code", "bitmap", "hashes"],
             )
 
     return run
 
 
+def _may_link(percent: int):
+    """Join the sets of a tile whose bitmaps leave room for a link, each to the first one of its group."""
+
+    def run(tile: pa.Table) -> pa.Table:
+        codes, sizes = np.asarray(tile.column("code")), np.asarray(tile.column("n_shingles"))
+        maps = [np.frombuffer(b, np.uint64) for b in tile.column("bitmap").to_pylist()]
+        narrow = min(map(len, maps))
+        maps = np.stack([np.bitwise_xor.reduce(m.reshape(-1, narrow)) for m in maps])
+        left, a, b = np.arange(len(codes)), [], []
+        while len(left) > 1:
+            root, left = left[0], left[1:]
+            waiting = [root]
+            while waiting and len(left):
+                i = waiting.pop()
+                differing = np.bitwise_count(maps[left] ^ maps[i]).sum(axis=1, dtype=np.int64)
+                differing = np.maximum(differing, np.abs(sizes[left] - sizes[i]))
+                both = sizes[left] + sizes[i]
+                overlap = (both - differing) // 2
+                near = 100 * overlap >= percent * (both - overlap)
+                waiting += left[near].tolist()
+                a.append(codes[left[near]])
+                b.append(np.full(len(a[-1]), codes[root]))
+                left = left[~near]
+        none = [np.zeros(0, np.int64)]
+        return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
+
+    return run
+
+
 def _compare(percent: int):
     def run(tile: pa.Table) -> pa.Table:
         codes = np.asarray(tile.column("code"))
@@ -156,6 +191,17 @@ def _compare(percent: int):
     return run
 
 
+def _in_tiles(sets: DataFrame, group: str):
+    """Cut each group of `size` sets into blocks, and give every pair of blocks a tile of its own."""
+    blocks = F.ceil(F.col("size") / BLOCK)
+    sets = sets.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("code"), "blocks"))
+    pairs = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda other: F.struct(F.least(other, "block").alias("x"), F.greatest(other, "block").alias("y")),
+    )
+    return sets.withColumn("tile", F.explode(pairs)).drop("size", "blocks", "block").groupBy(group, "tile")
+
+
 def link_near_duplicates(documents: DataFrame, percent: int = PERCENT, words: int = SHINGLE) -> DataFrame:
     """Group documents that links reach from one another; a link is a Jaccard similarity of `percent` or more.
 
@@ -169,26 +215,25 @@ def link_near_duplicates(documents: DataFrame, percent: int = PERCENT, words: in
     spark = documents.sparkSession
 
     signatures = texts.mapInArrow(_signatures(words, percent), "signature bigint, code bigint")
-    meeting = signatures.withColumn("b", F.min("code").over(Window.partitionBy("signature"))).select(F.col("code").alias("a"), "b")
-    candidates = components(meeting)
-    candidates = tables.cut_lineage(candidates.withColumnRenamed("node", "code"))
-    bitmap = spark.sparkContext.broadcast(tables.membership_filter(candidates, "code"))
+    same = Window.partitionBy("signature")
+    meeting = signatures.withColumn("low", F.min("code").over(same)).withColumn("high", F.max("code").over(same))
+    meeting = meeting.filter("low < high").select("signature", "code").distinct()
+    # Similar sets share many parts; one meeting of the same sets is enough.
+    meeting = meeting.withColumn("size", F.count("*").over(same)).withColumn("sets", F.bit_xor(F.xxhash64("code")).over(same))
+    meeting = tables.cut_lineage(meeting)
+    once = meeting.groupBy("size", "sets").agg(F.min("signature").alias("signature")).select("signature")
+    meeting = tables.cut_lineage(meeting.join(once, "signature").select(F.col("signature").alias("meeting"), "code", "size"))
+
+    bitmap = spark.sparkContext.broadcast(tables.membership_filter(meeting, "code"))
     scanned = tables.cut_lineage(
-        texts.mapInArrow(_sets(words, bitmap), f"doc_id {id_type}, n_shingles bigint, code bigint, hashes binary")
-    )
-
-    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("code"), "blocks")
-    tiles = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(F.least(other, block).alias("x"), F.greatest(other, block).alias("y")))
-    links = (
-        scanned.filter("hashes is not null")
-        .select("code", "hashes")
-        .dropDuplicates(["code"])
-        .join(candidates.join(blocks, "component"), "code")
-        .select("component", F.explode(tiles).alias("tile"), "code", "hashes")
-        .groupBy("component", "tile")
-        .applyInArrow(_compare(percent), "a bigint, b bigint")
+        texts.mapInArrow(_sets(words, bitmap), f"doc_id {id_type}, n_shingles bigint, code bigint, bitmap binary, hashes binary")
     )
+    maps = scanned.filter("bitmap is not null").select("code", "n_shingles", "bitmap").dropDuplicates(["code"])
+    possible = _in_tiles(meeting.join(maps, "code"), "meeting").applyInArrow(_may_link(percent), "a bigint, b bigint")
+    groups = tables.cut_lineage(components(possible).withColumnRenamed("node", "code"))
+    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
+    arrays = scanned.filter("hashes is not null").select("code", "hashes").dropDuplicates(["code"])
+    links = _in_tiles(arrays.join(sized, "code"), "component").applyInArrow(_compare(percent), "a bigint, b bigint")
     groups = components(links).withColumnRenamed("node", "code")
     labelled = scanned.select("doc_id", "n_shingles", "code").join(groups, "code", "left").withColumn("component", F.coalesce("component", "code"))
     smallest = labelled.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
