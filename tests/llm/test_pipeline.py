@@ -51,3 +51,27 @@ def test_contaminated_rows_go_whatever_their_id(spark, scratch):
     docs = spark.createDataFrame([(None, leaked), (1, leaked), (1, clean), (None, clean), (2, None)], "doc_id long, text string")
     kept = corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()
     assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(1, clean), (None, clean), (2, None)]))
+
+
+def test_one_row_stays_of_each_group_whatever_its_ids(spark, scratch):
+    rng = random.Random(5)
+    text, other, nameless = sentence(rng, 80), sentence(rng, 50), sentence(rng, 60)
+    near = text.replace(f" {text.split()[40]} ", " changed ", 1)
+    rows = [(7, near), (3, text), (3, text), (None, text), (None, near), (None, nameless), (None, nameless), (8, other), (1, None), (2, ""), (2, "")]
+    docs = spark.createDataFrame([(d, t, 0, 1) for d, t in rows], "doc_id long, text string, code int, component int")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, scratch).collect()]
+    assert sorted(map(repr, kept)) == sorted(map(repr, [(3, text), (None, nameless), (8, other), (1, None), (2, "")]))
+
+
+def test_columns_named_like_new_ones_stay(spark, scratch):
+    rng = random.Random(6)
+    names = ["whole", "partial", "_key", "_text", "kept", "n_bytes", "toxicity", "grade", "severity"]
+    spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([("q", sentence(rng, 20))], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(i, sentence(rng, 40), *range(len(names))) for i in (1, 3)] + [(2, "awful idiot " * 9, *range(len(names)))]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string", *(f"{n} int" for n in names)]))
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns
+        assert all(tuple(r)[2:] == tuple(range(len(names))) for r in kept.collect())
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch).columns == docs.columns
