@@ -12,6 +12,7 @@ from keyflow.llm.decontamination import find_benchmark_overlap
 from keyflow.llm.near_duplicates import link_near_duplicates
 from keyflow.llm.packing import pack_documents
 from keyflow.llm.repeats import remove_repeats
+from keyflow.llm.tables import cut_lineage
 from keyflow.llm.toxicity import fit_severity, score_severity
 from keyflow.sources.tables import read_table
 from keyflow.storage import new_run_dir
@@ -21,35 +22,60 @@ SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 5
 
 
+def _bundled(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, and all but the text in one more, where no new column can clash with them."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("rest"))
+
+
+def _unbundled(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in columns))
+
+
+def _text_key():
+    """Ids may be missing or shared, so rows are told apart by their text; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
-    scored = score_severity(docs, fit_severity(docs, read_table(spark, sf_dir, "labels")))
-    return scored.filter(F.col("toxicity") < TOO_TOXIC).select(docs.columns)
+    scored = score_severity(_bundled(docs), fit_severity(docs, read_table(spark, sf_dir, "labels")))
+    return _unbundled(scored.filter(F.col("toxicity") < TOO_TOXIC), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares most five-word sequences."""
-    groups = link_near_duplicates(docs, SIMILAR_PERCENT, SHINGLE_WORDS)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep the document with the smallest id of each group that shares most five-word sequences.
+
+    A document without an id is kept only if its whole group has none. Texts without words are no
+    copies of each other; of equal rows among them one stays.
+    """
+    keys = docs.select(_text_key().alias("key"), F.col("doc_id").alias("id"), "text")
+    groups = link_near_duplicates(keys.select(F.col("key").alias("doc_id"), "text"), SIMILAR_PERCENT, SHINGLE_WORDS)
+    groups = groups.select(F.col("doc_id").alias("of"), "component_id", "n_shingles").distinct()
+    times = keys.groupBy("key", "id").agg(F.count("*").alias("times")).join(groups, F.col("key") == F.col("of"))
+    alone = F.when(F.col("n_shingles") == 0, F.col("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "key", "times")).alias("first")
+    kept = cut_lineage(times.groupBy("component_id", alone.alias("alone")).agg(first).select("first.key", "first.id", "first.times"))
+
+    def rows(chosen: DataFrame) -> DataFrame:
+        return docs.join(chosen, (_text_key() == chosen["key"]) & docs["doc_id"].eqNullSafe(chosen["id"]), "left_semi")
+
+    return rows(kept.filter("times = 1")).union(rows(kept.filter("times > 1")).dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long strings that occur more than once; documents made of nothing else go."""
-    cut = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
-    cut = cut.filter("n_removed = 0 or trim(text) <> ''")
+    cut = remove_repeats(_bundled(docs), whole_characters=True).withColumn("text", F.col("kept").cast("string"))
+    cut = _unbundled(cut.filter("n_removed = 0 or trim(text) <> ''"), docs.columns)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    return cut
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
-    # Ids may be missing or shared, but equal texts contain the same passages.
-    key = F.sha2(F.col("text").cast("string").cast("binary"), 256)
-    found = find_benchmark_overlap(docs.select(key.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    found = find_benchmark_overlap(docs.select(_text_key().alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
     hits = found.filter("n_hit > 0").select(F.col("doc_id").alias("hit"))
-    return docs.join(hits, key == hits["hit"], "left_anti")
+    return docs.join(hits, _text_key() == hits["hit"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
