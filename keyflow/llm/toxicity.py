@@ -66,13 +66,39 @@ def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.concatenate([later, earlier[twice]]), np.concatenate([bucket, bucket[twice]]), first
 
 
-def _sample_features(batches):
+def _document_counts(batches):
+    """In how many toxic and other documents each bucket occurs; bucket -1 counts the documents."""
     for batch in textscan.pieces(batches, "text"):
         window, bucket, first = _features(batch)
-        pairs = np.unique(window * _BUCKETS + bucket)
-        ends = np.searchsorted(pairs, first * _BUCKETS)
-        found = [(pairs[a:b] - w * _BUCKETS).tobytes() for a, b, w in zip(ends[:-1], ends[1:], first[:-1], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.binary())], names=["toxic", "features"])
+        text = np.searchsorted(first, window, side="right") - 1
+        pairs = np.unique(text * _BUCKETS + bucket)
+        toxic = np.asarray(batch.column("toxic")).astype(np.int64)
+        found = np.concatenate([toxic * (_BUCKETS + 1), toxic[pairs // _BUCKETS] * (_BUCKETS + 1) + pairs % _BUCKETS + 1])
+        found, times = np.unique(found, return_counts=True)
+        is_toxic = found > _BUCKETS
+        columns = [found % (_BUCKETS + 1) - 1, np.where(is_toxic, 0, times), np.where(is_toxic, times, 0)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["bucket", "clean", "toxic"])
+
+
+def _telling_features(slots, lifts):
+    """One bit per telling feature, for the window of each text that holds the most telling ones."""
+
+    def run(batches):
+        slot_of, lift = slots.value, lifts
+        for batch in textscan.pieces(batches, "text"):
+            window, bucket, first = _features(batch)
+            slot = slot_of[bucket]
+            pairs = np.unique(window[slot >= 0] * len(lift) + slot[slot >= 0])
+            ends = np.searchsorted(pairs, first * len(lift))
+            rows = np.zeros((batch.num_rows, len(lift)), np.uint8)
+            for row, a, b in zip(rows, ends[:-1], ends[1:], strict=True):
+                if a < b:
+                    at, slot = pairs[a:b] // len(lift) - pairs[a] // len(lift), pairs[a:b] % len(lift)
+                    row[slot[at == np.bincount(at, lift[slot]).argmax()]] = 1
+            bits = [r.tobytes() for r in np.packbits(rows, axis=1)]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(bits, pa.binary())], names=["toxic", "bits"])
+
+    return run
 
 
 def fit_cumulative_link(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
@@ -110,32 +136,24 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("doc_id is not null and toxic in (0, 1)")
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = known.filter("toxic = 1").orderBy(*order).limit(sample).union(known.filter("toxic = 0").orderBy(*order).limit(sample))
-    rows = (
-        documents.select("doc_id", F.col("text").cast("string").alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .select("toxic", "text")
-        .mapInArrow(_sample_features, "toxic int, features binary")
-        .toArrow()
-    )
+    examples = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    counts = examples.mapInArrow(_document_counts, "bucket bigint, clean bigint, toxic bigint").groupBy("bucket")
+    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter("bucket < 0 or toxic >= 3").toArrow().sort_by("bucket")
+    bucket, clean, toxic = (np.asarray(counts.column(c)) for c in ("bucket", "clean", "toxic"))
+    slots = np.full(_BUCKETS, -1, np.int32)
+    if not len(bucket) or not toxic[0]:
+        return Severity(slots, np.zeros(0, np.float32), np.full(GRADES - 1, 50.0))
+    lift = np.log((toxic + 0.1) / toxic[0]) - np.log((clean + 0.1) / max(1, clean[0]))
+    telling = np.flatnonzero((bucket >= 0) & (lift > np.log(5)))
+    telling = telling[np.argsort(-toxic[telling] * lift[telling], kind="stable")[:_FEATURES]]
+    slots[bucket[telling]] = np.arange(len(telling))
+    if not len(telling):
+        return Severity(slots, np.zeros(0, np.float32), np.full(GRADES - 1, 50.0))
+    shared = documents.sparkSession.sparkContext.broadcast(slots)
+    rows = examples.mapInArrow(_telling_features(shared, lift[telling]), "toxic int, bits binary").toArrow().sort_by([("toxic", "ascending"), ("bits", "ascending")])
     toxic = np.asarray(rows.column("toxic")).astype(bool)
-    found = [np.frombuffer(b, np.int64) for b in rows.column("features").to_pylist()]  # window times _BUCKETS plus bucket
-    slots, nothing = np.full(_BUCKETS, -1, np.int32), np.zeros(0, np.float32)
-    counts = np.zeros((2, _BUCKETS))
-    for is_toxic, features in zip(toxic, found, strict=True):
-        counts[int(is_toxic), np.unique(features % _BUCKETS)] += 1
-    if not toxic.any():
-        return Severity(slots, nothing, np.full(GRADES - 1, 50.0))
-    share = (counts + 0.1) / np.array([[max(1, (~toxic).sum())], [toxic.sum()]])
-    lift = np.log(share[1] / share[0])
-    telling = np.flatnonzero((counts[1] >= 3) & (lift > np.log(5)))
-    telling = telling[np.argsort(-counts[1, telling] * lift[telling], kind="stable")[:_FEATURES]]
-    slots[telling] = np.arange(len(telling))
-    x = np.zeros((len(found), len(telling)), np.float32)
-    for row, features in zip(x, found, strict=True):
-        slot, window = slots[features % _BUCKETS], features // _BUCKETS
-        window, slot = window[slot >= 0], slot[slot >= 0]
-        if len(slot):
-            row[slot[window == np.bincount(window, lift[telling[slot]]).argmax()]] = 1
+    bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint8).reshape(len(toxic), -1)
+    x = np.unpackbits(bits, axis=1, count=len(telling)).astype(np.float32)
     many = x.sum(axis=1)
     grade = np.where(toxic, 1 + (many > np.median(many[toxic])), 0)
     weights, cuts = fit_cumulative_link(x, grade, GRADES)
