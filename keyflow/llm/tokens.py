@@ -52,10 +52,10 @@ def _chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class TokenIds:
     """Encodes many texts at once. Special tokens' names count as ordinary text."""
 
-    def __init__(self, name: str = "byte_bpe_50k", folder: str | None = None):
+    def __init__(self, name: str = "byte_bpe_50k", folder: str | None = None, remembered: int = _REMEMBERED):
         self.tokens = vocabulary(name, folder)
         self._encode = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=self.tokens, special_tokens={}).encode_ordinary
-        self._cut = _chunk_starts
+        self._cut, self._most = _chunk_starts, remembered
         self.sizes = np.zeros(max(self.tokens.values()) + 1, np.int64)
         """Bytes of every token, by id."""
         for token, number in self.tokens.items():
@@ -92,7 +92,7 @@ class TokenIds:
         """Ids of all texts end to end and the offsets of the texts in them; data as from textscan.flat."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        if len(self._codes) > _REMEMBERED:
+        if len(self._codes) > self._most:
             self._forget()
         starts = self._cut(data, offsets)
         ends = np.append(starts[1:], len(data))
@@ -125,12 +125,12 @@ class PieceIds(TokenIds):
     U+2581, which such models take for a space.
     """
 
-    def __init__(self, name: str = "piece_bpe_32k", folder: str | None = None):
+    def __init__(self, name: str = "piece_bpe_32k", folder: str | None = None, remembered: int = _REMEMBERED):
         model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.model"))
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         self.sizes = np.array([1 if model.is_byte(i) else len(p.replace("\u2581", " ").encode()) for i, p in enumerate(pieces)], np.int64)
         # A word in front keeps leading spaces whole, as no piece reaches from a letter over a space.
         lead = len(model.encode("a"))
         self._encode = lambda text: model.encode("a" + text)[lead:]
-        self._cut = _gap_starts
+        self._cut, self._most = _gap_starts, remembered
         self._forget()
