@@ -170,6 +170,21 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     return _ro(table).limit(n).select(*TABLE_COLUMNS, "partition_path")
 
 
+def register_shared_tables(spark: SparkSession, folder: str, database: str = "default") -> DataFrame:
+    """Register the table's views in the shared catalog and count, as another session that has
+    registered nothing, the rows of each name by partition.
+
+    The views are SQL text over the table's folders, so later batches show in every session.
+    """
+    stored_table(spark, folder).publish_views(database=database)
+    other = spark.newSession()
+    counts = [
+        other.table(f"{database}.{name}").groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("rows")).select(F.lit(name).alias("name"), *PARTITION_COLUMNS, "rows")
+        for name in ("users", "users_rt", "users_ro")
+    ]
+    return counts[0].unionAll(counts[1]).unionAll(counts[2])
+
+
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register ``users``, ``users_rt`` and ``users_ro`` and count a full scan of each."""
     table = stored_table(spark, folder)

@@ -48,6 +48,24 @@ def compact_table(spark: SparkSession, folder: str) -> DataFrame:
     return table.read_optimized().select(*TABLE_COLUMNS)
 
 
+def bucketed_compaction(spark: SparkSession, folder: str, buckets: int = layout.DEFAULT_BUCKETS) -> DataFrame:
+    """Fold all change batches into a base that is stored by partition and key bucket.
+
+    Only buckets with changes are rewritten. Returns the new base with each row's bucket and the
+    version of that bucket within its partition: the newest batch that changed it, or 0.
+    """
+    table = KeyedTable(spark, storage.new_run_dir(spark, "buckets"), buckets=buckets)
+    changes = tables.distinct_changes(spark, folder)
+    table.import_history(tables.user_base(spark, folder), changes)
+    table.compact()
+    bucket = layout.bucket_of("id", buckets).alias("bucket")
+    newest = changes.groupBy(*PARTITION_COLUMNS, bucket).agg(F.max("batch_id").alias("base_version"))
+    rows = table.read_optimized().select(*TABLE_COLUMNS, bucket)
+    return rows.join(newest, [*PARTITION_COLUMNS, "bucket"], "left").select(
+        *TABLE_COLUMNS, "bucket", F.coalesce("base_version", F.lit(0)).alias("base_version")
+    )
+
+
 def _upserted(spark: SparkSession, folder: str, scope: str) -> DataFrame:
     table = KeyedTable(spark, storage.new_run_dir(spark, "upsert"), scope=scope, compact_every=COMPACT_EVERY)
     table.import_history(tables.user_base(spark, folder), tables.distinct_changes(spark, folder))

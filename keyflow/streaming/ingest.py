@@ -10,7 +10,7 @@ micro-batch then goes through :class:`BatchWriter` inside ``foreachBatch``:
 2. split accepted rows from rejects (``malformed``, ``missing_key``);
 3. pre-combine accepted rows per identity (the greater offset wins, also over rows that earlier
    batches stored) and write them as the batch's change folder; write the rejects; write the report row, which commits the batch;
-4. compact after every second committed batch and refresh the SQL views.
+4. compact after every second committed batch.
 
 Every write replaces only the batch's own folders, and a batch whose report already exists is
 skipped, so replays after a crash are harmless (at-least-once delivery, exactly-once effects).
@@ -57,6 +57,7 @@ class BatchWriter:
         self.table = table
         self.batch_offset = batch_offset
         self.refresh_views = refresh_views
+        self.published = False
         # Optional callback(step, batch_id) after each write step, for monitoring and fault tests.
         self.after_step = after_step
 
@@ -94,6 +95,8 @@ class BatchWriter:
         total, the last ingestion time, and the cumulative greatest ingested offset per topic
         partition (one entry per topic partition)."""
         rep = self.table.latest_report(before=batch_id) or {}
+        if not rep:  # a table that has a base but no batches yet
+            rep = self.table.read_optimized().agg(F.max("ingestion_time").alias("ingestion_time")).collect()[0].asDict()
         marks = [(h["topic"], h["partition"], h["offset"]) for h in rep.get("high_water") or []]
         hw = self.table.spark.createDataFrame(marks, "topic string, partition int, hw long")
         return {
@@ -169,8 +172,9 @@ class BatchWriter:
         if (batches_before + 1) % t.compact_every == 0:
             t.compact()
         self._step("compaction", batch_id)
-        if self.refresh_views:
-            t.publish_views()
+        if self.refresh_views and not self.published:
+            t.publish_views()  # later batches show without registering again
+            self.published = True
 
 
 def _has_progress(spark: SparkSession, checkpoint: str) -> bool:

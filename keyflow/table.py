@@ -2,9 +2,10 @@
 
 Layout under ``root``::
 
-    base/through=N/rev=R/country=…/state=…/city=…/   rows compacted up to batch N (touched partitions);
-                                                      a file rewrite adds revision R + 1
-    placed/through=N/rev=R/                     the partitions that this base version holds
+    base/through=N/rev=R/country=…/state=…/city=…/piece=…/
+                                                rows compacted up to batch N; a file rewrite adds
+                                                revision R + 1
+    placed/through=N/rev=R/                     the pieces that this base version holds
     changes/batch_id=N/                         accepted rows of batch N, pre-combined, sorted by partition
     rejects/batch_id=N/                         rejected inputs of batch N with raw text and reason
     batches/batch_id=N/                         one report row per batch: the batch's commit record
@@ -13,9 +14,12 @@ Layout under ``root``::
   its own output and nothing else.
 * A batch is committed when its report row exists; readers ignore change rows of uncommitted
   batches. A base version is complete when its partitions are recorded under ``placed/``.
-* The read-optimised view reads, for each partition, its newest complete base version, with no
-  merge. The snapshot merges it with the committed batches after the last compaction.
-* Compaction writes a new base version holding only the partitions touched since the last one
+* A piece is one hash bucket of the key within one partition, in one version. Its folder name is
+  unique to it, so one filter on that name selects exactly the current folders. Without buckets, a
+  piece is a whole partition.
+* The read-optimised view reads the newest complete version of each bucket, with no merge. The
+  snapshot merges it with the committed batches after the last compaction.
+* Compaction writes a new base version holding only the buckets touched since the last one
   (with global scope, the whole table, since a moved key empties a partition).
 
 Every row keeps ``ingestion_time``, ``batch_id`` and ``seq``, so merging twice is harmless.
@@ -26,13 +30,14 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow import storage
 from keyflow.functions.text import partition_path
 from keyflow.operators import versions as V
+from keyflow.operators.layout import bucket_of
 from keyflow.schema import PARTITION_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA, UNKNOWN
 
 REPORT_SCHEMA = T.StructType(
@@ -60,7 +65,7 @@ REPORT_SCHEMA = T.StructType(
 )
 
 # Version of the on-disk layout below; tables cached by input fingerprint are keyed on it too.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 _THROUGH = re.compile(r"through=(\d+)$")
 _REV = re.compile(r"rev=(\d+)$")
@@ -81,6 +86,9 @@ class KeyedTable:
     partition_by: list[str] = field(default_factory=lambda: list(PARTITION_COLUMNS))
     scope: str = V.PARTITION_SCOPE
     compact_every: int = 2
+    # Hash buckets of the key within each partition: more of them mean more files, but compaction
+    # rewrites only the buckets with changes.
+    buckets: int = 1
     bloom_columns: list[str] = field(default_factory=lambda: ["id"])
     # Columns whose per-file statistics are stored with the table after each base write
     # (none by default: the Parquet footers already hold per-row-group statistics).
@@ -88,6 +96,8 @@ class KeyedTable:
     # Base scans by the set of complete versions they were built from: a complete version's
     # files never change, so a scan stays valid until a version is added.
     _scans: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+    # Versions and batches that this object wrote, the only ones it may delete.
+    _written: set = field(default_factory=set, init=False, repr=False, compare=False)
 
     # ----- paths and schemas -------------------------------------------------------------
 
@@ -97,7 +107,7 @@ class KeyedTable:
 
     @property
     def placed_dir(self) -> str:
-        """Which partitions each base version holds, one row each."""
+        """Which pieces each base version holds, one row each."""
         return f"{self.root}/placed"
 
     @property
@@ -123,12 +133,17 @@ class KeyedTable:
     def _base_schema(self) -> T.StructType:
         fields = [f for f in TABLE_SCHEMA.fields if f.name not in self.partition_by]
         fields += [T.StructField("through", T.LongType(), True), T.StructField("rev", T.LongType(), True)]
-        fields += [T.StructField(c, T.StringType(), True) for c in self.partition_by]
+        fields += [T.StructField(c, T.StringType(), True) for c in [*self.partition_by, "piece"]]
         return T.StructType(fields)
 
     def _placed_schema(self) -> T.StructType:
-        fields = [T.StructField(c, T.StringType(), True) for c in self.partition_by]
-        return T.StructType(fields + [T.StructField("through", T.LongType(), True), T.StructField("rev", T.LongType(), True)])
+        fields = [T.StructField(c, T.StringType(), True) for c in [*self.partition_by, "piece"]]
+        return T.StructType([*fields, T.StructField("bucket", T.IntegerType(), True), T.StructField("through", T.LongType(), True), T.StructField("rev", T.LongType(), True)])
+
+    def _piece(self, through: int, rev: int) -> Column:
+        """Folder name of a row's piece; it ends in the bucket."""
+        place = F.hex(F.xxhash64(*self.partition_by))
+        return F.concat_ws("-", F.lit(f"v{through}"), F.lit(f"r{rev}"), place, bucket_of(self.key, self.buckets))
 
     def _changes_schema(self) -> T.StructType:
         # batch_id is not stored in the files; it comes from the batch folder name.
@@ -214,34 +229,37 @@ class KeyedTable:
         return rows.select(*TABLE_COLUMNS).withColumns(filled)
 
     def write_base(self, rows: DataFrame, through: int, rev: int = 0, max_records_per_file: int | None = None) -> None:
-        """Write base version ``through``, one folder per partition, and mark it complete.
+        """Write base version ``through``, one folder per partition and bucket, and mark it complete.
 
         ``rebalance`` lets adaptive execution split a hot partition over several tasks and
         coalesce small ones, so one city holding a large share of all rows never lands in one
         task; rows are sorted by partition and key for tight per-file statistics.
         """
         out = f"{self.base_dir}/through={through}/rev={rev}"
-        data = self._named_partitions(rows).hint("rebalance", *self.partition_by)
-        data = data.sortWithinPartitions(*self.partition_by, self.key)
-        w = self._writer(data).partitionBy(*self.partition_by)
+        data = self._named_partitions(rows).withColumn("piece", self._piece(through, rev))
+        data = data.hint("rebalance", *self.partition_by, "piece").sortWithinPartitions(*self.partition_by, "piece", self.key)
+        w = self._writer(data).partitionBy(*self.partition_by, "piece")
         if max_records_per_file:
             w = w.option("maxRecordsPerFile", str(max_records_per_file))
         w.parquet(out)
         self.record_partitions(through, rev)
 
     def record_partitions(self, through: int, rev: int) -> None:
-        """Record which partitions a written base version holds; from then on readers use it.
+        """Record which pieces a written base version holds; from then on readers use it.
 
         Reads only the folder names and row counts of the version's files.
         """
+        self._written.add(("base", through, rev))
         version = f"through={through}/rev={rev}"
         rows = self.spark.read.schema(self._base_schema()).option("basePath", self.base_dir).parquet(f"{self.base_dir}/{version}")
-        rows.select(*self.partition_by).distinct().write.mode("overwrite").parquet(f"{self.placed_dir}/{version}")
+        bucket = F.substring_index("piece", "-", -1).cast("int").alias("bucket")
+        rows.select(*self.partition_by, "piece", bucket).distinct().write.mode("overwrite").parquet(f"{self.placed_dir}/{version}")
 
     def write_changes(self, rows: DataFrame, batch_id: int) -> None:
         """Write a batch's accepted rows, pre-combined, sorted by partition so that filters on
         partition columns skip row groups."""
         out = f"{self.changes_dir}/batch_id={batch_id}"
+        self._written.add(("changes", batch_id))
         data = self._named_partitions(rows).drop("batch_id")
         data = data.sortWithinPartitions(*self.partition_by, self.key)
         self._writer(data).parquet(out)
@@ -293,6 +311,7 @@ class KeyedTable:
             .partitionBy("batch_id")
             .parquet(self.changes_dir)
         )
+        newest = base.agg(F.max("ingestion_time").alias("newest")).collect()[0]["newest"]
         per = changes.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("rows"),
             F.lit(0).cast("long").alias("rejects"),
@@ -301,7 +320,10 @@ class KeyedTable:
         )
         # One row per batch: the running total is a small un-partitioned window.
         w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-        rep = per.withColumn("total", F.sum("rows").over(w).cast("long")).withColumn(
+        # New versions are stamped later than everything stored, so each report holds the latest time
+        # of the base and all batches up to its own.
+        latest = F.greatest(F.max("ingestion_time").over(w), F.lit(newest).cast("timestamp"))
+        rep = per.withColumns({"total": F.sum("rows").over(w).cast("long"), "ingestion_time": latest}).withColumn(
             "high_water", F.lit(None).cast(REPORT_SCHEMA["high_water"].dataType)
         )
         (
@@ -316,13 +338,12 @@ class KeyedTable:
     # ----- reads -------------------------------------------------------------------------
 
     def _base_scan(self) -> DataFrame | None:
-        """Each partition's newest complete base version as one DataFrame, with ``through``,
-        ``rev`` and the partition columns from the folder names.
+        """The newest complete version of each partition and bucket as one DataFrame, with
+        ``through``, ``rev``, ``piece`` and the partition columns from the folder names.
 
-        The base folder is read once as a partitioned dataset and joined to the versions recorded
-        for each partition, so partitions are matched by value, whatever characters they hold. When
-        that record is small enough to broadcast, Spark prunes the folders of older versions at run
-        time. With global scope only the newest ``through`` counts: it holds the whole table.
+        The base folder is read once as a partitioned dataset and joined to the names of the current
+        pieces. When those are few enough to broadcast, Spark opens only their folders. With global
+        scope only the newest ``through`` counts: it holds the whole table.
         """
         complete = set(self.base_versions())
         if not complete:
@@ -338,19 +359,15 @@ class KeyedTable:
         if self.scope == V.GLOBAL_SCOPE:
             top = max(t for t, _ in complete)
             complete = {v for v in complete if v[0] == top}
+        newest = self._placed(complete).groupBy(*self.partition_by, "bucket").agg(F.max_by("piece", F.struct("through", "rev")).alias("piece"))
+        newest = newest.select(F.col("piece").alias("_piece"))
+        return self.spark.read.schema(self._base_schema()).parquet(self.base_dir).join(newest, F.col("piece") == F.col("_piece"), "left_semi")
+
+    def _placed(self, complete) -> DataFrame:
+        """The pieces of the given versions."""
         placed = self.spark.read.schema(self._placed_schema()).parquet(self.placed_dir)
-        version = F.struct("through", "rev")
-        newest = (
-            placed.where(version.isin([F.struct(F.lit(t).cast("long"), F.lit(r).cast("long")) for t, r in sorted(complete)]))
-            .groupBy(*self.partition_by)
-            .agg(F.max(version).alias("_v"))
-            .select(*[F.col(c).alias(f"_{c}") for c in self.partition_by], "_v.through", "_v.rev")
-            .withColumnsRenamed({"through": "_through", "rev": "_rev"})
-        )
-        same = (F.col("through") == F.col("_through")) & (F.col("rev") == F.col("_rev"))
-        for c in self.partition_by:
-            same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-        return self.spark.read.schema(self._base_schema()).parquet(self.base_dir).join(newest, same, "left_semi")
+        versions = [F.struct(F.lit(t).cast("long"), F.lit(r).cast("long")) for t, r in sorted(complete)]
+        return placed.where(F.struct("through", "rev").isin(versions))
 
     def base_files(self) -> DataFrame:
         """The files the read-optimised view reads: partition, path and size in bytes.
@@ -402,9 +419,8 @@ class KeyedTable:
     def compact(self, upto: int | None = None) -> int | None:
         """Fold every committed pending batch into a new base version; returns it (or None).
 
-        With partition scope only the touched partitions are rewritten: the current base rows of
-        those partitions (a ``left_semi`` join to the touched set, pruned per partition) are
-        merged with the pending rows. The new version is marked complete only after all its
+        With partition scope only the touched buckets are rewritten: the current base rows of those
+        (a ``left_semi`` join to the touched pieces) are merged with the pending rows. The new version is marked complete only after all its
         files are written, so readers never see half of it. Running it again with
         nothing pending changes nothing.
         """
@@ -414,15 +430,11 @@ class KeyedTable:
             return None
         pending = self.read_changes(after=last or 0, upto=upto)
         current = self.read_optimized()
-        if self.scope == V.GLOBAL_SCOPE:
-            merged = V.upsert(current, pending, self.key, self.scope, self.partition_by)
-        else:
-            touched = pending.select(*[F.col(c).alias(f"_{c}") for c in self.partition_by]).distinct()
-            same = F.lit(True)
-            for c in self.partition_by:
-                same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-            base_touched = current.join(touched, same, "left_semi")
-            merged = V.upsert(base_touched, pending, self.key, self.scope, self.partition_by)
+        if self.scope == V.PARTITION_SCOPE:
+            place = [*(F.col(c) for c in self.partition_by), bucket_of(self.key, self.buckets)]
+            touched = pending.select(F.struct(*place).alias("_touched")).distinct()
+            current = current.join(touched, F.struct(*place) == F.col("_touched"), "left_semi")
+        merged = V.upsert(current, pending, self.key, self.scope, self.partition_by)
         self.write_base(merged, upto)
         self.write_stats()
         return upto
@@ -434,17 +446,60 @@ class KeyedTable:
             return self.compact()
         return None
 
-    def publish_views(self, names: tuple[str, str, str] = ("users", "users_rt", "users_ro")) -> None:
+    def _stored(self, folder: str) -> str:
+        return f"parquet.`{folder.replace('`', '``')}`"
+
+    def _add_schema_files(self) -> None:
+        """Give every folder that the views read one file without rows, so that its columns are known
+        before the first batch. Their version and batch numbers are never used."""
+        version = "through=-1/rev=0"
+        place = "/".join([*(f"{c}={UNKNOWN}" for c in self.partition_by), "piece=none"])
+        inside = {*self.partition_by, "piece", "through", "rev", "batch_id"}
+        base = [f for f in self._base_schema().fields if f.name not in inside or f.name == "batch_id"]
+        placed = [f for f in self._placed_schema().fields if f.name not in ("through", "rev")]
+        changes, report = ([f for f in schema.fields if f.name != "batch_id"] for schema in (TABLE_SCHEMA, REPORT_SCHEMA))
+        for path, fields in (
+            (f"{self.base_dir}/{version}/{place}", base),
+            (f"{self.placed_dir}/{version}", placed),
+            (f"{self.changes_dir}/batch_id=0", changes),
+            (f"{self.batches_dir}/batch_id=0", report),
+        ):
+            if not storage.is_complete(self.spark, path):
+                self.spark.createDataFrame([], T.StructType(fields)).coalesce(1).write.mode("overwrite").parquet(path)
+
+    def view_sql(self) -> tuple[str, str]:
+        """The snapshot and the read-optimised view as SQL text over the table's folders.
+
+        Spark looks into the folders each time a query names the view, so batches, partitions and
+        compactions that came after the view was defined are visible in every session.
+        """
+        placed, parts = self._stored(self.placed_dir), ", ".join(self.partition_by)
+        columns = ", ".join(TABLE_COLUMNS)
+        own = ", ".join(f"n.{c}" if c in self.partition_by else f"b.{c}" for c in TABLE_COLUMNS)
+        path = f"concat_ws('/', {parts}) AS partition_path"
+        newest = f"SELECT {parts}, max_by(piece, struct(through, rev)) AS piece FROM {placed}"
+        newest += f" WHERE through = (SELECT max(through) FROM {placed})" if self.scope == V.GLOBAL_SCOPE else " WHERE through >= 0"
+        current = f"SELECT {own} FROM {self._stored(self.base_dir)} b JOIN ({newest} GROUP BY {parts}, bucket) n ON b.piece = n.piece"
+        pending = (
+            f"SELECT {columns} FROM {self._stored(self.changes_dir)} WHERE batch_id > (SELECT coalesce(max(through), 0) FROM {placed})"
+            f" AND batch_id IN (SELECT batch_id FROM {self._stored(self.batches_dir)})"
+        )
+        order = ", ".join(f"{c} DESC NULLS LAST" for c in V.VERSION_ORDER)
+        rank = f"row_number() OVER (PARTITION BY {', '.join(self.identity)} ORDER BY {order}) AS age"
+        snapshot = f"SELECT {columns}, {path} FROM (SELECT *, {rank} FROM ({current} UNION ALL {pending})) WHERE age = 1"
+        return snapshot, f"SELECT {columns}, {path} FROM ({current})"
+
+    def publish_views(self, names: tuple[str, str, str] = ("users", "users_rt", "users_ro"), database: str | None = None) -> None:
         """Register the snapshot as ``users`` and ``users_rt``, the read-optimised view as ``users_ro``.
 
-        Views are re-created after each write, so new partitions and batches become visible.
+        The names belong to this session, or with ``database`` to the shared catalog, where every
+        session finds them. Registering once is enough: see :meth:`view_sql`.
         """
-        alias, rt, ro = names
-        base = self.read_optimized()
-        snap = self.with_path(self.read_snapshot(base))
-        snap.createOrReplaceTempView(rt)
-        snap.createOrReplaceTempView(alias)
-        self.with_path(base).createOrReplaceTempView(ro)
+        self._add_schema_files()
+        snapshot, read_optimized = self.view_sql()
+        for name, text in zip(names, (snapshot, snapshot, read_optimized), strict=True):
+            view = f"VIEW `{database}`.`{name}`" if database else f"TEMPORARY VIEW `{name}`"
+            self.spark.sql(f"CREATE OR REPLACE {view} AS {text}")
 
     # ----- version expiry and file sizing ------------------------------------------------
 
@@ -459,15 +514,13 @@ class KeyedTable:
         folders leaves both views unchanged, since each reads only retained versions.
         """
         rows = []
-        depth = "/".join(f"{c}=*" for c in self.partition_by)
+        depth = "/".join(f"{c}=*" for c in [*self.partition_by, "piece"])
         for through, rev in self.base_versions():
-            prefix = f"through={through}/rev={rev}/"
-            for path in storage.glob_dirs(self.spark, f"{self.base_dir}/{prefix}{depth}"):
-                vals = [seg.split("=", 1)[1] for seg in path.split(prefix, 1)[1].split("/")]
-                rows.append((*vals, int(through), int(rev), path))
-        schema = ", ".join(f"{c} string" for c in self.partition_by) + ", version long, rev long, path string"
-        base = self.spark.createDataFrame(rows, schema)
-        w = Window.partitionBy(*self.partition_by).orderBy(F.col("version").desc(), F.col("rev").desc())
+            for path in storage.glob_dirs(self.spark, f"{self.base_dir}/through={through}/rev={rev}/{depth}"):
+                rows.append((path.rsplit("piece=", 1)[1], path))
+        paths = self.spark.createDataFrame(rows, "piece string, path string")
+        base = self._placed(self.base_versions()).join(paths, "piece").withColumnRenamed("through", "version")
+        w = Window.partitionBy(*self.partition_by, "bucket").orderBy(F.col("version").desc(), F.col("rev").desc())
         ranked = base.withColumn("_rank", F.row_number().over(w))
         base_status = ranked.select(
             F.lit("base").alias("kind"),
@@ -489,10 +542,8 @@ class KeyedTable:
         return base_status.unionByName(ch_status)
 
     def obsolete_folders(self, keep: int = 2) -> DataFrame:
-        """Folders that expiry may remove: obsolete base partition folders, and change batch
-        folders whose every row is obsolete. Nothing a retained version needs is listed.
-
-        The library only lists them; removal is left to the store's lifecycle tooling.
+        """Folders that expiry may remove: obsolete pieces of the base, and change batch folders
+        whose every row is obsolete. Nothing a retained version needs is listed.
         """
         st = self.version_status(keep)
         base = st.where((F.col("kind") == "base") & (F.col("status") == "obsolete")).select("path")
@@ -505,6 +556,23 @@ class KeyedTable:
         )
         return base.unionByName(ch)
 
+    def clean(self, keep: int = 2) -> int:
+        """Delete the obsolete folders that this object wrote; returns how many.
+
+        Folders that other runs wrote stay, and :meth:`obsolete_folders` lists them for the store's
+        own lifecycle rules. A reader that began before a compaction still finds its files, as long
+        as fewer than ``keep`` compactions have followed.
+        """
+        deleted = 0
+        for row in self.obsolete_folders(keep).collect():
+            version = re.search(r"/through=(\d+)/rev=(\d+)/", row["path"])
+            batch = re.search(r"/batch_id=(\d+)$", row["path"])
+            made = ("base", *map(int, version.groups())) if version else ("changes", int(batch.group(1)))
+            if made in self._written:
+                storage.delete_path(self.spark, row["path"])
+                deleted += 1
+        return deleted
+
     def rewrite_small_files(self, target_bytes: int = 134217728) -> DataFrame:
         """Rewrite the partitions that hold two or more files under ``target_bytes``.
 
@@ -540,11 +608,13 @@ class KeyedTable:
         # the target size.
         slot = (F.col("_first") + F.pmod(F.xxhash64(self.key), F.col("_files"))).cast("int")
         slotted = picked.join(slots, self.partition_by).withColumn("_slot", slot)
-        data = slotted.repartitionById(int(total), "_slot").sortWithinPartitions(*self.partition_by, self.key)
+        data = slotted.repartitionById(int(total), "_slot")
         through = self.last_compaction() or 0
         rev = max([r for t, r in self.base_versions() if t == through], default=-1) + 1
         out = f"{self.base_dir}/through={through}/rev={rev}"
-        self._writer(data.select(*TABLE_COLUMNS)).partitionBy(*self.partition_by).parquet(out)
+        data = data.select(*TABLE_COLUMNS, self._piece(through, rev).alias("piece"))
+        data = data.sortWithinPartitions(*self.partition_by, "piece", self.key)
+        self._writer(data).partitionBy(*self.partition_by, "piece").parquet(out)
         self.record_partitions(through, rev)
         after = self.base_files().groupBy(*self.partition_by).agg(
             F.count(F.lit(1)).alias("files_after"), F.sum("bytes").alias("bytes_after")

@@ -10,7 +10,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.schema import MESSAGE_SCHEMA
+from keyflow.schema import MESSAGE_SCHEMA, TABLE_SCHEMA
 from keyflow.sources import topic
 from keyflow.streaming import ingest
 from keyflow.table import KeyedTable
@@ -207,3 +207,17 @@ def test_compaction_due_at_a_crash_runs_on_replay(spark, scratch):
     writer = ingest.BatchWriter(table)
     writer(ingest.prepare_stream(spark.read.schema(MESSAGE_SCHEMA).parquet(folder)), 1)
     assert table.last_compaction() == 2
+
+
+@pytest.mark.parametrize("newest", ["base", "batch"])
+def test_new_messages_win_over_rows_with_later_times(spark, scratch, newest):
+    later = dt.datetime(2100, 1, 1)
+    row = lambda batch, time: ("a", f"old{batch}", "L", "e", "p", "d", "x", "X", "S", "1", "C", time, batch, batch)
+    early = dt.datetime(2026, 1, 1)
+    base, change = (row(0, later), row(1, early)) if newest == "base" else (row(0, early), row(1, later))
+    table = KeyedTable(spark, f"{scratch}/users")
+    base = spark.createDataFrame([base], TABLE_SCHEMA)
+    table.import_history(base, spark.createDataFrame([change, row(2, early)], TABLE_SCHEMA))
+    rec = json.dumps({"id": "a", "firstname": "new", "city": "X", "state": "S", "country": "C"})
+    ingest.BatchWriter(table, batch_offset=3)(_batch_df(spark, [(5, rec.encode())]), 0)
+    assert [r["firstname"] for r in table.read_snapshot().collect()] == ["new"]

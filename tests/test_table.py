@@ -110,7 +110,8 @@ def test_rewrite_small_files_keeps_rows(spark, scratch):
     t = KeyedTable(spark, f"{scratch}/users")
     rows = [_row(0, i, f"k{i}", "X" if i % 2 else "Y", f"n{i}") for i in range(40)]
     # Four tasks without the writer's rebalancing: each partition gets several small files.
-    t._writer(_df(spark, rows).repartition(4)).partitionBy("country", "state", "city").parquet(f"{t.base_dir}/through=0/rev=0")
+    placed = _df(spark, rows).withColumn("piece", t._piece(0, 0)).repartition(4)
+    t._writer(placed).partitionBy("country", "state", "city", "piece").parquet(f"{t.base_dir}/through=0/rev=0")
     t.record_partitions(0, 0)
     before = sorted(map(tuple, t.read_optimized().collect()))
     files_before = t.base_files().groupBy("city").count().collect()
@@ -189,7 +190,8 @@ def test_rewritten_files_stay_near_the_target(spark, scratch):
         F.when(F.col("id") % 3 == 0, "X").otherwise("Y").alias("city"), F.lit("S").alias("state"), F.lit("C").alias("country"),
         *[F.lit(None).cast(TABLE_SCHEMA[c].dataType).alias(c) for c in ("lastname", "phone", "dob", "address", "zipcode", "ingestion_time", "batch_id", "seq")],
     )
-    t._writer(rows.select(*TABLE_COLUMNS).repartition(12)).partitionBy("country", "state", "city").parquet(f"{t.base_dir}/through=0/rev=0")
+    placed = rows.select(*TABLE_COLUMNS, t._piece(0, 0).alias("piece")).repartition(12)
+    t._writer(placed).partitionBy("country", "state", "city", "piece").parquet(f"{t.base_dir}/through=0/rev=0")
     t.record_partitions(0, 0)
     target = 2_000_000
     t.rewrite_small_files(target)
@@ -209,3 +211,76 @@ def test_stats_are_stored_with_the_table(spark, scratch):
     assert sum(r["rows"] for r in stats) == t.read_optimized().count() == 2
     # Both rows (a: a2, b: b1) live in partition X, one file: its minimum firstname is a2.
     assert [(r["city"], r["firstname_min"], r["firstname_max"]) for r in stats] == [("X", "a2", "b1")]
+
+
+def _commit(t, spark, batch, rows):
+    df = _df(spark, rows).withColumn("batch_id", F.lit(batch).cast("long"))
+    t.write_changes(df, batch)
+    t.write_report({"rows": len(rows), "rejects": 0, "partitions": 1, "total": 1, "ingestion_time": T0}, batch)
+
+
+def _files_opened(df):
+    """How many files the base scan of a query opens, from Spark's own metrics."""
+    df._jdf.queryExecution().executedPlan().executeCollect()
+    plans, found = [df._jdf.queryExecution().executedPlan()], []
+    while plans:
+        plan = plans.pop()
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        elif name == "FileSourceScanExec":
+            if "piece" in plan.output().toString() and "firstname" in plan.output().toString():
+                found.append(plan.metrics().apply("numFiles").value())
+        children = plan.children()
+        plans += [children.apply(i) for i in range(children.size())]
+    return sum(found)
+
+
+@pytest.mark.parametrize("scope", ["partition", "global"])
+def test_shared_views_show_later_batches_in_other_sessions(spark, scratch, scope):
+    t = KeyedTable(spark, f"{scratch}/users", scope=scope)
+    t.publish_views(("u", "u_rt", "u_ro"), database="default")
+    other = spark.newSession()
+    assert other.table("u_ro").count() == other.table("u").count() == 0
+    t.write_base(_df(spark, [_row(0, 0, "a", "007", "a1"), _row(0, 1, "b", "X", "b1")]), 0)
+    assert _triples(other.table("u_ro")) == [("a", "007", "a1"), ("b", "X", "b1")]
+    _commit(t, spark, 1, [_row(1, 2, "b", "X", "b2"), _row(1, 3, "c", "new", "c1")])
+    t.write_changes(_df(spark, [_row(2, 4, "d", "X", "d1")]), 2)  # not committed
+    assert _triples(other.table("u")) == _triples(t.read_snapshot()) == [("a", "007", "a1"), ("b", "X", "b2"), ("c", "new", "c1")]
+    t.compact()
+    assert _triples(other.table("u_ro")) == _triples(other.table("u_rt")) == _triples(t.read_optimized())
+    assert other.table("u").columns == [*TABLE_COLUMNS, "partition_path"]
+
+
+def test_compaction_rewrites_only_changed_buckets(spark, scratch):
+    t = KeyedTable(spark, f"{scratch}/users", buckets=4)
+    t.write_base(_df(spark, [_row(0, i, f"k{i}", "X" if i % 2 else "Y", "n") for i in range(60)]), 0)
+    before = {r["file"] for r in t.base_files().collect()}
+    _commit(t, spark, 1, [_row(1, 99, "k3", "X", "changed")])
+    t.compact()
+    after = {r["file"] for r in t.base_files().collect()}
+    assert len(before) == len(after) == 8 and len(before - after) == 1
+    assert {r["firstname"] for r in t.read_optimized().where("id = 'k3'").collect()} == {"changed"}
+    assert t.read_optimized().count() == 60 and t.compact() is None
+
+
+def test_reads_open_only_current_files_and_old_ones_can_go(spark, scratch):
+    t = KeyedTable(spark, f"{scratch}/users")
+    t.write_base(_df(spark, [_row(0, i, f"k{i}", city, "n") for i, city in enumerate("XYZ")]), 0)
+    for batch, city in enumerate("XYXX", start=1):
+        _commit(t, spark, batch, [_row(batch, 10 + batch, "new", city, f"n{batch}")])
+        t.compact()
+    views = _triples(t.read_optimized()), _triples(t.read_snapshot())
+    files = len(spark.read.parquet(t.base_dir).inputFiles())
+    assert files == 7 and _files_opened(t.read_optimized()) == 3
+    assert _files_opened(t.read_optimized().where("city = 'X'")) == 1
+    t.publish_views()
+    assert _files_opened(spark.table("users_ro")) == 3
+    assert KeyedTable(spark, t.root).clean(keep=1) == 0  # another run's files stay
+    assert t.clean(keep=1) == 4 + 4  # four superseded pieces and four folded batches
+    assert len(spark.read.parquet(t.base_dir).inputFiles()) == 3 + 1  # and one that only holds the columns
+    assert (_triples(t.read_optimized()), _triples(t.read_snapshot())) == views
+    fresh = KeyedTable(spark, t.root)
+    assert (_triples(fresh.read_optimized()), _triples(fresh.read_snapshot())) == views
