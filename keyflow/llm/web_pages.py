@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from keyflow.llm import textscan
 from keyflow.sources.tables import read_table
 
+# Tags, quotes and comments without an end reach to the end of the page, so each character is read once.
+_ATTRIBUTES = r"(?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|textarea|title|iframe|svg)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:/>|>.*?(?:</\1\s*>|$))"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>"
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<(script|style|noscript|template|textarea|title|iframe|svg)\b{_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*+)({_ATTRIBUTES})(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)"
     r"|([^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -50,6 +52,7 @@ TEXT_NAMES = frozenset("article content entry post story".split())
 LEAST_PAGES = 3
 """Text must recur on so many pages of a site to count as its template's."""
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_DIVISIONS = BLOCKS - _HEADINGS - frozenset("address blockquote dd dt figcaption li p pre summary".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CELLS = frozenset("table td th caption".split())
 _ROWS = frozenset("thead tbody tfoot".split())
@@ -170,7 +173,8 @@ def fill_slots(html: str, container: str | None = None, template: frozenset[int]
     container is the label of the element that bounds the article, template has the codes of the
     template's tokens, and kept those of elements that hold text although their names hint otherwise.
     Without a container, or on a page that lacks it, all repeated text goes. Within a container,
-    authors repeat headings and phrases, so only elements with a name and nothing but repeated text go.
+    authors repeat headings, phrases and paragraphs, so only divisions with a name and nothing but
+    repeated text go.
     """
     blocks, parts, inside, hidden, articles, seen = [], [], 0, 0, 0, False
     open_ = [(0, "page", False, False, None)]  # code, place, hint, container, blocks and parts before
@@ -201,7 +205,7 @@ def fill_slots(html: str, container: str | None = None, template: frozenset[int]
             code = _code(open_[-1][0], label)
             hint = hint and code not in kept
             bounds = label == container
-            before = (len(blocks), len(parts)) if inside and " " in label and value in BLOCKS - _HEADINGS else None
+            before = (len(blocks), len(parts)) if inside and " " in label and value in _DIVISIONS else None
             open_.append((code, label if code in template else open_[-1][1], hint, bounds, before))
             own.append(False)
             articles += value == "article"
@@ -273,12 +277,17 @@ def _texts(batches):
 def site_templates(pages: DataFrame) -> DataFrame:
     """Each site's template: the codes of its tokens, the article's container if one is marked, and elements kept despite their names.
 
-    pages needs site, page (a number that tells pages apart) and html. Tokens with the same sum of
+    pages needs site, page (a number that equal pages share) and html. Tokens with the same sum of
     hashed counts occur equally often on every page. A class of them is valid if it occurs on most
     pages and has an element, so a text counts only if it comes and goes with part of the structure.
     """
+    # Copies of a page would make its text look like the site's, so equal pages count once.
+    copied = pages.groupBy("site", "page").agg(F.count("*").alias("copies")).filter("copies > 1").select("site", "page")
+    once = pages.join(copied, ["site", "page"], "left_semi").dropDuplicates(["site", "page"])
     tokens = (
-        pages.mapInArrow(_tokens, _TOKENS)
+        pages.join(copied, ["site", "page"], "left_anti")
+        .unionByName(once)
+        .mapInArrow(_tokens, _TOKENS)
         .groupBy("site", "token")
         .agg(
             F.bit_xor(F.xxhash64("page", "n")).alias("vector"),
@@ -323,12 +332,12 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     pages needs page_id, url and html. Returns page_id, url, text and slots: for each slot of the
     site's template that the page fills, the element around it (place) and where its text lies in
     text (start, from 1, and length). Null or empty html gives an empty text. Pages without a url
-    are treated as one site, repeated rows as pages of their own.
+    are treated as one site. Repeated rows each get their text, but count once in the template.
     """
     id_type = pages.schema["page_id"].dataType.simpleString()
     site = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", site.alias("site"), F.col("html").cast("string").alias("html"))
-    templates = site_templates(pages.select("site", F.xxhash64("page_id", "url").alias("page"), "html"))
+    templates = site_templates(pages.select("site", F.xxhash64("html").alias("page"), "html"))
     return pages.join(templates, "site", "left").mapInArrow(
         _texts, f"page_id {id_type}, url string, text string, slots array<struct<place: string, start: int, length: int>>"
     )

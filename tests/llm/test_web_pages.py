@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from keyflow.llm.web_pages import extract_articles, main_text
@@ -62,3 +64,27 @@ def test_template_of_a_site_with_neutral_names(spark):
         assert r.text == ("Summary\n\n" if "marked" in r.url else "") + own
         assert "\n\n".join(r.text[s.start - 1 : s.start - 1 + s.length] for s in r.slots) == r.text
         assert {s.place for s in r.slots} <= {"div css-x0", "article", "h1", "h2", "p"}
+
+
+def _site(spark, pages):
+    rows = [(i, f"https://site.example/{i}", html) for i, html in enumerate(pages)]
+    return {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+@pytest.mark.parametrize("tag", ["article", "section"])
+def test_copies_of_a_page_keep_their_text(spark, tag):
+    page = lambda title, text: f"<html><body><div class='c1'>Shop Help</div><{tag}><h1>{title}</h1><p>{text}</p></{tag}></body></html>"
+    texts = _site(spark, [page("One", "The same words three times.")] * 3 + [page("Two", "Other words.")])
+    assert all("One\n\nThe same words three times." in texts[i] for i in range(3)) and "Two\n\nOther words." in texts[3]
+
+
+def test_text_that_recurs_within_articles_stays(spark):
+    pages = [f"<article><p>Story number {i} of many.</p><p class='byline'>By the editors.</p></article>" for i in range(6)]
+    assert _site(spark, pages) == {i: f"Story number {i} of many.\n\nBy the editors." for i in range(6)}
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "</", "<script ", "<a '", '<p class="', "<!--", "<"])
+def test_broken_markup_takes_linear_time(part):
+    begin = time.time()
+    main_text("<p>Text.</p>" + part * (10**6 // len(part)), None)
+    assert time.time() - begin < 3
