@@ -133,8 +133,12 @@ class _Together:
         result[self.order] = np.bincount(self.rank, np.log10(scale), minlength=len(self.order))
         return result
 
-    def expected_counts(self, model: HiddenMarkov) -> np.ndarray:
-        """How often each state starts, follows another and emits a class, in one flat array."""
+    def expected_counts(self, model: HiddenMarkov, opens: np.ndarray | None = None) -> np.ndarray:
+        """How often each state starts, follows another and emits a class, in one flat array.
+
+        Where `opens` is false, a sequence goes on from another's last token: its own first token is
+        that one again, which counts only as the origin of a transition.
+        """
         alpha, scale, emit = self.forward(model)
         ahead = np.empty_like(alpha)  # emission times backward probability, scaled
         after = np.ones((0, alpha.shape[1]))
@@ -144,6 +148,8 @@ class _Together:
             beta[: len(after)] = after @ model.step.T
             gamma[a:b] = alpha[a:b] * beta
             ahead[a:b] = after = emit[a:b] * beta / scale[a:b, None]
+        if opens is not None:
+            gamma[: self.running[0]] *= opens[self.order][:, None]
         later = np.arange(self.begin[1], len(alpha))
         earlier = later - np.repeat(self.running[:-1], self.running[1:])
         steps = model.step * (alpha[earlier].T @ ahead[later])
@@ -157,14 +163,21 @@ def _groups(batches):
         yield batch, [np.frombuffer(c, np.uint16).astype(np.int64) for c in batch.column("classes").to_pylist()]
 
 
+def _stretches(sequences: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Cut sequences so that each stretch begins with the last token of the one before, and mark those that open a sequence."""
+    starts = [range(0, max(1, len(s) - 1), _STRETCH) for s in sequences]
+    cut = [s[i : i + _STRETCH + 1] for s, at in zip(sequences, starts, strict=True) for i in at]
+    return cut, np.array([i == 0 for at in starts for i in at], bool)
+
+
 def _count(shared):
     """Expected counts over stretches of all sequences; equal lengths let many be read side by side."""
 
     def run(batches):
         total = None
         for _, sequences in _groups(batches):
-            sequences = [s[i : i + _STRETCH] for s in sequences for i in range(0, len(s), _STRETCH)]
-            counts = _Together(sequences).expected_counts(shared.value)
+            stretches, opens = _stretches(sequences)
+            counts = _Together(stretches).expected_counts(shared.value, opens)
             total = counts if total is None else total + counts
         if total is not None:
             slots = np.flatnonzero(total)

@@ -65,3 +65,13 @@ def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert lm.score_texts(none, F.lit(False)).count() == 0
     assert lm.score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(True)).first().train_tokens == 0
+
+
+def test_every_transition_and_token_counts_once_in_training():
+    rng = np.random.default_rng(3)
+    m, sequences = model(rng), [rng.integers(0, 4, n) for n in (1, 2, 256, 257, 258, 513, 1000)]
+    stretches, opens = lm._stretches(sequences)
+    start, step, emit = np.split(lm._Together(stretches).expected_counts(m, opens), [3, 12])
+    tokens = sum(map(len, sequences))
+    assert math.isclose(start.sum(), len(sequences)) and math.isclose(step.sum(), tokens - len(sequences))
+    assert np.allclose(emit.reshape(-1, 3).sum(axis=1), np.bincount(np.concatenate(sequences), minlength=4))
