@@ -23,12 +23,18 @@ from keyflow.sources.tables import read_table
 LONGEST = 5
 LEAST_COUNT = 100
 BEST = 2000
+_CODED = 3
+"""Longer phrases are few once their parts are known, so they are counted at once."""
 _EDGE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _WORD = ~(_EDGE | np.isin(np.arange(256), [0x20, 0x09]))
 
 
-def _phrases(words: int, frequent):
-    """Count the phrases of `words` words per batch; frequent filters the phrases one word shorter."""
+def _phrases(words: int, frequent, candidates=None, codes_only: bool = False):
+    """Count the phrases of `words` words per batch.
+
+    frequent filters the phrases one word shorter, and candidates the phrases themselves. With
+    codes_only, 32-bit codes stand for phrases, and those of one code are counted together.
+    """
 
     def run(batches):
         for batch in textscan.pieces(batches, "text"):
@@ -61,7 +67,15 @@ def _phrases(words: int, frequent):
                 shorter = tables.may_hold(frequent.value, codes(words - 1))
                 whole &= shorter[:many] & shorter[1 : many + 1]
             at = np.flatnonzero(whole)
-            found, first, count = np.unique(codes(words)[at], return_index=True, return_counts=True)
+            found = codes(words)[at]
+            if codes_only:
+                found, count = np.unique(found.astype(np.uint32), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int32)), pa.array(count.astype(np.int32))], names=["code", "times"])
+                continue
+            if candidates is not None:
+                kept = tables.may_hold(candidates.value, found)
+                at, found = at[kept], found[kept]
+            found, first, count = np.unique(found, return_index=True, return_counts=True)
             at = at[first]
             raw = data.tobytes()
             phrases = [raw[s:e] for s, e in zip(starts[at].tolist(), ends[at + words - 1].tolist(), strict=True)]
@@ -82,8 +96,15 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST_C
     Returns (lang, phrase, words, times) and (lang, n). texts needs lang and text, both without nulls.
     """
     levels, totals, frequent = [], None, None
+    share = texts.sparkSession.sparkContext.broadcast
     for words in range(1, longest + 1):
-        partial = texts.mapInArrow(_phrases(words, frequent), "lang string, phrase string, code bigint, times bigint")
+        candidates = None
+        if 1 < words <= _CODED:
+            # Short codes are a fraction of the phrases' size, and rule out nearly all of them.
+            coded = texts.mapInArrow(_phrases(words, frequent, codes_only=True), "code int, times int").groupBy("code")
+            coded = coded.agg(F.sum("times").alias("times")).filter(F.col("times") >= least)
+            candidates = share(tables.membership_filter(coded, "code"))
+        partial = texts.mapInArrow(_phrases(words, frequent, candidates), "lang string, phrase string, code bigint, times bigint")
         counts = partial.groupBy("lang", "phrase", "code").agg(F.sum("times").alias("times"))
         if words == 1:
             counts = tables.cut_lineage(counts)
@@ -93,7 +114,7 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST_C
             counts = tables.cut_lineage(counts)
         levels.append(counts.select("lang", "phrase", F.lit(words).alias("words"), "times"))
         if words < longest:
-            frequent = texts.sparkSession.sparkContext.broadcast(tables.membership_filter(counts, "code"))
+            frequent = share(tables.membership_filter(counts, "code"))
     return reduce(DataFrame.union, levels), totals
 
 
