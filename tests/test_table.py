@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyflow.operators import versions as V
+from keyflow.plans import stored, upkeep
 from keyflow.schema import TABLE_COLUMNS, TABLE_SCHEMA
 from keyflow.table import KeyedTable
 
@@ -284,3 +285,15 @@ def test_reads_open_only_current_files_and_old_ones_can_go(spark, scratch):
     assert (_triples(t.read_optimized()), _triples(t.read_snapshot())) == views
     fresh = KeyedTable(spark, t.root)
     assert (_triples(fresh.read_optimized()), _triples(fresh.read_snapshot())) == views
+
+
+def test_shared_tables_and_bucketed_compaction_over_input_tables(spark, scratch):
+    _df(spark, [SCENARIO[0], SCENARIO[2]]).write.parquet(f"{scratch}/user_base.parquet")
+    _df(spark, [SCENARIO[3], *SCENARIO[4:], SCENARIO[5]]).write.parquet(f"{scratch}/user_changes.parquet")
+    got = upkeep.bucketed_compaction(spark, scratch).collect()
+    assert sorted((r.id, r.city, r.firstname, r.base_version) for r in got if r.id != "a") == [("b", "X", None, 1), ("c", "unknown", "c1", 3)]
+    assert sorted((r.city, r.firstname) for r in got if r.id == "a") == [("X", "a1"), ("Y", "a3")]
+    assert all(0 <= r.bucket < 8 for r in got)
+    rows = [(r["name"], r.city, r["rows"]) for r in stored.register_shared_tables(spark, scratch).collect()]
+    current = [("X", 2), ("Y", 1), ("unknown", 1)]
+    assert sorted(rows) == sorted((name, *x) for name in ("users", "users_rt", "users_ro") for x in current)
