@@ -63,4 +63,4 @@ def single_line(c: str | Column) -> Column:
 
 def is_blank(c: str | Column) -> Column:
     """True for a text that is empty or made only of JSON white space (space, tab, CR, LF)."""
-    return _col(c).rlike("^[ \\t\\r\\n]*$")
+    return _col(c).rlike("^[ \\t\\r\\n]*\\z")
