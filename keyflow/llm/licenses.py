@@ -1,14 +1,16 @@
 """Find licence notices and licence texts in documents.
 
 The known texts form one generalised suffix automaton over words. Streaming a document through it
-gives, at every word, the longest stretch ending there that occurs in some known text. Long
-stretches of the same text are chained into spans, and a span counts if it covers most of the text.
-Short phrases are recognised in the same pass.
+gives, at every word, the longest stretch ending there that occurs in each known text. Long
+stretches that follow one another in the document and in the known text are chained into a span,
+which counts if it covers most of that text, so a repeated clause is no licence. Short phrases are
+recognised in the same pass.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -47,28 +49,41 @@ def _words(text: str) -> list[str]:
 
 
 class Automaton:
-    """Suffix automaton of several word sequences; it knows which of them contain each stretch."""
+    """Suffix automaton of several word sequences; it knows where each stretch occurs in them."""
 
     def __init__(self, sequences: list[list[int]]):
         self.step: list[dict[int, int]] = [{}]
-        self.link, self.length, self.found_in = [-1], [0], [0]
-        for number, sequence in enumerate(sequences):
+        self.link, self.length = [-1], [0]
+        for sequence in sequences:
             last = 0
             for word in sequence:
                 last = self._extend(last, word)
+        self.ends: list[dict[int, list[int]]] = [{} for _ in self.step]  # by sequence: where a state's stretches end
+        for number, sequence in enumerate(sequences):
             state = 0
-            for word in sequence:  # every prefix, and so each of its suffixes, occurs in this sequence
-                state = self.step[state][word]
-                up = state
-                while up > 0 and not self.found_in[up] >> number & 1:
-                    self.found_in[up] |= 1 << number
+            for end, word in enumerate(sequence, 1):
+                state = up = self.step[state][word]
+                while up > 0:  # each suffix of this prefix ends here too
+                    self.ends[up].setdefault(number, []).append(end)
                     up = self.link[up]
+        self._longest: dict[int, dict[int, tuple[int, list[int]]]] = {0: {}}
+
+    def longest(self, state: int) -> dict[int, tuple[int, list[int]]]:
+        """By sequence: the length of the state's longest suffix that it holds, and where that ends."""
+        path = []
+        while state not in self._longest:
+            path.append(state)
+            state = self.link[state]
+        known = self._longest[state]
+        for state in reversed(path):
+            known = known | {number: (self.length[state], ends) for number, ends in self.ends[state].items()}
+            self._longest[state] = known
+        return known
 
     def _add(self, length: int, step: dict[int, int], link: int) -> int:
         self.step.append(step)
         self.length.append(length)
         self.link.append(link)
-        self.found_in.append(0)
         return len(self.step) - 1
 
     def _split(self, state: int, word: int) -> int:
@@ -77,7 +92,6 @@ class Automaton:
         if self.length[target] == self.length[state] + 1:
             return target
         copy = self._add(self.length[state] + 1, dict(self.step[target]), self.link[target])
-        self.found_in[copy] = self.found_in[target]
         self.link[target] = copy
         while state >= 0 and self.step[state].get(word) == target:
             self.step[state][word] = copy
@@ -125,13 +139,13 @@ class Licences:
         number = {names[old]: new + 1 for new, old in enumerate(order.tolist())}
         sequences = [[number[w] for w in c] for c in cut]
         self.automaton = Automaton(sequences)
-        self.pairs = np.zeros((len(names) + 1, len(names) + 1), bool)
-        self.closing = np.zeros(len(names) + 1, bool)
-        for s in sequences:
-            self.pairs[s[:-1], s[1:]] = True
+        self.least = [min(LONG_MATCH, size) for size in self.sizes[: self.texts]]
+        self.pairs = np.unique([a << 32 | b for s in sequences for a, b in zip(s, s[1:])] or [-1])
+        # Length of the shortest phrase that ends in each word.
+        self.closing = np.full(len(names) + 1, np.iinfo(np.int64).max)
         self.phrase_at = {}  # state of each phrase
         for p, s in enumerate(sequences[self.texts :], self.texts):
-            self.closing[s[-1]] = True
+            self.closing[s[-1]] = min(self.closing[s[-1]], len(s))
             state = 0
             for word in s:
                 state = self.automaton.step[state][word]
@@ -141,13 +155,31 @@ class Licences:
         place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[place] == hashes, place + 1, 0)
 
+    def runs(self, number: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the runs of words that can hold a phrase or a long match."""
+        joined = np.zeros(len(number) + 1, bool)  # whether a word continues a known pair
+        pair = number[:-1].astype(np.int64) << 32 | number[1:]
+        joined[1:-1] = self.pairs[np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)] == pair
+        joined[offsets] = False
+        known = number > 0
+        begins = np.flatnonzero(known & ~joined[:-1])
+        stops = np.flatnonzero(known & ~joined[1:]) + 1
+        sizes = stops - begins
+        place = np.arange(len(number))
+        place[known] -= np.repeat(begins, sizes)
+        closed = np.append(0, np.cumsum(known & (self.closing[number] <= place + 1)))
+        worth = (sizes >= min(self.least, default=np.inf)) | (closed[stops] > closed[begins])
+        return begins[worth], stops[worth]
+
     def scan(self, run: list[int], at: int, phrases: list, matches: list) -> None:
         """Read one run of words that begins at word `at` of its document."""
-        automaton, before = self.automaton, (0, 0)
+        automaton, before = self.automaton, {}
         for i, (state, length) in enumerate([*automaton.read(run), (0, 0)]):
-            if length <= before[1] and before[1] >= 4:
-                matches.append((at + i - before[1], at + i, automaton.found_in[before[0]]))
-            before, up = (state, length), state
+            now = {n: (min(length, most), ends) for n, (most, ends) in automaton.longest(state).items() if n < self.texts}
+            for n, (size, ends) in before.items():
+                if size >= self.least[n] and (n not in now or now[n][0] <= size):
+                    matches.append((n, at + i - size, at + i, ends))
+            before, up = now, state
             while up > 0:
                 for p in self.phrase_at.get(up, ()):
                     if length >= self.sizes[p]:
@@ -155,22 +187,47 @@ class Licences:
                 up = automaton.link[up]
 
     def spans(self, matches: list) -> list[tuple[int, int, str, float]]:
-        """Chain long matches of one text, and keep spans that cover most of it."""
-        found = []
-        for number in range(self.texts):
-            least, chain = min(LONG_MATCH, self.sizes[number]), []
-            for start, stop, texts in [*matches, (1 << 60, 1 << 60, -1)]:
-                if not texts >> number & 1 or 0 < stop - start < least:
-                    continue
-                if chain and start - chain[-1][1] > _GAP:
-                    covered = len({w for a, b in chain for w in range(a, b)}) / self.sizes[number]
-                    if covered >= COVERED:
-                        found.append((chain[0][0], chain[-1][1], self.labels[number], min(1.0, covered)))
-                    chain = []
-                chain.append((start, stop))
+        """Chain each known text's matches in its own order, and keep spans that cover most of it.
+
+        Of overlapping spans of one text, the one that covers most stays.
+        """
+        found, by_text = [], {}
+        for n, start, stop, ends in matches:
+            by_text.setdefault(n, []).extend((start, stop, end) for end in ends)
+        for n, parts in by_text.items():
+            kept = []
+            for covered, start, stop in sorted(_chains(parts), key=lambda c: (-c[0], c[1], c[2])):
+                if covered < COVERED * self.sizes[n]:
+                    break
+                i = bisect_left(kept, (start, stop))
+                if (i == 0 or kept[i - 1][1] <= start) and (i == len(kept) or kept[i][0] >= stop):
+                    kept.insert(i, (start, stop))
+                    found.append((start, stop, self.labels[n], covered / self.sizes[n]))
         return sorted(found)
 
 
+def _chains(parts: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """For each match (start, stop, end in the known text): words covered by the best chain that ends
+    with it, and the chain's start and stop.
+
+    A chain ascends in the document and in the known text, with at most `_GAP` other words between
+    two matches. Matches ascend by start and by stop.
+    """
+    best = []
+    for i, (start, stop, end) in enumerate(parts):
+        covered, root = stop - start, start
+        for j in range(i - 1, -1, -1):
+            first, last, earlier = parts[j]
+            if last < start - _GAP:
+                break
+            shift = end - stop  # from the document to the known text
+            if first < start and earlier < end and earlier - last + first < start + shift:
+                more = stop - start - max(0, last - start, earlier - start - shift)
+                covered, root = max((covered, root), (best[j][0] + more, best[j][1]))
+        best.append((covered, root, stop))
+    return best
+
+
 def _scan(texts, phrases):
     def run(batches):
         known = Licences(texts, phrases)
@@ -178,16 +235,10 @@ def _scan(texts, phrases):
             data, offsets = textscan.flat(batch.column("text"))
             starts, ends, offsets = textscan.word_spans(textscan.lower(data), offsets, textscan.PLAIN_WORD)
             number = known.numbers(textscan.span_hashes(textscan.lower(data), starts, ends))
-            joined = np.zeros(len(number) + 1, bool)  # whether a word continues a known pair
-            joined[1:-1] = known.pairs[number[:-1], number[1:]]
-            joined[offsets] = False
-            begins = np.flatnonzero(~joined[:-1] & joined[1:])
-            stops = np.flatnonzero(joined[:-1] & ~joined[1:]) + 1
-            closing = np.append(0, np.cumsum(known.closing[number]))
-            worth = (stops - begins >= 4) | (closing[stops] > closing[begins])
+            begins, stops = known.runs(number, offsets)
             hits = [([], []) for _ in range(batch.num_rows)]
-            text = np.searchsorted(offsets, begins[worth], side="right") - 1
-            for t, a, b in zip(text.tolist(), begins[worth].tolist(), stops[worth].tolist(), strict=True):
+            text = np.searchsorted(offsets, begins, side="right") - 1
+            for t, a, b in zip(text.tolist(), begins.tolist(), stops.tolist(), strict=True):
                 known.scan(number[a:b].tolist(), a - int(offsets[t]), *hits[t])
             yield pa.RecordBatch.from_arrays(
                 [

@@ -12,16 +12,76 @@ def test_longest_stretches_equal_brute_force():
     rng = random.Random(4)
     for _ in range(300):
         known = [[rng.randrange(1, 4) for _ in range(rng.randrange(1, 9))] for _ in range(3)]
-        parts = {(tuple(k[a:b])): 0 for k in known for a in range(len(k)) for b in range(a + 1, len(k) + 1)}
-        for n, k in enumerate(known):
-            for p in parts:
-                parts[p] |= any(tuple(k[a : a + len(p)]) == p for a in range(len(k))) << n
         automaton = licenses.Automaton(known)
         text = [rng.randrange(1, 5) for _ in range(20)]
         for i, (state, length) in enumerate(automaton.read(text), 1):
-            assert length == max([0, *(i - a for a in range(i) if tuple(text[a:i]) in parts)])
-            if length:
-                assert automaton.found_in[state] == parts[tuple(text[i - length : i])]
+            expected = {n: found for n, k in enumerate(known) if (found := longest(text[:i], k))[0]}
+            assert length == max([0, *(size for size, _ in expected.values())])
+            assert {n: (min(length, size), ends) for n, (size, ends) in automaton.longest(state).items()} == expected
+
+
+def longest(text, known):
+    """The longest suffix of a text that occurs in a known one, and where it ends there."""
+    for size in range(len(text), 0, -1):
+        ends = [e for e in range(size, len(known) + 1) if known[e - size : e] == text[-size:]]
+        if ends:
+            return size, ends
+    return 0, []
+
+
+def best_cover(text, known, least):
+    """Most words of a known text that any ascending chain of long matches covers, by trying them all."""
+    found = [longest(text[:i], known) for i in range(len(text) + 1)] + [(0, [])]
+    matches = [(i - size, i, e - size, e) for i, (size, ends) in enumerate(found[:-1]) if size >= least and found[i + 1][0] <= size for e in ends]
+
+    def extend(last, covered):
+        options = [covered]
+        for m in matches:
+            if all(x < y for x, y in zip(last, m)) and m[0] - last[1] <= 12:
+                options.append(extend(m, covered + m[1] - m[0] - max(0, last[1] - m[0], last[3] - m[2])))
+        return max(options)
+
+    return max([0, *(extend(m, m[1] - m[0]) for m in matches)])
+
+
+def test_spans_equal_brute_force(spark):
+    rng = random.Random(9)
+    names = "abcdefghijklmnop"
+    known = [("one", " ".join(names)), ("two", "a b c d e f x y a b c d e f z"), ("three", "p o n"), ("four", "g h i j k l m n o p a b c")]
+    texts = []
+    for _ in range(300):
+        words = []
+        for _ in range(rng.randrange(1, 5)):
+            source = rng.choice(known)[1].split()
+            start = rng.randrange(len(source))
+            words += source[start : start + rng.randrange(3, 16)] + ["q"] * rng.choice([0, 0, 1, 14])
+        texts.append(words)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = 0
+    for r in licenses.scan_licenses(docs, known, {}).collect():
+        for label, text in known:
+            size = len(text.split())
+            cover = best_cover(texts[r.doc_id], text.split(), min(6, size))
+            spans = [s for s in r.spans if s.label == label]
+            assert max([0, *(s.covered for s in spans)]) == (cover / size if cover >= 0.8 * size else 0), (texts[r.doc_id], label)
+            assert all(a.stop <= b.start for a, b in zip(spans, spans[1:]))
+            found += len(spans)
+    assert found > 100
+
+
+def test_repeated_clauses_are_no_licence(spark):
+    clauses = [
+        "Permission is hereby granted, free of charge, to any person. " * 8,
+        "you can redistribute it and/or modify it under the terms of the GNU. " * 5,
+    ]
+    docs = spark.createDataFrame(list(enumerate(clauses)), "doc_id long, text string")
+    assert [r.spans for r in licenses.scan_licenses(docs).collect()] == [[], []]
+
+
+def test_phrases_of_one_word(spark):
+    docs = spark.createDataFrame([(1, "The Unlicense applies. unlicense"), (2, "no licence"), (3, None)], "doc_id long, text string")
+    rows = licenses.scan_licenses(docs, [], {"unlicense": "unlicense"}).collect()
+    assert {r.doc_id: [p.word for p in r.phrases] for r in rows} == {1: [1, 3], 2: [], 3: []}
 
 
 def test_phrases_equal_brute_force(spark):
