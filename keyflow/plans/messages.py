@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import clean_partition_value, hive_path, partition_path, sanitize, single_line
 from keyflow.operators import messages as M
+from keyflow.functions.records import parse_record
 from keyflow.schema import MESSAGE_POSITION, PARTITION_COLUMNS, RECORD_FIELDS
 from keyflow.sources import tables
 
@@ -235,6 +236,25 @@ def approx_distinct_users_per_partition(spark: SparkSession, folder: str, lg_k:
     return acc.groupBy(*PARTITION_COLUMNS).agg(est.cast("long").alias("approx_ids"))
 
 
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields and JSON types the producers send, declared or not, and in how many messages.
+
+    Parsing into the declared record drops other fields and turns every type into text, so this
+    reads each object as a map of variants, which keep the type. The last of repeated fields counts.
+    """
+    msgs = M.dedupe_messages(tables.user_messages(spark, folder).select(*MESSAGE_POSITION, "value"))
+    texts = M.decode_values(msgs).where(~parse_record("text")["corrupt"])
+    entries = F.map_entries(F.from_json("text", "map<string, variant>"))
+    typed = F.transform(entries, lambda e, i: F.struct(e["key"].alias("field"), i.alias("at"), F.schema_of_variant(e["value"]).alias("type")))
+    sent = texts.select(F.array_sort(typed).alias("sent"))
+    last = F.filter("sent", lambda e, i: ~e["field"].eqNullSafe(F.get("sent", i + 1)["field"]))
+    kind = F.regexp_extract("type", "^[A-Z]+", 0)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+    name = F.coalesce(*(F.when(kind == k, F.lit(v)) for k, v in names.items()), F.lit("number"))
+    rows = sent.select(F.inline(last)).groupBy("field", name.alias("type")).agg(F.count("*").alias("messages"))
+    return rows.select("field", "type", F.col("field").isin(RECORD_FIELDS).alias("declared"), "messages")
+
+
 def hottest_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` ids with the most accepted messages; ties go to the smaller id.
 

@@ -164,6 +164,19 @@ def read_optimized_global_scope(spark: SparkSession, folder: str) -> DataFrame:
     return stored_table(spark, folder, V.GLOBAL_SCOPE).read_optimized()
 
 
+def find_users_by_email(spark: SparkSession, folder: str, email: str | None = None) -> DataFrame:
+    """Current users with exactly this email address, by default the most frequent one.
+
+    The smallest and greatest email stored for each base file tell which files to leave closed.
+    """
+    table = stored_table(spark, folder)
+    if email is None:
+        counts = table.read_snapshot().where("email IS NOT NULL").groupBy("email").count()
+        top = counts.orderBy(F.desc("count"), "email").first()
+        email = top.email if top else ""
+    return table.find("email", email)
+
+
 def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Any ``n`` rows of the read-optimised view."""
     table = stored_table(spark, folder)

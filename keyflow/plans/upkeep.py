@@ -5,6 +5,7 @@ write and read-back, and the synthetic-data generator.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,60 @@ def bucketed_compaction(spark: SparkSession, folder: str, buckets: int = layout.
     )
 
 
+def auto_clean_table(spark: SparkSession, folder: str, keep: int = 2) -> DataFrame:
+    """Apply the change log batch by batch, and after each compaction delete what no reader needs.
+
+    Every partition keeps its ``keep`` newest base versions and the changes after the oldest of them,
+    so storage stays bounded. Returns for each batch whether compaction followed, how many base
+    versions and groups of changes are stored over all partitions, and how many were deleted.
+    """
+    changes = tables.distinct_changes(spark, folder)
+    table = KeyedTable(spark, storage.new_run_dir(spark, "clean"), changes_by_place=True)
+    table.import_history(tables.user_base(spark, folder), changes)
+    touched = changes.select("batch_id", *PARTITION_COLUMNS).distinct().groupBy("batch_id").count()
+    stored = Counter(base=_pieces(table, 0))
+    rows = []
+    for position, batch in enumerate(touched.orderBy("batch_id").collect(), start=1):  # one row per batch
+        stored["changes"] += batch["count"]
+        deleted, compacted = Counter(), position % COMPACT_EVERY == 0
+        if compacted:
+            table.compact(upto=batch.batch_id)
+            stored["base"] += _pieces(table, batch.batch_id)
+            deleted = table.clean(keep)
+            stored.subtract(deleted)
+        rows.append((batch.batch_id, compacted, stored["base"], stored["changes"], deleted.total()))
+    return spark.createDataFrame(rows, "batch_id long, compacted boolean, base_versions long, change_groups long, deleted long")
+
+
+def _pieces(table: KeyedTable, through: int) -> int:
+    return table.spark.read.parquet(f"{table.placed_dir}/through={through}").count()
+
+
+def compaction_cost_per_batch(spark: SparkSession, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """What each scheduled compaction rewrites, to choose the interval for a large table.
+
+    The compactions really run, and files, bytes and rows are those of the files they wrote. For a
+    batch that no compaction follows, all counts are 0.
+    """
+    changes = tables.distinct_changes(spark, folder)
+    table = KeyedTable(spark, storage.new_run_dir(spark, "cost"), compact_every=compact_every)
+    table.import_history(tables.user_base(spark, folder), changes)
+    groups = V.compaction_groups(changes, compact_every).select("batch_id", "after_batch")
+    for row in groups.select("after_batch").distinct().dropna().orderBy("after_batch").collect():  # one row per compaction
+        table.compact(upto=row.after_batch)
+    places = changes.join(groups, "batch_id").select("after_batch", *PARTITION_COLUMNS, "id").distinct()
+    changed = places.groupBy("after_batch").agg(
+        F.count_distinct(F.struct(*PARTITION_COLUMNS)).alias("partitions"), F.count("*").alias("changed_rows")
+    )
+    written = table.written_files().groupBy(F.col("through").alias("after_batch")).agg(
+        F.sum("rows").alias("rewritten_rows"), F.count("*").alias("files"), F.sum("bytes").alias("bytes")
+    )
+    counts = ["partitions", "changed_rows", "rewritten_rows", "files", "bytes"]
+    cost = changed.join(written, "after_batch").withColumnRenamed("after_batch", "batch_id")
+    batches = groups.select("batch_id", F.coalesce(F.col("batch_id") == F.col("after_batch"), F.lit(False)).alias("compacted"))
+    return batches.join(cost, "batch_id", "left").select("batch_id", "compacted", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts))
+
+
 def _upserted(spark: SparkSession, folder: str, scope: str) -> DataFrame:
     table = KeyedTable(spark, storage.new_run_dir(spark, "upsert"), scope=scope, compact_every=COMPACT_EVERY)
     table.import_history(tables.user_base(spark, folder), tables.distinct_changes(spark, folder))

@@ -7,6 +7,7 @@ Layout under ``root``::
                                                 revision R + 1
     placed/through=N/rev=R/                     the pieces that this base version holds
     changes/batch_id=N/                         accepted rows of batch N, pre-combined, sorted by partition
+                                                (in place=…/ for each partition with ``changes_by_place``)
     rejects/batch_id=N/                         rejected inputs of batch N with raw text and reason
     batches/batch_id=N/                         one report row per batch: the batch's commit record
 
@@ -28,6 +29,7 @@ Every row keeps ``ingestion_time``, ``batch_id`` and ``seq``, so merging twice i
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -89,6 +91,9 @@ class KeyedTable:
     # Hash buckets of the key within each partition: more of them mean more files, but compaction
     # rewrites only the buckets with changes.
     buckets: int = 1
+    # One folder per partition within each batch's changes: more files, but cleaning can delete a
+    # partition's changes as soon as its own base versions cover them.
+    changes_by_place: bool = False
     bloom_columns: list[str] = field(default_factory=lambda: ["id"])
     # Columns whose per-file statistics are stored with the table after each base write
     # (none by default: the Parquet footers already hold per-row-group statistics).
@@ -142,8 +147,11 @@ class KeyedTable:
 
     def _piece(self, through: int, rev: int) -> Column:
         """Folder name of a row's piece; it ends in the bucket."""
-        place = F.hex(F.xxhash64(*self.partition_by))
-        return F.concat_ws("-", F.lit(f"v{through}"), F.lit(f"r{rev}"), place, bucket_of(self.key, self.buckets))
+        return F.concat_ws("-", F.lit(f"v{through}"), F.lit(f"r{rev}"), self._place(), bucket_of(self.key, self.buckets))
+
+    def _place(self) -> Column:
+        """A short name for a row's partition that any file system takes."""
+        return F.hex(F.xxhash64(*self.partition_by))
 
     def _changes_schema(self) -> T.StructType:
         # batch_id is not stored in the files; it comes from the batch folder name.
@@ -261,8 +269,10 @@ class KeyedTable:
         out = f"{self.changes_dir}/batch_id={batch_id}"
         self._written.add(("changes", batch_id))
         data = self._named_partitions(rows).drop("batch_id")
-        data = data.sortWithinPartitions(*self.partition_by, self.key)
-        self._writer(data).parquet(out)
+        if self.changes_by_place:
+            data = data.withColumn("place", self._place()).hint("rebalance", "place")
+        data = data.sortWithinPartitions(*(["place"] if self.changes_by_place else []), *self.partition_by, self.key)
+        self._writer(data).partitionBy(*(["place"] if self.changes_by_place else [])).parquet(out)
 
     def write_rejects(self, rejects: DataFrame, batch_id: int) -> None:
         rejects.write.mode("overwrite").parquet(f"{self.rejects_dir}/batch_id={batch_id}")
@@ -305,12 +315,18 @@ class KeyedTable:
         self.write_base(state, compacted_through)
         self.write_stats()
         pending = rows.where(F.col("batch_id") > F.lit(compacted_through))
+        folders = ["batch_id"]
+        if self.changes_by_place:
+            pending, folders = pending.withColumn("place", self._place()), ["batch_id", "place"]
+        earlier = set(storage.list_dirs(self.spark, self.changes_dir))
         (
-            self._writer(pending.hint("rebalance", "batch_id").sortWithinPartitions("batch_id", *self.partition_by, self.key))
+            self._writer(pending.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.partition_by, self.key))
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(*folders)
             .parquet(self.changes_dir)
         )
+        for name in set(storage.list_dirs(self.spark, self.changes_dir)) - earlier:
+            self._written.add(("changes", int(name.split("=", 1)[1])))
         newest = base.agg(F.max("ingestion_time").alias("newest")).collect()[0]["newest"]
         per = changes.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("rows"),
@@ -359,9 +375,15 @@ class KeyedTable:
         if self.scope == V.GLOBAL_SCOPE:
             top = max(t for t, _ in complete)
             complete = {v for v in complete if v[0] == top}
-        newest = self._placed(complete).groupBy(*self.partition_by, "bucket").agg(F.max_by("piece", F.struct("through", "rev")).alias("piece"))
-        newest = newest.select(F.col("piece").alias("_piece"))
-        return self.spark.read.schema(self._base_schema()).parquet(self.base_dir).join(newest, F.col("piece") == F.col("_piece"), "left_semi")
+        return self._scan_pieces(self._newest_pieces(complete))
+
+    def _newest_pieces(self, complete) -> DataFrame:
+        """The current piece of each partition and bucket."""
+        return self._placed(complete).groupBy(*self.partition_by, "bucket").agg(F.max_by("piece", F.struct("through", "rev")).alias("piece"))
+
+    def _scan_pieces(self, pieces: DataFrame) -> DataFrame:
+        names = pieces.select(F.col("piece").alias("_piece"))
+        return self.spark.read.schema(self._base_schema()).parquet(self.base_dir).join(names, F.col("piece") == F.col("_piece"), "left_semi")
 
     def _placed(self, complete) -> DataFrame:
         """The pieces of the given versions."""
@@ -390,16 +412,17 @@ class KeyedTable:
         return df.select(*TABLE_COLUMNS)
 
     def read_changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
-        """Committed change rows with ``after < batch_id <= upto``; batch bounds prune folders."""
+        """Committed change rows with ``after < batch_id <= upto``; only those batches' folders are
+        listed, so a read costs as much as its own batches, however many are stored."""
         last = self.last_batch()
         upto = last if upto is None else min(upto, last)
-        if not storage.path_exists(self.spark, self.changes_dir):
-            return self.spark.createDataFrame([], TABLE_SCHEMA)
-        df = self.spark.read.schema(self._changes_schema()).parquet(self.changes_dir)
-        cond = F.col("batch_id") <= F.lit(upto)
-        if after is not None:
-            cond = cond & (F.col("batch_id") > F.lit(after))
-        return df.where(cond).select(*TABLE_COLUMNS)
+        stored = [n for n in storage.list_dirs(self.spark, self.changes_dir) if n.startswith("batch_id=")]
+        wanted = [n for n in stored if (after is None or int(n[9:]) > after) and int(n[9:]) <= upto]
+        if not wanted:  # a plan that the optimizer knows to be empty
+            none = [F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMA.fields]
+            return self.spark.range(0).where(F.lit(False)).select(*none)
+        df = self.spark.read.schema(self._changes_schema()).option("basePath", self.changes_dir)
+        return df.parquet(*(f"{self.changes_dir}/{n}" for n in wanted)).select(*TABLE_COLUMNS)
 
     def read_snapshot(self, read_optimized: DataFrame | None = None) -> DataFrame:
         """Current state: the read-optimised rows merged with the batches after the last compaction.
@@ -411,6 +434,34 @@ class KeyedTable:
         pending = self.read_changes(after=self.last_compaction() or 0)
         return V.upsert(ro, pending, self.key, self.scope, self.partition_by).select(*TABLE_COLUMNS)
 
+    def find(self, column: str, value: str) -> DataFrame:
+        """Snapshot rows whose ``column`` equals ``value``, without opening base files that can't matter.
+
+        The stored statistics (``stats_columns``) rule out pieces whose smallest and greatest values
+        exclude it. A piece without statistics is read, and so is one whose rows may be newer than
+        a matching pending change.
+        """
+        complete = set(self.base_versions())
+        pending = self.read_changes(after=self.last_compaction() or 0)
+        if not complete or not storage.is_complete(self.spark, self.stats_dir):
+            return self.read_snapshot().where(F.col(column) == F.lit(value))
+        if self.scope == V.GLOBAL_SCOPE:
+            complete = {v for v in complete if v[0] == max(complete)[0]}
+        stats = self.spark.read.parquet(self.stats_dir)
+        possible = F.lit(True)
+        if f"{column}_min" in stats.columns:
+            possible = F.coalesce(F.lit(value).between(F.col(f"{column}_min"), F.col(f"{column}_max")), F.lit(False))
+        pieces = stats.groupBy(F.regexp_extract("file", "/piece=([^/]+)/", 1).alias("piece")).agg(F.bool_or(possible).alias("possible"))
+        ruled_out = pieces.where(~F.col("possible")).select("piece")
+        # With global scope a key's older row can lie in any partition, but always in its bucket.
+        place = ["bucket"] if self.scope == V.GLOBAL_SCOPE else [*self.partition_by, "bucket"]
+        changed = pending.where(F.col(column) == F.lit(value)).withColumn("bucket", bucket_of(self.key, self.buckets)).select(*place).distinct()
+        newest = self._newest_pieces(complete)
+        # Two scans, since Spark skips folders by each join's own broadcast; merging a row twice is harmless.
+        scans = [self._scan_pieces(newest.join(ruled_out, "piece", "left_anti")), self._scan_pieces(newest.join(changed, place, "left_semi"))]
+        current = scans[0].unionByName(scans[1]).select(*TABLE_COLUMNS)
+        return V.upsert(current, pending, self.key, self.scope, self.partition_by).select(*TABLE_COLUMNS).where(F.col(column) == F.lit(value))
+
     def with_path(self, df: DataFrame) -> DataFrame:
         return df.withColumn("partition_path", partition_path(self.partition_by))
 
@@ -461,7 +512,7 @@ class KeyedTable:
         for path, fields in (
             (f"{self.base_dir}/{version}/{place}", base),
             (f"{self.placed_dir}/{version}", placed),
-            (f"{self.changes_dir}/batch_id=0", changes),
+            (f"{self.changes_dir}/batch_id=0" + ("/place=none" if self.changes_by_place else ""), changes),
             (f"{self.batches_dir}/batch_id=0", report),
         ):
             if not storage.is_complete(self.spark, path):
@@ -532,47 +583,54 @@ class KeyedTable:
         min_kept = ranked.where(F.col("_rank") <= keep).groupBy(*self.partition_by).agg(F.min("version").alias("_min"))
         ch = self.read_changes().select(*self.partition_by, F.col("batch_id").alias("version")).distinct()
         ch = ch.join(min_kept, self.partition_by, "left")
+        place = F.concat(F.lit("/place="), self._place()) if self.changes_by_place else F.lit("")
         ch_status = ch.select(
             F.lit("changes").alias("kind"),
             *self.partition_by,
             "version",
             F.when(F.col("version") <= F.col("_min"), F.lit("obsolete")).otherwise(F.lit("retained")).alias("status"),
-            F.concat(F.lit(f"{self.changes_dir}/batch_id="), F.col("version").cast("string")).alias("path"),
+            F.concat(F.lit(f"{self.changes_dir}/batch_id="), F.col("version").cast("string"), place).alias("path"),
         )
         return base_status.unionByName(ch_status)
 
     def obsolete_folders(self, keep: int = 2) -> DataFrame:
-        """Folders that expiry may remove: obsolete pieces of the base, and change batch folders
-        whose every row is obsolete. Nothing a retained version needs is listed.
+        """Folders that expiry may remove (kind, path): obsolete pieces of the base, and folders of
+        changes whose every row is obsolete. Nothing a retained version needs is listed.
         """
         st = self.version_status(keep)
-        base = st.where((F.col("kind") == "base") & (F.col("status") == "obsolete")).select("path")
+        base = st.where((F.col("kind") == "base") & (F.col("status") == "obsolete")).select("kind", "path")
         ch = (
             st.where(F.col("kind") == "changes")
-            .groupBy("path")
+            .groupBy("kind", "path")
             .agg(F.bool_and(F.col("status") == "obsolete").alias("_all"))
             .where("_all")
-            .select("path")
+            .select("kind", "path")
         )
         return base.unionByName(ch)
 
-    def clean(self, keep: int = 2) -> int:
-        """Delete the obsolete folders that this object wrote; returns how many.
+    def clean(self, keep: int = 2) -> Counter:
+        """Delete the obsolete folders that this object wrote; returns how many of each kind.
 
         Folders that other runs wrote stay, and :meth:`obsolete_folders` lists them for the store's
         own lifecycle rules. A reader that began before a compaction still finds its files, as long
         as fewer than ``keep`` compactions have followed.
         """
-        deleted = 0
+        deleted = Counter()
         for row in self.obsolete_folders(keep).collect():
             version = re.search(r"/through=(\d+)/rev=(\d+)/", row["path"])
-            batch = re.search(r"/batch_id=(\d+)$", row["path"])
-            made = ("base", *map(int, version.groups())) if version else ("changes", int(batch.group(1)))
+            batch = re.search(r"/batch_id=(\d+)(/place=\w+)?$", row["path"])
+            made = ("base", *map(int, version.groups())) if version else ("changes", int(batch[1]))
             if made in self._written:
                 storage.delete_path(self.spark, row["path"])
-                deleted += 1
+                deleted[row["kind"]] += 1
         return deleted
 
+    def written_files(self) -> DataFrame:
+        """Every stored base file: the version it belongs to, its size and its number of rows."""
+        rows = self.spark.read.schema(self._base_schema()).parquet(self.base_dir)
+        file = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")]
+        return rows.select("through", "rev", *file).groupBy("through", "rev", "file", "bytes").agg(F.count("*").alias("rows"))
+
     def rewrite_small_files(self, target_bytes: int = 134217728) -> DataFrame:
         """Rewrite the partitions that hold two or more files under ``target_bytes``.
 

@@ -1,5 +1,6 @@
 """Message jobs compared with a plain-Python model over the odd-rows and small tables."""
 
+import json
 from collections import Counter, defaultdict
 
 import pytest
@@ -162,6 +163,22 @@ def test_field_null_profile(spark, case):
         assert got[f]["distinct_values"] == len({v for v in vals if v is not None})
 
 
+def test_schema_drift(spark, case):
+    folder, msgs = case
+    names = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+    expected = Counter()
+    for m in msgs.values():
+        if m["corrupt"] or m["text"] is None or not m["text"].strip():
+            continue
+        try:
+            record = json.loads(m["text"])
+        except ValueError:
+            record = model._single_quoted(m["text"])
+        expected.update((f, names[type(v)], f in model.FIELDS) for f, v in record.items())
+    got = P.schema_drift_report(spark, folder).collect()
+    assert {(r.field, r.type, r.declared): r.messages for r in got} == expected and len(got) == len(expected)
+
+
 def test_hottest_keys(spark, case):
     folder, msgs = case
     counts = Counter(m["fields"]["id"] for m in msgs.values() if m["reason"] is None)

@@ -279,8 +279,8 @@ def test_reads_open_only_current_files_and_old_ones_can_go(spark, scratch):
     assert _files_opened(t.read_optimized().where("city = 'X'")) == 1
     t.publish_views()
     assert _files_opened(spark.table("users_ro")) == 3
-    assert KeyedTable(spark, t.root).clean(keep=1) == 0  # another run's files stay
-    assert t.clean(keep=1) == 4 + 4  # four superseded pieces and four folded batches
+    assert KeyedTable(spark, t.root).clean(keep=1) == {}  # another run's files stay
+    assert t.clean(keep=1) == {"base": 4, "changes": 4}  # four superseded pieces and four folded batches
     assert len(spark.read.parquet(t.base_dir).inputFiles()) == 3 + 1  # and one that only holds the columns
     assert (_triples(t.read_optimized()), _triples(t.read_snapshot())) == views
     fresh = KeyedTable(spark, t.root)
@@ -297,3 +297,80 @@ def test_shared_tables_and_bucketed_compaction_over_input_tables(spark, scratch)
     rows = [(r["name"], r.city, r["rows"]) for r in stored.register_shared_tables(spark, scratch).collect()]
     current = [("X", 2), ("Y", 1), ("unknown", 1)]
     assert sorted(rows) == sorted((name, *x) for name in ("users", "users_rt", "users_ro") for x in current)
+
+
+def _input_tables(spark, folder, base, changes):
+    _df(spark, base).write.parquet(f"{folder}/user_base.parquet")
+    _df(spark, changes).write.parquet(f"{folder}/user_changes.parquet")
+
+
+def test_cleaning_keeps_what_versions_and_pending_batches_need(spark, scratch):
+    cities = ["X", "Y", "X", "X", "Z", "X", "Y", "X", "Z"]
+    changes = [_row(2 * b, 10 + b, f"k{b % 3}", city, f"n{b}") for b, city in enumerate(cities, start=1)]
+    _input_tables(spark, scratch, [_row(0, i, f"k{i}", city, "n") for i, city in enumerate("XY")], [*changes, changes[0]])
+    got = [tuple(r) for r in upkeep.auto_clean_table(spark, scratch).orderBy("batch_id").collect()]
+    base, log, expected = {"X": [0], "Y": [0]}, [], []
+    for b, city in enumerate(cities, start=1):
+        log.append((2 * b, city))
+        deleted = 0
+        if b % 2 == 0:
+            for c in {c for v, c in log if v > 2 * b - 4}:
+                base.setdefault(c, []).append(2 * b)
+            before = sum(map(len, base.values())) + len(log)
+            base = {c: v[-2:] for c, v in base.items()}
+            log = [(v, c) for v, c in log if c not in base or v > base[c][0]]
+            deleted = before - sum(map(len, base.values())) - len(log)
+        expected.append((2 * b, b % 2 == 0, sum(map(len, base.values())), len(log), deleted))
+    assert got == expected
+    retained = upkeep.expire_versions(spark, scratch).where("status = 'retained'").groupBy("kind").count().collect()
+    assert {r.kind: r["count"] for r in retained} == {"base": got[-1][2], "changes": got[-1][3]}
+
+
+def test_cleaned_views_stay_the_same(spark, scratch):
+    t = KeyedTable(spark, f"{scratch}/users", changes_by_place=True)
+    t.write_base(_df(spark, [_row(0, i, f"k{i}", city, "n") for i, city in enumerate("XY")]), 0)
+    for batch in (1, 2, 3, 4):
+        _commit(t, spark, batch, [_row(batch, 10 + batch, "new", c, f"n{batch}") for c in ("XY" if batch == 1 else "X")])
+        if batch < 4:
+            t.compact()
+    views = _triples(t.read_optimized()), _triples(t.read_snapshot())
+    assert t.clean() == {"base": 2, "changes": 2}  # the first batch's changes of Y stay
+    assert (_triples(t.read_optimized()), _triples(t.read_snapshot())) == views
+    t.publish_views()
+    assert _triples(spark.table("users")) == views[1]
+
+
+@pytest.mark.parametrize("every", [1, 2, 3])
+def test_compaction_cost(spark, scratch, every):
+    changes = [_row(b, 10 * b + i, f"k{i}", city, f"n{b}") for b in (1, 2, 4, 5) for i, city in enumerate("XYX"[: b % 3 + 1])]
+    _input_tables(spark, scratch, [_row(0, i, f"k{i}", "X", "n") for i in range(5)], changes)
+    rows = upkeep.compaction_cost_per_batch(spark, scratch, every).orderBy("batch_id").collect()
+    state, since = {(f"k{i}", "X") for i in range(5)}, set()
+    for position, (r, b) in enumerate(zip(rows, (1, 2, 4, 5), strict=True), start=1):
+        since |= {(c[0], c[7]) for c in changes if c[12] == b}
+        state |= since
+        cities = {city for _, city in since}
+        assert (r.batch_id, r.compacted) == (b, position % every == 0)
+        if r.compacted:
+            assert (r.partitions, r.changed_rows, r.files) == (len(cities), len(since), len(cities)) and r.bytes > 0
+            assert r.rewritten_rows == sum(city in cities for _, city in state)
+            since = set()
+        else:
+            assert r[2:] == (0, 0, 0, 0, 0)
+
+
+@pytest.mark.parametrize("scope", ["partition", "global"])
+def test_finding_a_value_opens_only_files_that_can_hold_it(spark, scratch, scope):
+    t = KeyedTable(spark, f"{scratch}/users", scope=scope, stats_columns=["firstname"])
+    t.write_base(_df(spark, [_row(5, i, f"k{i}", "VWXYZ"[i // 2], f"name{i}") for i in range(10)]), 0)
+    t.write_stats()
+    assert _files_opened(t.find("firstname", "name4")) == 1
+    assert _triples(t.find("firstname", "name4")) == [("k4", "X", "name4")]
+    # An update away from the name, a late change older than the stored row, and a new match.
+    _commit(t, spark, 6, [_row(6, 20, "k4", "X", "other"), _row(1, 21, "k7", "Y", "name4"), _row(6, 22, "k9", "Z", "name4")])
+    if scope == "partition":
+        assert _files_opened(t.find("firstname", "name4")) == 3
+    for _ in range(2):
+        assert _triples(t.find("firstname", "name4")) == [("k9", "Z", "name4")]
+        assert t.find("firstname", "absent").count() == 0
+        t.compact()
