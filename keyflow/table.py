@@ -193,7 +193,7 @@ class KeyedTable:
         ids = sorted(
             int(name.split("=", 1)[1])
             for name in storage.list_dirs(self.spark, self.batches_dir)
-            if name.startswith("batch_id=")
+            if re.fullmatch(r"batch_id=\d+", name)  # not the folder that only holds the columns
         )
         head, tail = ids[:-2], ids[-2:]
         return head + [b for b in tail if storage.is_complete(self.spark, f"{self.batches_dir}/batch_id={b}")]
@@ -512,8 +512,8 @@ class KeyedTable:
         for path, fields in (
             (f"{self.base_dir}/{version}/{place}", base),
             (f"{self.placed_dir}/{version}", placed),
-            (f"{self.changes_dir}/batch_id=0" + ("/place=none" if self.changes_by_place else ""), changes),
-            (f"{self.batches_dir}/batch_id=0", report),
+            (f"{self.changes_dir}/batch_id=-1" + ("/place=none" if self.changes_by_place else ""), changes),
+            (f"{self.batches_dir}/batch_id=-1", report),
         ):
             if not storage.is_complete(self.spark, path):
                 self.spark.createDataFrame([], T.StructType(fields)).coalesce(1).write.mode("overwrite").parquet(path)
