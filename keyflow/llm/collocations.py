@@ -1,8 +1,8 @@
 """Find phrases whose words occur together far more often than their parts suggest.
 
-Counting goes level by level: a phrase of k words can only be frequent if both phrases of k - 1 words
-in it are, so each pass over the texts sends on just those, and the passes stay exact while unique
-phrases, which make up most of any corpus, never leave their task.
+Counting goes level by level: a phrase of two words can only be frequent if both words are, and a
+longer one only if all pairs of neighbours in it are, so each pass over the texts sends on just those.
+A pass over short codes first rules out nearly all phrases that are rare. All counts stay exact.
 
 Estimation then works on sorted count streams: Spark's merge joins walk the candidates and the counts
 side by side, ordered by a candidate's first part for its left counts, by the rest for its right
@@ -23,17 +23,16 @@ from keyflow.sources.tables import read_table
 LONGEST = 5
 LEAST_COUNT = 100
 BEST = 2000
-_CODED = 3
-"""Longer phrases are few once their parts are known, so they are counted at once."""
 _EDGE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _WORD = ~(_EDGE | np.isin(np.arange(256), [0x20, 0x09]))
 
 
-def _phrases(words: int, frequent, candidates=None, codes_only: bool = False):
-    """Count the phrases of `words` words per batch.
+def _phrases(shortest: int, longest: int, frequent=None, candidates=None, codes_only: bool = False):
+    """Count the phrases of `shortest` to `longest` words per batch.
 
-    frequent filters the phrases one word shorter, and candidates the phrases themselves. With
-    codes_only, 32-bit codes stand for phrases, and those of one code are counted together.
+    frequent filters the single words of pairs, or the pairs of neighbours in longer phrases, and
+    candidates the phrases themselves. With codes_only, 32-bit codes stand for phrases, and those
+    of one code are counted together.
     """
 
     def run(batches):
@@ -61,26 +60,34 @@ def _phrases(words: int, frequent, candidates=None, codes_only: bool = False):
                 many = max(0, len(starts) - k + 1)
                 return textscan.mix(textscan.span_hashes(data, starts[:many], ends[k - 1 :]) ^ salt[of_text[text[:many]]])
 
-            many = max(0, len(starts) - words + 1)
-            whole = stretch[:many] == stretch[words - 1 :]
-            if words > 1:
-                shorter = tables.may_hold(frequent.value, codes(words - 1))
-                whole &= shorter[:many] & shorter[1 : many + 1]
-            at = np.flatnonzero(whole)
-            found = codes(words)[at]
+            if frequent is not None:
+                part = min(2, shortest - 1)
+                known = tables.may_hold(frequent.value, codes(part))
+            short = []
+            for words in range(shortest, longest + 1):
+                many = max(0, len(starts) - words + 1)
+                whole = stretch[:many] == stretch[words - 1 :]
+                if frequent is not None:
+                    for first in range(words - part + 1):
+                        whole &= known[first : first + many]
+                at = np.flatnonzero(whole)
+                found = codes(words)[at]
+                if codes_only:
+                    short.append(found.astype(np.uint32))
+                    continue
+                if candidates is not None:
+                    likely = tables.may_hold(candidates.value, found)
+                    at, found = at[likely], found[likely]
+                found, first, count = np.unique(found, return_index=True, return_counts=True)
+                at = at[first]
+                raw = data.tobytes()
+                phrases = [raw[s:e] for s, e in zip(starts[at].tolist(), ends[at + words - 1].tolist(), strict=True)]
+                language_of = names.take(pa.array(of_text[text[at]]))
+                columns = [language_of, pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(tables.signed(found)), pa.array(np.full(len(at), words, np.int32)), pa.array(count)]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "code", "words", "times"])
             if codes_only:
-                found, count = np.unique(found.astype(np.uint32), return_counts=True)
+                found, count = np.unique(np.concatenate(short), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int32)), pa.array(count.astype(np.int32))], names=["code", "times"])
-                continue
-            if candidates is not None:
-                kept = tables.may_hold(candidates.value, found)
-                at, found = at[kept], found[kept]
-            found, first, count = np.unique(found, return_index=True, return_counts=True)
-            at = at[first]
-            raw = data.tobytes()
-            phrases = [raw[s:e] for s, e in zip(starts[at].tolist(), ends[at + words - 1].tolist(), strict=True)]
-            columns = [names.take(pa.array(of_text[text[at]])), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(tables.signed(found)), pa.array(count)]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "code", "times"])
 
     return run
 
@@ -97,23 +104,25 @@ def count_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAST_C
     """
     levels, totals, frequent = [], None, None
     share = texts.sparkSession.sparkContext.broadcast
-    for words in range(1, longest + 1):
+    for shortest, most in ((1, 1), (2, 2), (3, longest)):
+        if most < shortest or shortest > longest:
+            continue
         candidates = None
-        if 1 < words <= _CODED:
+        if shortest > 1:
             # Short codes are a fraction of the phrases' size, and rule out nearly all of them.
-            coded = texts.mapInArrow(_phrases(words, frequent, codes_only=True), "code int, times int").groupBy("code")
+            coded = texts.mapInArrow(_phrases(shortest, most, frequent, codes_only=True), "code int, times int").groupBy("code")
             coded = coded.agg(F.sum("times").alias("times")).filter(F.col("times") >= least)
             candidates = share(tables.membership_filter(coded, "code"))
-        partial = texts.mapInArrow(_phrases(words, frequent, candidates), "lang string, phrase string, code bigint, times bigint")
-        counts = partial.groupBy("lang", "phrase", "code").agg(F.sum("times").alias("times"))
-        if words == 1:
+        partial = texts.mapInArrow(_phrases(shortest, most, frequent, candidates), "lang string, phrase string, code bigint, words int, times bigint")
+        counts = partial.groupBy("lang", "phrase", "code", "words").agg(F.sum("times").alias("times"))
+        if shortest == 1:
             counts = tables.cut_lineage(counts)
             totals = counts.groupBy("lang").agg(F.sum("times").alias("n"))
         counts = counts.filter(F.col("times") >= least)
-        if words > 1:
+        if shortest > 1:
             counts = tables.cut_lineage(counts)
-        levels.append(counts.select("lang", "phrase", F.lit(words).alias("words"), "times"))
-        if words < longest:
+        levels.append(counts.select("lang", "phrase", "words", "times"))
+        if most < longest:
             frequent = share(tables.membership_filter(counts, "code"))
     return reduce(DataFrame.union, levels), totals
 
