@@ -5,8 +5,10 @@
    occur more than once matter. If even all the text around one that can lie in a common string
    occurs again, that text goes without further search.
 2. Suffix order. The remaining surroundings, one of each kind, meet by anchor. Each becomes a short
-   sequence of fingerprints, and the order of all their suffixes puts shared stretches side by side.
-3. Those that share a stretch are compared string by string at byte precision.
+   sequence of fingerprints, chosen so that every string of the given length holds at least two that
+   follow each other. In the order of all suffixes, a surrounding without a neighbour that begins with
+   the same two can't hold a common string, and is done.
+3. The others are compared string by string at byte precision.
 
 Strings are judged on the input, never on what is left, and never span documents.
 """
@@ -73,31 +75,45 @@ def _surroundings(batches):
         )
 
 
-def _share_a_stretch(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """Which texts have a fingerprint in common with another place, by suffix order."""
+def begin_alike(sequence: np.ndarray, least: int) -> np.ndarray:
+    """Places of a sequence whose next `least` symbols also follow another place; 0 matches nothing.
+
+    Suffixes that begin alike are neighbours in suffix order, so each is compared with the next one only.
+    """
+    order = suffix_order(sequence)
+    padded = np.append(sequence, np.zeros(least, sequence.dtype))
+    alike = np.ones(max(0, len(order) - 1), bool)
+    for step in range(least):
+        symbol = padded[order + step]
+        alike &= (symbol[1:] == symbol[:-1]) & (symbol[1:] > 0)
+    return np.union1d(order[1:][alike], order[:-1][alike])
+
+
+def _share_a_stretch(data: np.ndarray, offsets: np.ndarray, anchor: np.ndarray, length: int) -> np.ndarray:
+    """Which texts may have a string of `length` bytes in common with another place of the same anchor."""
     gram = max(2, length * 2 // 25)
     hashes = textscan.gram_hashes(data, gram)
-    at = textscan.winnow(hashes, (length - gram + 1) // 2)
+    at = textscan.winnow(hashes, (length - gram + 1) // 2)  # two windows fit into a string, so it holds two places
     text = np.searchsorted(offsets, at, side="right") - 1
     inside = at + gram <= offsets[text + 1]
     at, text = at[inside], text[inside]
-    _, symbol, counts = np.unique(hashes[at], return_inverse=True, return_counts=True)
-    repeated = counts[symbol] > 1
-    symbol, text = symbol[repeated] + 1, text[repeated]
+    _, symbol, counts = np.unique(hashes[at] ^ textscan.mix(anchor[text]), return_inverse=True, return_counts=True)
+    symbol = np.where(counts[symbol] > 1, symbol + 1, 0)
+    # One 0 stands for any number of symbols that occur once, and for the end of a text.
     ends = np.flatnonzero(np.diff(text)) + 1
     sequence, owner = np.insert(symbol, ends, 0), np.insert(text, ends, -1)
-    order = suffix_order(sequence)
-    first = sequence[order]
-    equal = (first[1:] == first[:-1]) & (first[1:] > 0)
+    needed = np.append(True, (sequence[1:] > 0) | (sequence[:-1] > 0))[: len(sequence)]
+    sequence, owner = sequence[needed], owner[needed]
     shares = np.zeros(len(offsets) - 1, bool)
-    shares[owner[order[1:][equal]]] = shares[owner[order[:-1][equal]]] = True
+    shares[owner[begin_alike(sequence, 2)]] = True
     return shares
 
 
 def _repeated_stretch(table: pa.Table, length: int) -> pa.RecordBatch:
     """For each surrounding, the stretch around its anchor that common strings cover."""
     gram = max(4, length * 8 // 25)
-    shares = _share_a_stretch(*textscan.flat(table.column("bytes").combine_chunks()), length)
+    anchor = np.asarray(table.column("anchor")).view(np.uint64)
+    shares = _share_a_stretch(*textscan.flat(table.column("bytes").combine_chunks()), anchor, length)
     table = table.filter(pa.array(shares)).combine_chunks()
     data, offsets = textscan.flat(table.column("bytes").combine_chunks())
     anchor, left = np.asarray(table.column("anchor")).view(np.uint64), np.asarray(table.column("left")).astype(np.int64)

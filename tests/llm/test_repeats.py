@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from keyflow.llm.repeats import remove_repeats
+from keyflow.llm.repeats import begin_alike, remove_repeats
 from keyflow.llm.suffixes import suffix_order
 
 
@@ -15,6 +15,16 @@ def test_suffix_order_equals_sorting():
         assert suffix_order(np.array(text, np.int64)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_places_that_begin_alike():
+    rng = random.Random(2)
+    for least in (1, 2, 3):
+        for _ in range(300):
+            text = [rng.randrange(5) for _ in range(rng.randrange(40))]
+            starts = [tuple(text[i : i + least]) for i in range(len(text))]
+            times = Counter(s for s in starts if len(s) == least and 0 not in s)
+            assert begin_alike(np.array(text, np.int64), least).tolist() == [i for i, s in enumerate(starts) if times[s] > 1]
+
+
 def expected(texts, length):
     raw = [(t or "").encode() for t in texts]
     starts = Counter(t[i : i + length] for t in raw for i in range(len(t) - length + 1))
