@@ -6,7 +6,7 @@ micro-batch then goes through :class:`BatchWriter` inside ``foreachBatch``:
 
 1. de-duplicate re-copied messages (same topic, partition and offset). Messages may arrive out of
    order, so those at or below the topic partition's high-water mark are looked up among the stored
-   positions: only what an earlier batch really ingested is dropped;
+   ranges of positions: only what an earlier batch really ingested is dropped;
 2. split accepted rows from rejects (``malformed``, ``missing_key``);
 3. pre-combine accepted rows per identity (the greater offset wins, also over rows that earlier
    batches stored) and write them as the batch's change folder; write the rejects; write the report row, which commits the batch;
@@ -30,6 +30,7 @@ from keyflow import storage
 from keyflow.functions.records import parse_record, reject_reason
 from keyflow.functions.text import clean_partition_value, decode_utf8
 from keyflow.operators import versions as V
+from keyflow.operators.offsets import positions_within
 from keyflow.schema import MESSAGE_POSITION, PARTITION_COLUMNS, RECORD_FIELDS, TABLE_COLUMNS
 from keyflow.table import KeyedTable
 
@@ -83,7 +84,7 @@ class BatchWriter:
         fresh = msgs
         try:
             if not msgs.where("late").isEmpty():
-                known = t.read_positions(batch_id)
+                known = positions_within(msgs.where("late"), t.ingested_offsets(before=batch_id))
                 fresh = msgs.where("not late").unionByName(msgs.where("late").join(known, MESSAGE_POSITION, "left_anti")).persist()
             self._write(fresh, batch_id, prev, batches_before)
         finally:
@@ -142,7 +143,7 @@ class BatchWriter:
             batch_id,
         )
         self._step("rejects", batch_id)
-        t.write_positions(msgs.select(*MESSAGE_POSITION), batch_id)
+        t.write_offsets(msgs.select(*MESSAGE_POSITION), batch_id)
         # Cumulative high-water marks: one entry per topic partition seen so far.
         marks = dict(prev["marks"])
         for r in msgs.groupBy("topic", "partition").agg(F.max("offset").alias("hw")).collect():

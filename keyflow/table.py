@@ -9,6 +9,7 @@ Layout under ``root``::
     changes/batch_id=N/                         accepted rows of batch N, pre-combined, sorted by partition
                                                 (in place=…/ for each partition with ``changes_by_place``)
     rejects/batch_id=N/                         rejected inputs of batch N with raw text and reason
+    offsets/batch_id=N/                         ranges of all topic positions ingested up to batch N
     batches/batch_id=N/                         one report row per batch: the batch's commit record
 
 * Every folder is written with ``overwrite`` of its own path only, so replaying a batch replaces
@@ -39,6 +40,7 @@ from pyspark.sql import types as T
 from keyflow import storage
 from keyflow.functions.text import partition_path
 from keyflow.operators import versions as V
+from keyflow.operators import offsets as O
 from keyflow.operators.layout import bucket_of
 from keyflow.schema import PARTITION_COLUMNS, TABLE_COLUMNS, TABLE_SCHEMA, UNKNOWN
 
@@ -278,17 +280,36 @@ class KeyedTable:
         rejects.write.mode("overwrite").parquet(f"{self.rejects_dir}/batch_id={batch_id}")
 
     @property
-    def positions_dir(self) -> str:
-        """Topic positions of every batch's messages."""
-        return f"{self.root}/positions"
+    def offsets_dir(self) -> str:
+        """Topic positions ingested up to each batch."""
+        return f"{self.root}/offsets"
 
-    def write_positions(self, positions: DataFrame, batch_id: int) -> None:
-        positions.write.mode("overwrite").parquet(f"{self.positions_dir}/batch_id={batch_id}")
+    def _offset_record(self, before: int | None = None) -> int | None:
+        """The newest committed batch (before ``before``) that recorded topic positions."""
+        stored = {int(n[9:]) for n in storage.list_dirs(self.spark, self.offsets_dir) if n.startswith("batch_id=")}
+        return max((b for b in self.committed_batches() if b in stored and (before is None or b < before)), default=None)
 
-    def read_positions(self, before: int) -> DataFrame:
-        """Positions that batches before ``before`` ingested."""
-        stored = self.spark.read.schema("topic string, partition int, offset long, batch_id long").parquet(self.positions_dir)
-        return stored.where(F.col("batch_id") < before).drop("batch_id")
+    def write_offsets(self, positions: DataFrame, batch_id: int) -> None:
+        """Record the batch's positions together with all earlier ones.
+
+        Each record is complete, so its size depends on the gaps in the topic, not on the number of
+        messages or batches. Records older than the last committed one go if this object wrote them.
+        """
+        last = self._offset_record(before=batch_id)
+        merged = O.merge_ranges(O.offset_ranges(positions).unionByName(self.ingested_offsets(before=batch_id)))
+        merged.write.mode("overwrite").parquet(f"{self.offsets_dir}/batch_id={batch_id}")
+        self._written.add(("offsets", batch_id))
+        for old in sorted(made[1] for made in self._written if made[0] == "offsets" and last is not None and made[1] < last):
+            storage.delete_path(self.spark, f"{self.offsets_dir}/batch_id={old}")
+            self._written.discard(("offsets", old))
+
+    def ingested_offsets(self, before: int | None = None) -> DataFrame:
+        """Every topic position ingested by committed batches (before ``before``), as ranges of offsets
+        that neither overlap nor touch."""
+        last = self._offset_record(before)
+        if last is None:
+            return self.spark.createDataFrame([], O.RANGE_SCHEMA)
+        return self.spark.read.schema(O.RANGE_SCHEMA).parquet(f"{self.offsets_dir}/batch_id={last}")
 
     def write_report(self, report: dict, batch_id: int) -> None:
         """Write the batch's report row; its ``_SUCCESS`` marker commits the batch."""

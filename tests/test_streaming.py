@@ -10,6 +10,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from keyflow import storage
 from keyflow.schema import MESSAGE_SCHEMA, TABLE_SCHEMA
 from keyflow.sources import topic
 from keyflow.streaming import ingest
@@ -193,6 +194,9 @@ def test_messages_out_of_order_are_kept(spark, scratch):
     _ingest(spark, folder, table, f"{scratch}/ckpt")
     assert _snapshot(table) == [("a", "X", "a2"), ("a", "Y", "a3"), ("b", "X", "b2")]
     assert table.reports().orderBy("batch_id").collect()[-1]["total"] == 8
+    assert [tuple(r) for r in table.ingested_offsets().collect()] == [("t", 0, 0, 7)]
+    records = storage.list_dirs(spark, table.offsets_dir)
+    assert len(records) == 2  # the last committed one and the one before it
 
 
 def test_compaction_due_at_a_crash_runs_on_replay(spark, scratch):
