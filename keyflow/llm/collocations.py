@@ -53,7 +53,8 @@ def _phrases(shortest: int, longest: int, frequent=None, candidates=None, codes_
 
             language = batch.column("lang").dictionary_encode()
             names = language.dictionary
-            salt = textscan.span_hashes(*_spans(names)) if len(names) else np.zeros(0, np.uint64)
+            # Mixed once more, since a word can be a language's name: their plain hashes would cancel out.
+            salt = textscan.mix(textscan.span_hashes(*_spans(names))) if len(names) else np.zeros(0, np.uint64)
             of_text = language.indices.to_numpy(zero_copy_only=False)
 
             def codes(k, starts=starts, ends=ends, text=text, data=data, salt=salt, of_text=of_text):

@@ -48,6 +48,12 @@ def test_equals_counts_of_every_phrase(spark):
         assert sorted(map(tuple, found.collect())) == expected(rows, best, longest, least)
 
 
+def test_words_that_are_names_of_languages(spark):
+    rows = [("de", "de en es de en"), ("en", "en de en de en de"), ("es", "es es en"), (None, "und de und")] * 3
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    assert sorted(map(tuple, collocations.find_collocations(docs, 100, 3, 2).collect())) == expected(rows, 100, 3, 2)
+
+
 def test_products_beyond_64_bits(spark):
     counts = spark.createDataFrame([("en", "a", 1, 10**12), ("en", "b", 1, 10**12 + 1), ("en", "a b", 2, 10**11 + 7)], "lang string, phrase string, words int, times long")
     totals = spark.createDataFrame([("en", 10**14)], "lang string, n long")
