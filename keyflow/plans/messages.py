@@ -195,34 +195,21 @@ def late_messages(msgs: DataFrame, range_width: int = OFFSET_RANGE) -> DataFrame
 def field_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How often each record field is NULL, empty or blank among accepted messages.
 
-    One pass computes all 44 figures; the eleven result rows are then unpivoted.
+    Messages become one row per field. Equal values meet first, with how often they occur, so that a
+    task holds short rows of single values and each value is looked at once.
     """
-    acc = M.accepted(_classified(spark, folder))
-    aggs = []
-    for f in RECORD_FIELDS:
-        c = F.col(f)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{f}__nulls"),
-            F.count_if(c == "").alias(f"{f}__empties"),
-            F.count_if((c != "") & c.rlike(r"^\s+$")).alias(f"{f}__blanks"),
-            F.countDistinct(c).alias(f"{f}__distinct"),
-        ]
-    wide = acc.agg(*aggs)
-    rows = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f).alias("field"),
-                    F.col(f"{f}__nulls").cast("long").alias("nulls"),
-                    F.col(f"{f}__empties").cast("long").alias("empties"),
-                    F.col(f"{f}__blanks").cast("long").alias("blanks"),
-                    F.col(f"{f}__distinct").cast("long").alias("distinct_values"),
-                )
-                for f in RECORD_FIELDS
-            ]
-        )
+    values = M.accepted(_classified(spark, folder)).select(*RECORD_FIELDS).unpivot([], RECORD_FIELDS, "field", "value")
+    counts = values.groupBy("field", "value").agg(F.count(F.lit(1)).alias("times"))
+    value = F.col("value")
+    profile = counts.groupBy("field").agg(
+        F.sum(F.when(value.isNull(), F.col("times"))).alias("nulls"),
+        F.sum(F.when(value == "", F.col("times"))).alias("empties"),
+        F.sum(F.when((value != "") & value.rlike(r"^\s+$"), F.col("times"))).alias("blanks"),
+        F.count("value").alias("distinct_values"),
     )
-    return wide.select(rows.alias("r")).select("r.*")
+    figures = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("nulls", "empties", "blanks", "distinct_values")]
+    fields = spark.createDataFrame([(f,) for f in RECORD_FIELDS], "field string")  # without messages, all figures are 0
+    return fields.join(profile, "field", "left").select("field", *figures)
 
 
 def approx_distinct_users_per_partition(spark: SparkSession, folder: str, lg_k: int = APPROX_LG_K) -> DataFrame:

@@ -151,6 +151,18 @@ def test_late_messages_across_offset_ranges(spark):
     assert got == {70000: 30, 200000: 5}
 
 
+def test_field_profile_keeps_single_values(spark, scratch):
+    """Equal values meet as rows of one value, not as records with a column for every field."""
+    # Messages made up for this test, the last one broken on purpose.
+    values = [(b'{"id": "a", "city": " "}', 0), (b'{"id": "b", "city": ""}', 1), (b'{"id": "b"}', 2), (b"{", 3)]
+    columns = "value binary, offset long, topic string, partition int"
+    spark.createDataFrame([(v, o, "t", 0) for v, o in values], columns).write.parquet(f"{scratch}/user_messages.parquet")
+    profile = P.field_null_profile(spark, scratch)
+    rows = {r.field: tuple(r)[1:] for r in profile.collect()}
+    assert (rows["id"], rows["city"], rows["dob"]) == ((0, 0, 0, 2), (1, 1, 1, 2), (3, 0, 0, 0))
+    assert "gid" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
 def test_field_null_profile(spark, case):
     folder, msgs = case
     acc = [m["fields"] for m in msgs.values() if m["reason"] is None]
