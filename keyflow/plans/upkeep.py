@@ -62,7 +62,8 @@ def bucketed_compaction(spark: SparkSession, folder: str, buckets: int = layout.
     bucket = layout.bucket_of("id", buckets).alias("bucket")
     newest = changes.groupBy(*PARTITION_COLUMNS, bucket).agg(F.max("batch_id").alias("base_version"))
     rows = table.read_optimized().select(*TABLE_COLUMNS, bucket)
-    return rows.join(newest, [*PARTITION_COLUMNS, "bucket"], "left").select(
+    # One row per stored bucket: broadcast, so that a large city's rows stay spread over the tasks.
+    return rows.join(F.broadcast(newest), [*PARTITION_COLUMNS, "bucket"], "left").select(
         *TABLE_COLUMNS, "bucket", F.coalesce("base_version", F.lit(0)).alias("base_version")
     )
 

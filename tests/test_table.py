@@ -299,6 +299,20 @@ def test_shared_tables_and_bucketed_compaction_over_input_tables(spark, scratch)
     assert sorted(rows) == sorted((name, *x) for name in ("users", "users_rt", "users_ro") for x in current)
 
 
+def test_large_pieces_stay_spread_over_tasks(spark, scratch):
+    """Rows meet what is known about their piece by broadcast, never by sending a piece to one task."""
+    _input_tables(spark, scratch, [_row(0, i, f"k{i}", "X", "n") for i in range(9)], [_row(1, 10, "k1", "X", "m")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = upkeep.bucketed_compaction(spark, scratch)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
+        assert rows.where("firstname = 'm' and base_version = 1").count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def _input_tables(spark, folder, base, changes):
     _df(spark, base).write.parquet(f"{folder}/user_base.parquet")
     _df(spark, changes).write.parquet(f"{folder}/user_changes.parquet")
