@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyflow.llm import textscan
+from keyflow.llm.tables import FILTER_BITS
 from keyflow.sources.tables import read_table
 
 # Tags, quotes and comments without an end reach to the end of the page, so each character is read once.
@@ -274,6 +275,22 @@ def _texts(batches):
         )
 
 
+def _mark_copies(pages: DataFrame) -> DataFrame:
+    """Add may_recur: true for each page that its site holds more than once, and for few others.
+
+    Copies are looked up in a bitmap of at most 2 MiB, so the html of other pages stays where it is.
+    """
+    place = F.xxhash64("site", "page").bitwiseAND((1 << FILTER_BITS) - 1) + 1
+    copied = pages.groupBy("site", "page").agg(F.count("*").alias("copies")).filter("copies > 1").select(place.alias("place"))
+    bitmap = copied.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (at % 8).cast("int")) == 1
+    return pages.join(F.broadcast(bitmap), F.bitmap_bucket_number(place) == F.col("bucket"), "left").select(
+        "site", "page", "html", F.coalesce(is_set, F.lit(False)).alias("may_recur")
+    )
+
+
 def site_templates(pages: DataFrame) -> DataFrame:
     """Each site's template: the codes of its tokens, the article's container if one is marked, and elements kept despite their names.
 
@@ -282,10 +299,11 @@ def site_templates(pages: DataFrame) -> DataFrame:
     pages and has an element, so a text counts only if it comes and goes with part of the structure.
     """
     # Copies of a page would make its text look like the site's, so equal pages count once.
-    copied = pages.groupBy("site", "page").agg(F.count("*").alias("copies")).filter("copies > 1").select("site", "page")
-    once = pages.join(copied, ["site", "page"], "left_semi").dropDuplicates(["site", "page"])
+    pages = _mark_copies(pages)
+    once = pages.filter("may_recur").select("site", "page", "html").dropDuplicates(["site", "page"])
     tokens = (
-        pages.join(copied, ["site", "page"], "left_anti")
+        pages.filter("not may_recur")
+        .select("site", "page", "html")
         .unionByName(once)
         .mapInArrow(_tokens, _TOKENS)
         .groupBy("site", "token")

@@ -1,8 +1,9 @@
+import re
 import time
 
 import pytest
 
-from keyflow.llm.web_pages import extract_articles, main_text
+from keyflow.llm.web_pages import _mark_copies, extract_articles, main_text, site_templates
 
 # Invented pages of two sites, one with an article element and one with plain divisions.
 ARTICLE = """<!DOCTYPE html><html><head><title>No {0}</title><style>p{{}}</style><script>var t="</p><p>no";</script></head><body>
@@ -78,6 +79,15 @@ def test_copies_of_a_page_keep_their_text(spark, tag):
     assert all("One\n\nThe same words three times." in texts[i] for i in range(3)) and "Two\n\nOther words." in texts[3]
 
 
+def test_only_copies_are_sent_to_find_a_template(spark):
+    pages = spark.createDataFrame([("site", i // 2 if i < 4 else i, f"<p>Page {i // 2 if i < 4 else i}</p>") for i in range(40)], "site string, page long, html string")
+    marked = {(r.page, r.may_recur) for r in _mark_copies(pages).collect()}
+    assert marked == {(page, page < 2) for page in (0, 1, *range(4, 40))}
+    plan = site_templates(pages)._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    assert exchanges and not any("html#" in columns for columns in exchanges)
+
+
 def test_text_that_recurs_within_articles_stays(spark):
     pages = [f"<article><p>Story number {i} of many.</p><p class='byline'>By the editors.</p></article>" for i in range(6)]
     assert _site(spark, pages) == {i: f"Story number {i} of many.\n\nBy the editors." for i in range(6)}
