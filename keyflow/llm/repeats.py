@@ -24,7 +24,8 @@ from keyflow.llm.suffixes import suffix_order
 from keyflow.sources.tables import read_table
 
 LENGTH = 200
-_AT_ONCE = 12_000
+_AT_ONCE = 3_000
+"""So many surroundings are hashed at once, which takes about a hundred times their own bytes."""
 
 
 def _anchors(length: int):
@@ -89,40 +90,56 @@ def begin_alike(sequence: np.ndarray, least: int) -> np.ndarray:
     return np.union1d(order[1:][alike], order[:-1][alike])
 
 
-def _share_a_stretch(data: np.ndarray, offsets: np.ndarray, anchor: np.ndarray, length: int) -> np.ndarray:
+def _share_a_stretch(column: pa.Array, anchor: np.ndarray, length: int) -> np.ndarray:
     """Which texts may have a string of `length` bytes in common with another place of the same anchor."""
     gram = max(2, length * 2 // 25)
-    hashes = textscan.gram_hashes(data, gram)
-    at = textscan.winnow(hashes, (length - gram + 1) // 2)  # two windows fit into a string, so it holds two places
-    text = np.searchsorted(offsets, at, side="right") - 1
-    inside = at + gram <= offsets[text + 1]
-    at, text = at[inside], text[inside]
-    _, symbol, counts = np.unique(hashes[at] ^ textscan.mix(anchor[text]), return_inverse=True, return_counts=True)
+    chosen, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for first in range(0, len(column), _AT_ONCE):
+        data, offsets = textscan.flat(column.slice(first, _AT_ONCE))
+        hashes = textscan.gram_hashes(data, gram)
+        at = textscan.winnow(hashes, (length - gram + 1) // 2)  # two windows fit into a string, so it holds two places
+        text = np.searchsorted(offsets, at, side="right") - 1
+        inside = at + gram <= offsets[text + 1]
+        chosen.append(hashes[at[inside]])
+        owners.append(first + text[inside])
+    text = np.concatenate(owners)
+    _, symbol, counts = np.unique(np.concatenate(chosen) ^ textscan.mix(anchor[text]), return_inverse=True, return_counts=True)
     symbol = np.where(counts[symbol] > 1, symbol + 1, 0)
     # One 0 stands for any number of symbols that occur once, and for the end of a text.
     ends = np.flatnonzero(np.diff(text)) + 1
     sequence, owner = np.insert(symbol, ends, 0), np.insert(text, ends, -1)
     needed = np.append(True, (sequence[1:] > 0) | (sequence[:-1] > 0))[: len(sequence)]
     sequence, owner = sequence[needed], owner[needed]
-    shares = np.zeros(len(offsets) - 1, bool)
+    shares = np.zeros(len(column), bool)
     shares[owner[begin_alike(sequence, 2)]] = True
     return shares
 
 
+def _string_codes(column: pa.Array, left: np.ndarray, length: int, most_before: int) -> np.ndarray:
+    """A hash of each text's string of `length` bytes that begins 0 to `most_before` bytes before its anchor; 0 if it has none there."""
+    codes = np.zeros((most_before + 1, len(column)), np.uint64)
+    for first in range(0, len(column), _AT_ONCE):
+        data, offsets = textscan.flat(column.slice(first, _AT_ONCE))
+        strings, near = textscan.gram_hashes(data, length), left[first : first + _AT_ONCE]
+        for before in range(most_before + 1):
+            start = offsets[:-1] + near - before
+            able = np.flatnonzero((near >= before) & (start + length <= offsets[1:]))
+            codes[before, first + able] = strings[start[able]]
+    return codes
+
+
 def _repeated_stretch(table: pa.Table, length: int) -> pa.RecordBatch:
     """For each surrounding, the stretch around its anchor that common strings cover."""
     gram = max(4, length * 8 // 25)
     anchor = np.asarray(table.column("anchor")).view(np.uint64)
-    shares = _share_a_stretch(*textscan.flat(table.column("bytes").combine_chunks()), anchor, length)
+    shares = _share_a_stretch(table.column("bytes").combine_chunks(), anchor, length)
     table = table.filter(pa.array(shares)).combine_chunks()
-    data, offsets = textscan.flat(table.column("bytes").combine_chunks())
     anchor, left = np.asarray(table.column("anchor")).view(np.uint64), np.asarray(table.column("left")).astype(np.int64)
-    strings = textscan.gram_hashes(data, length)
+    codes = _string_codes(table.column("bytes").combine_chunks(), left, length, length - gram)
     low, high = np.zeros(len(left), np.int64), np.zeros(len(left), np.int64)
     for before in range(length - gram, -1, -1):  # strings that begin so many bytes before the anchor
-        start = offsets[:-1] + left - before
-        able = np.flatnonzero((left >= before) & (start + length <= offsets[1:]))
-        code = strings[start[able]] ^ textscan.mix(anchor[able])
+        able = np.flatnonzero(codes[before])
+        code = codes[before, able] ^ textscan.mix(anchor[able])
         order = np.argsort(code)
         equal = code[order[1:]] == code[order[:-1]]
         again = able[np.concatenate([order[1:][equal], order[:-1][equal]])]

@@ -1,10 +1,12 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from keyflow.llm.repeats import begin_alike, remove_repeats
+from keyflow.llm.repeats import _repeated_stretch, begin_alike, remove_repeats
 from keyflow.llm.suffixes import suffix_order
 
 
@@ -62,3 +64,23 @@ def test_whole_characters_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "ab" + text), (2, text + "è")], "doc_id long, text string")
     assert all(bytes(r.kept).decode() is not None for r in remove_repeats(docs, 21, whole_characters=True).collect())
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_many_surroundings_of_one_anchor_take_little_memory():
+    # Random bytes around one anchor; every other surrounding has a string in common with the next one.
+    rng, rows = np.random.default_rng(3), 12_000
+    cut = np.repeat(rng.integers(97, 123, (rows // 2, 336), np.uint8), 2, axis=0)
+    cut[::2, :50] = 65
+    table = pa.table({
+        "anchor": pa.array(np.zeros(rows, np.int64)),
+        "_key": pa.array(np.arange(rows)),
+        "at": pa.array(np.full(rows, 500, np.int32)),
+        "left": pa.array(np.full(rows, 136, np.int32)),
+        "bytes": pa.array([c.tobytes() for c in cut], pa.binary()),
+    })
+    tracemalloc.start()
+    found = _repeated_stretch(table, 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pydict() == {"_key": list(range(rows)), "start": [500 - 86] * rows, "stop": [700] * rows}
+    assert peak < 100e6
