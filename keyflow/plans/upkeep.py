@@ -76,7 +76,7 @@ def auto_clean_table(spark: SparkSession, folder: str, keep: int = 2) -> DataFra
     versions and groups of changes are stored over all partitions, and how many were deleted.
     """
     changes = tables.distinct_changes(spark, folder)
-    table = KeyedTable(spark, storage.new_run_dir(spark, "clean"), changes_by_place=True)
+    table = KeyedTable(spark, storage.new_run_dir(spark, "clean"), shared_files=True)
     table.import_history(tables.user_base(spark, folder), changes)
     touched = changes.select("batch_id", *PARTITION_COLUMNS).distinct().groupBy("batch_id").count()
     stored = Counter(base=_pieces(table, 0))

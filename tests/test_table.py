@@ -388,3 +388,30 @@ def test_finding_a_value_opens_only_files_that_can_hold_it(spark, scratch, scope
         assert _triples(t.find("firstname", "name4")) == [("k9", "Z", "name4")]
         assert t.find("firstname", "absent").count() == 0
         t.compact()
+
+
+def test_cleaned_versions_that_partitions_share(spark, tmp_path):
+    # Made-up history: every batch changes some of 40 cities, one city changes each time.
+    base = [_row(0, i, f"u{i}", f"City{i % 40}", "old") for i in range(80)]
+    changes = [_row(b, 100 * b + i, f"u{i}", f"City{i % 40}", f"new{b}") for b in range(1, 9) for i in {0, b, b + 1, 2 * b + 9}]
+    table = KeyedTable(spark, str(tmp_path / "t"), shared_files=True)
+    table.import_history(_df(spark, base), _df(spark, changes))
+    cities = lambda rows: {r["city"] for r in rows}
+    versions = {0: cities(_df(spark, base).collect())}
+    for upto in (2, 4, 6):
+        table.compact(upto=upto)
+        versions[upto] = {f"City{i % 40}" for r in changes if upto - 2 < r[-2] <= upto for i in [int(r[0][1:])]}
+        before = _triples(table.read_snapshot()), _triples(table.read_optimized())
+        deleted = table.clean(keep=2)
+        assert (_triples(table.read_snapshot()), _triples(table.read_optimized())) == before
+        newest = {c: sorted(v for v in versions if c in versions[v])[-2:] for c in {f"City{i}" for i in range(40)}}
+        lost = {v: {c for c in versions[v] if v not in newest[c]} for v in versions}
+        assert deleted["base"] == sum(map(len, lost.values()))
+        versions = {v: versions[v] - lost[v] for v in versions}
+        stored = spark.read.schema(table._base_schema()).parquet(table.base_dir)
+        assert {(r["through"], r["city"]) for r in stored.collect()} == {(v, c) for v in versions for c in versions[v]}
+        kept = {(r[-2], f"City{int(r[0][1:]) % 40}") for r in changes}
+        kept = {(b, c) for b, c in kept if b > newest[c][0]}
+        assert {(r["batch_id"], r["city"]) for r in table.read_changes().collect()} == kept
+        assert table.obsolete_folders(keep=2).isEmpty()
+        assert len(list((tmp_path / "t" / "base").rglob("*.parquet"))) < 40
