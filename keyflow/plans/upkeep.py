@@ -103,9 +103,9 @@ def compaction_cost_per_batch(spark: SparkSession, folder: str, compact_every: i
     The compactions really run, and files, bytes and rows are those of the files they wrote. For a
     batch that no compaction follows, all counts are 0.
     """
-    changes = tables.distinct_changes(spark, folder)
     table = KeyedTable(spark, storage.new_run_dir(spark, "cost"), compact_every=compact_every)
-    table.import_history(tables.user_base(spark, folder), changes)
+    table.import_history(tables.user_base(spark, folder), tables.distinct_changes(spark, folder))
+    changes = table.read_changes()  # stored without repeats
     groups = V.compaction_groups(changes, compact_every).select("batch_id", "after_batch")
     for row in groups.select("after_batch").distinct().dropna().orderBy("after_batch").collect():  # one row per compaction
         table.compact(upto=row.after_batch)

@@ -354,6 +354,20 @@ def test_cleaned_views_stay_the_same(spark, scratch):
     assert _triples(spark.table("users")) == views[1]
 
 
+def test_compaction_shares_a_large_piece(spark, scratch, monkeypatch):
+    monkeypatch.setattr("keyflow.table.ROWS_PER_TASK", 5)
+    t = KeyedTable(spark, f"{scratch}/users")
+    big, small = "Big", "Small"
+    t.write_base(_df(spark, [_row(0, i, f"k{i}", small if i == 30 else big, "old") for i in range(31)]), 0)
+    for batch in (1, 2, 3):
+        _commit(t, spark, batch, [_row(batch, 100 * batch + i, f"k{i}", big, f"n{batch}") for i in range(batch)])
+        t.compact()
+    names = ["n3"] * 3 + ["old"] * 27
+    assert _triples(t.read_optimized()) == sorted([(f"k{i}", big, n) for i, n in enumerate(names)] + [("k30", small, "old")])
+    per_file = t.written_files().where("through = 3").collect()
+    assert len(per_file) >= 6 and max(f["rows"] for f in per_file) <= 5
+
+
 @pytest.mark.parametrize("every", [1, 2, 3])
 def test_compaction_cost(spark, scratch, every):
     changes = [_row(b, 10 * b + i, f"k{i}", city, f"n{b}") for b in (1, 2, 4, 5) for i, city in enumerate("XYX"[: b % 3 + 1])]
