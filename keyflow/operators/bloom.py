@@ -1,63 +1,68 @@
-"""Bloom filters (Bloom, 1970) built and probed with Spark's bitmap aggregates.
+"""Bloom filters (Bloom, 1970) in blocks, built and probed with Spark's aggregates and joins.
 
-A filter of ``m`` bits is stored as rows of 32,768-bit chunks (``bitmap_construct_agg``), so it
-is built by a partial-then-final aggregation and never assembled on the driver. Filters that
-share ``m`` and the hash functions merge by OR (``bitmap_or_agg``), so per-partition filters give
-the table's filter without re-reading the rows. A probe key computes its ``k`` bit positions,
-meets the chunks holding them in an equality join, and might exist when all ``k`` bits are set.
+A filter is a set of blocks of ``k`` 64-bit words. A key's hash names its block, and the key sets one
+bit in each word of it. Blocks without any bit are not stored, so a filter takes no more room than its
+own keys need, however long the filters are that it is merged with. Filters that share ``m`` and ``k``
+merge by OR, so per-partition filters give the table's filter without re-reading the rows. A probe key
+meets its one block in an equality join, and might exist when all its ``k`` bits are set.
 """
 
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BITS = 32768
+WORD_BITS = 64
+MIN_BITS = 32768
 # Target false-positive rate; half of the 1% a prefilter may allow, to absorb estimate error.
 DEFAULT_FPP = 0.005
+# Some blocks get more keys than others, which more room makes up for.
+BLOCK_MARGIN = 1.15
 
 
 def size_filter(n_items: int, fpp: float = DEFAULT_FPP) -> tuple[int, int]:
     """Bits ``m`` and hash count ``k`` for ``n_items`` at false-positive rate ``fpp``."""
     n = max(1, n_items)
-    m = max(CHUNK_BITS, int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))))
-    k = max(1, int(round(m / n * math.log(2))))
-    return m, min(k, 16)
+    bits = -n * math.log(fpp) / (math.log(2) ** 2)
+    k = min(max(1, round(bits / n * math.log(2))), 16)
+    return max(MIN_BITS, math.ceil(bits * BLOCK_MARGIN)), k
 
 
-def _positions(key: Column, m: int, k: int) -> Column:
-    """Array of the key's ``k`` bit positions by double hashing of two xxhash64 values."""
-    # Reduced modulo m first, so the arithmetic never overflows (ANSI mode rejects overflow).
-    h1 = F.pmod(F.xxhash64(key), F.lit(m))
-    h2 = F.pmod(F.xxhash64(F.lit("keyflow-bloom"), key), F.lit(m - 1)) + 1
-    return F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(m)))
+def _words(k: int) -> list[str]:
+    return [f"word{i}" for i in range(k)]
+
+
+def _block(key: Column, m: int, k: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(math.ceil(m / (WORD_BITS * k)))).alias("block")
+
+
+def _bits(key: Column, k: int) -> list[Column]:
+    """The key's bit in each word of its block; one hash value holds the places of ten bits."""
+    hashes = [F.xxhash64(F.lit(f"keyflow-bloom-{i}"), key) for i in range(math.ceil(k / 10))]
+    place = [F.shiftrightunsigned(hashes[i // 10], 6 * (i % 10)).bitwiseAND(F.lit(WORD_BITS - 1)).cast("int") for i in range(k)]
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), p).alias(w) for p, w in zip(place, _words(k), strict=True)]
 
 
 def build_filters(df: DataFrame, key: str, by: list[str], m: int, k: int) -> DataFrame:
-    """One filter per group of ``by``: rows (by..., chunk, bits) for chunks with any bit set."""
-    pos = df.select(*by, F.explode(_positions(F.col(key), m, k)).alias("_p"))
-    return pos.groupBy(*by, (F.col("_p") / CHUNK_BITS).cast("long").alias("chunk")).agg(
-        F.expr(f"bitmap_construct_agg(_p % {CHUNK_BITS})").alias("bits")
-    )
+    """One filter per group of ``by``: rows (by..., block, word0, word1, ...) for blocks with any bit set."""
+    keys = df.select(*by, _block(F.col(key), m, k), *_bits(F.col(key), k))
+    return keys.groupBy(*by, "block").agg(*[F.bit_or(w).alias(w) for w in _words(k)])
 
 
 def merge_filters(filters: DataFrame) -> DataFrame:
-    """OR the filters chunk by chunk into one: rows (chunk, bits)."""
-    return filters.groupBy("chunk").agg(F.expr("bitmap_or_agg(bits)").alias("bits"))
+    """OR the filters block by block into one: rows (block, word0, word1, ...)."""
+    return filters.groupBy("block").agg(*[F.bit_or(w).alias(w) for w in filters.columns if re.fullmatch(r"word\d+", w)])
 
 
 def might_contain(probes: DataFrame, key: str, merged: DataFrame, m: int, k: int) -> DataFrame:
     """Each distinct probe key with ``might_exist``: no false negatives, false positives near ``fpp``."""
     keys = probes.select(F.col(key)).distinct()
-    pos = keys.select(key, F.explode(_positions(F.col(key), m, k)).alias("_p")).select(
-        key, (F.col("_p") / CHUNK_BITS).cast("long").alias("chunk"), (F.col("_p") % CHUNK_BITS).alias("_b")
-    )
-    hit = pos.join(merged, "chunk", "left")
-    # Bit b of a chunk is bit (b % 8) of byte (b / 8), the layout of bitmap_construct_agg.
-    bit_set = F.expr(
-        "((cast(conv(hex(substring(bits, cast(_b div 8 as int) + 1, 1)), 16, 10) as int) >> cast(_b % 8 as int)) & 1) = 1"
-    )
-    hit = hit.withColumn("_set", F.coalesce(bit_set, F.lit(False)))
-    return hit.groupBy(key).agg(F.bool_and("_set").alias("might_exist"))
+    bits = [b.alias(f"_{w}") for b, w in zip(_bits(F.col(key), k), _words(k), strict=True)]
+    met = keys.select(key, _block(F.col(key), m, k), *bits).join(merged, "block", "left")
+    found = F.lit(True)
+    for w in _words(k):
+        found = found & (F.col(w).bitwiseAND(F.col(f"_{w}")) != 0)
+    return met.select(key, F.coalesce(found, F.lit(False)).alias("might_exist"))

@@ -68,6 +68,13 @@ def test_bloom_filter_has_no_false_negatives(spark):
     assert fp <= 0.01
 
 
+def test_bloom_filters_of_small_partitions_stay_small(spark):
+    keys = spark.range(300).select(F.col("id").cast("string"), (F.col("id") % 100).alias("part"))
+    filters = bloom.build_filters(keys, "id", ["part"], *bloom.size_filter(10_000_000))
+    assert filters.count() <= 300  # at most one small block for each key, although the table's filter is long
+    assert sum(f.dataType.typeName() == "long" for f in filters.schema) == len(filters.columns)
+
+
 def test_bloom_key_prefilter(spark, odd):
     got = {r["id"]: r["might_exist"] for r in exports.bloom_key_prefilter(spark, odd).collect()}
     table_ids = {r["id"] for r in views.read_snapshot_view(spark, odd).select("id").collect()}
