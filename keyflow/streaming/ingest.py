@@ -80,7 +80,9 @@ class BatchWriter:
         prev = self._previous(batch_id)
         late = F.coalesce(F.col("offset") <= F.col("hw"), F.lit(False))
         msgs = batch.dropDuplicates(MESSAGE_POSITION).join(F.broadcast(prev["high_water"]), ["topic", "partition"], "left")
-        msgs = msgs.withColumn("late", late).drop("hw").persist()
+        # Cleaned once here, since several of the steps below need the partition values.
+        cleaned = {c: clean_partition_value(c) for c in PARTITION_COLUMNS}
+        msgs = msgs.withColumns({"late": late, **cleaned}).drop("hw").persist()
         fresh = msgs
         try:
             if not msgs.where("late").isEmpty():
@@ -109,8 +111,7 @@ class BatchWriter:
 
     def _write(self, msgs: DataFrame, batch_id: int, prev: dict, batches_before: int) -> None:
         t = self.table
-        cleaned = [clean_partition_value(c).alias(c) for c in PARTITION_COLUMNS]
-        place = F.when(F.col("reason").isNull(), F.struct(*cleaned))
+        place = F.when(F.col("reason").isNull(), F.struct(*PARTITION_COLUMNS))
         stats = msgs.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("reason").isNotNull()).alias("rejects"),
@@ -125,7 +126,7 @@ class BatchWriter:
             stamp = F.greatest(stamp, F.lit(prev["last_time"]) + F.expr("INTERVAL 1 MICROSECOND"))
         acc = msgs.where(F.col("reason").isNull()).select(
             *[c for c in RECORD_FIELDS if c not in PARTITION_COLUMNS],
-            *cleaned,
+            *PARTITION_COLUMNS,
             stamp.alias("ingestion_time"),
             F.lit(batch_id).cast("long").alias("batch_id"),
             F.col("offset").alias("seq"),
